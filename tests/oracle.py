@@ -1,0 +1,66 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ("fonte_decisoes", "fonte_decisoes_revisao", "camaras_depara")
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in TABLES:
+        path = os.path.join(tables_dir, f"{name}.parquet")
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return round(float(v), 9)
+    if isinstance(v, bool):
+        return v
+    if isinstance(v, int):
+        return v
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    return v
+
+
+def _key(row):
+    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+
+
+def rows_of_spark(df):
+    return sorted((tuple(_norm(v) for v in r) for r in df.collect()), key=_key)
+
+
+def rows_of_sql(con, sql):
+    return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
+
+
+def diff(spark_rows, sql_rows, limit=5):
+    """Empty string when the multisets agree, else a short description."""
+    if spark_rows == sql_rows:
+        return ""
+    from collections import Counter
+
+    a, b = Counter(spark_rows), Counter(sql_rows)
+    only_spark = list((a - b).elements())[:limit]
+    only_sql = list((b - a).elements())[:limit]
+    return (
+        f"spark {len(spark_rows)} rows, sql {len(sql_rows)} rows\n"
+        f"only in spark: {only_spark}\nonly in sql: {only_sql}"
+    )
