@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.functions import extract_epoch_ms, month_key, safe_int, trim_spaces
-from acervo.plans import court, reports
+from acervo.plans import checks, court, reports
+from acervo.session import cut_lineage
 from acervo.sources.extract import EXPORT_COLUMNS, read_extract
 
 DECISIONS = "fonte_decisoes"
@@ -219,3 +220,44 @@ def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(~invalid & F.col("veio_de_nome_antigo")).alias("por_nome_antigo"),
     )
     return raw_counts.crossJoin(treated_counts)
+
+
+# --- data checks --------------------------------------------------------------------
+
+
+def court_tables(spark: SparkSession, tables_dir: str, *, materialize: bool = False) -> checks.CourtTables:
+    """Chamber dimension, valid, quarantined and gold tables of one build.
+
+    With ``materialize`` the treated table is checkpointed once, so the many
+    checks that read it do not each repeat the deduplication shuffle.
+    """
+    chambers_df = chambers(spark, tables_dir)
+    treated_df = court.treat_decisions(read_decisions(spark, tables_dir), chambers_df)
+    if materialize:
+        treated_df = cut_lineage(treated_df)
+    valid, rejected = court.quarantine_decisions(treated_df)
+    return checks.CourtTables(chambers_df, valid, rejected, court.build_gold(valid))
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.not_null_counts(court_tables(spark, tables_dir))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.unique_violations(court_tables(spark, tables_dir))
+
+
+def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.accepted_violations(court_tables(spark, tables_dir))
+
+
+def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.relationship_violations(court_tables(spark, tables_dir))
+
+
+def check_no_former_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.former_chamber_violations(court_tables(spark, tables_dir))
+
+
+def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checks.quality_suite(court_tables(spark, tables_dir, materialize=True))
