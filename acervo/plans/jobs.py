@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.functions import extract_epoch_ms, month_key, safe_int, trim_spaces
-from acervo.plans import checks, court, reports
-from acervo.session import cut_lineage
-from acervo.sources.extract import EXPORT_COLUMNS, read_extract
+from acervo.operators.changes import replace_by_key
+from acervo.plans import checks, court, pipeline, reports
+from acervo.session import cut_lineage, fresh_dir
+from acervo.sources import layers
+from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS, read_extract
+from acervo.sources.text_files import read_text_csv, write_text_csv
 
 DECISIONS = "fonte_decisoes"
 REVISIONS = "fonte_decisoes_revisao"
@@ -261,3 +264,74 @@ def check_no_former_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return checks.quality_suite(court_tables(spark, tables_dir, materialize=True))
+
+
+# --- extract, layers and revisions --------------------------------------------------
+
+
+def read_extract_allow_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export with only the allow-listed columns (fails naming missing ones)."""
+    return read_decisions(spark, tables_dir)
+
+
+def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.snapshot_summary(read_decisions(spark, tables_dir))
+
+
+def text_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the extract as text CSV in a fresh shared folder and read it back."""
+    path = fresh_dir(spark, "csv") + "/decisoes.csv"
+    write_text_csv(read_decisions(spark, tables_dir), path)
+    return read_text_csv(spark, path, EXTRACT_COLUMNS)
+
+
+def build_layers(spark: SparkSession, tables_dir: str) -> pipeline.Build:
+    """Publish raw (the 11 extract columns and the crosswalk in force), bronze,
+    silver and gold in a fresh shared folder, with the checks."""
+    root = fresh_dir(spark, "layers")
+    raw_chambers = pipeline.chamber_rows(read_deliveries(spark, tables_dir))
+    return pipeline.build_layers(spark, root, read_decisions(spark, tables_dir), raw_chambers)
+
+
+def build_layers_with_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return build_layers(spark, tables_dir).gold
+
+
+def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return layers.layer_counts(spark, build_layers(spark, tables_dir).root)
+
+
+# An analyst's question over the published layers: yearly single-judge share
+# per area, with the share of decisions that came in under a former chamber name.
+ADHOC_QUESTION = """
+SELECT area, substr(mes, 1, 4) AS ano, count(*) AS decisoes,
+       round(100.0 * avg(flag_monocratica), 1) AS pct_monocratica,
+       round(100.0 * avg(CASE WHEN veio_de_nome_antigo THEN 1 ELSE 0 END), 1) AS pct_nome_antigo
+FROM gold_decisoes
+GROUP BY area, substr(mes, 1, 4)
+ORDER BY area, ano
+"""
+
+
+def adhoc_sql_over_layers(spark: SparkSession, tables_dir: str, sql: str = ADHOC_QUESTION) -> DataFrame:
+    return layers.query(spark, build_layers(spark, tables_dir).root, sql)
+
+
+def merged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The export with every decision of the re-export replaced by its new rows."""
+    return replace_by_key(
+        read_decisions(spark, tables_dir), read_revisions(spark, tables_dir), trim_spaces(F.col("_id"))
+    )
+
+
+def upsert_revisions_into_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treated table after merging the re-export: revised decisions replaced,
+    new ones inserted, the rest as before (equal to a rebuild from the merge)."""
+    return court.treat_decisions(merged_source(spark, tables_dir), chambers(spark, tables_dir))
+
+
+def late_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    dim = chambers(spark, tables_dir)
+    before = reports.rate_by_area(court.gold_from_raw(read_decisions(spark, tables_dir), dim))
+    after = reports.rate_by_area(court.gold_from_raw(merged_source(spark, tables_dir), dim))
+    return reports.rate_change(before, after)

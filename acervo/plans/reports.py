@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from acervo.functions import month_key, percent
+from acervo.functions import epoch_ms_to_date, extract_epoch_ms, month_key, percent
 from acervo.operators.reports import rate_by
 
 FLAG = "flag_monocratica"
@@ -134,3 +134,33 @@ def number_match_misassignments(valid: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("decisoes"))
         .orderBy(F.desc("decisoes"), "orgao_original", "orgao_julgador")
     )
+
+
+def snapshot_summary(raw: DataFrame) -> DataFrame:
+    """Raw-row summary of a decisions snapshot, repeats included, in one pass:
+    rows, rows typed exactly 'Decisão monocrática' (no folding), and the latest
+    valid decision date in UTC (offset 0, unlike the court's UTC-3 dates)."""
+    day_utc = epoch_ms_to_date(extract_epoch_ms(F.col("DtHrMov")), offset_hours=0)
+    return raw.agg(
+        F.count(F.lit(1)).alias("linhas"),
+        F.count_if(F.col("DescrTipDoc") == "Decisão monocrática").alias("monocraticas"),
+        F.max(day_utc).alias("data_mais_recente"),
+    )
+
+
+def rate_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per area present on either side: counts and shares before and after, and
+    the change in counts. An absent side has 0 decisions and a null share."""
+    b = before.select("area", F.col("decisoes").alias("decisoes_antes"), F.col("pct_monocratica").alias("pct_antes"))
+    a = after.select("area", F.col("decisoes").alias("decisoes_depois"), F.col("pct_monocratica").alias("pct_depois"))
+    joined = b.join(a, "area", "full_outer")
+    return joined.select(
+        "area",
+        F.coalesce("decisoes_antes", F.lit(0)).cast("bigint").alias("decisoes_antes"),
+        "pct_antes",
+        F.coalesce("decisoes_depois", F.lit(0)).cast("bigint").alias("decisoes_depois"),
+        "pct_depois",
+        (F.coalesce("decisoes_depois", F.lit(0)) - F.coalesce("decisoes_antes", F.lit(0)))
+        .cast("bigint")
+        .alias("delta_decisoes"),
+    ).orderBy("area")
