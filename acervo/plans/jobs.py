@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from acervo.functions import extract_epoch_ms, month_key, safe_int, trim_spaces
 from acervo.operators.changes import replace_by_key
+from acervo.operators.sampling import stratified_sample
 from acervo.plans import checks, court, pipeline, reports
+from acervo.plans import extract as extract_plan
 from acervo.session import cut_lineage, fresh_dir
 from acervo.sources import layers
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS, read_extract
@@ -186,10 +188,7 @@ def monthly_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    treated_df = treated(spark, tables_dir)
-    _, rejected = court.quarantine_decisions(treated_df)
-    total = treated_df.agg(F.count(F.lit(1)).alias("n"))
-    return reports.quarantine_reason_counts(rejected, total)
+    return reports.quarantine_reason_counts(treated(spark, tables_dir))
 
 
 def former_name_matches_by_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -205,24 +204,35 @@ def number_match_misassignments(spark: SparkSession, tables_dir: str) -> DataFra
 def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows -> distinct ids -> treated -> valid / quarantine -> gold, in one row.
 
-    One pass over the raw rows and one over the treated rows; every count is a
-    partial aggregate, so nothing but a handful of numbers crosses the shuffle.
+    Raw and gold rows are tagged and unioned, and one aggregate counts every
+    stage: a single job whose shuffles carry only partial counts and the
+    distinct trimmed ids.
     """
-    raw = read_decisions(spark, tables_dir)
+    raw = read_decisions(spark, tables_dir).select(
+        F.lit("raw").alias("stage"), trim_spaces(F.col("_id")).alias("id"),
+        F.lit(None).cast("string").alias("motivo_invalido"), F.lit(None).cast("boolean").alias("antigo"),
+    )
     treated_df = treated(spark, tables_dir)
-    raw_counts = raw.agg(
-        F.count(F.lit(1)).alias("linhas_brutas"),
-        F.count_distinct(trim_spaces(F.col("_id"))).alias("ids_distintos"),
+    valid, _ = court.quarantine_decisions(treated_df)
+    stages = raw.unionByName(
+        treated_df.select(F.lit("treated").alias("stage"), F.col("id_documento").alias("id"),
+                          "motivo_invalido", F.lit(None).cast("boolean").alias("antigo"))
+    ).unionByName(
+        court.build_gold(valid).select(F.lit("gold").alias("stage"), F.col("id_documento").alias("id"),
+                                       F.lit(None).cast("string").alias("motivo_invalido"),
+                                       F.col("veio_de_nome_antigo").alias("antigo"))
     )
+    is_stage = {name: F.col("stage") == name for name in ("raw", "treated", "gold")}
     invalid = F.col("motivo_invalido").isNotNull()
-    treated_counts = treated_df.agg(
-        F.count(F.lit(1)).alias("tratadas"),
-        F.count_if(~invalid).alias("validas"),
-        F.count_if(invalid).alias("quarentena"),
-        F.count_if(~invalid).alias("gold"),
-        F.count_if(~invalid & F.col("veio_de_nome_antigo")).alias("por_nome_antigo"),
+    return stages.agg(
+        F.count_if(is_stage["raw"]).alias("linhas_brutas"),
+        F.count_distinct(F.when(is_stage["raw"], F.col("id"))).alias("ids_distintos"),
+        F.count_if(is_stage["treated"]).alias("tratadas"),
+        F.count_if(is_stage["treated"] & ~invalid).alias("validas"),
+        F.count_if(is_stage["treated"] & invalid).alias("quarentena"),
+        F.count_if(is_stage["gold"]).alias("gold"),
+        F.count_if(is_stage["gold"] & F.col("antigo")).alias("por_nome_antigo"),
     )
-    return raw_counts.crossJoin(treated_counts)
 
 
 # --- data checks --------------------------------------------------------------------
@@ -335,3 +345,45 @@ def late_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     before = reports.rate_by_area(court.gold_from_raw(read_decisions(spark, tables_dir), dim))
     after = reports.rate_by_area(court.gold_from_raw(merged_source(spark, tables_dir), dim))
     return reports.rate_change(before, after)
+
+
+# --- extract preparation and sampling -----------------------------------------------
+
+
+def inject_extract_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The extract with seeded defects (seed 42): n + max(1, floor(0.005 n)) rows."""
+    return extract_plan.inject_extract_defects(read_decisions(spark, tables_dir))
+
+
+def cut_first_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, _ = extract_plan.cut_first_batch(read_decisions(spark, tables_dir))
+    return rows
+
+
+def approx_first_batch_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return extract_plan.approx_first_batch_cut(read_decisions(spark, tables_dir))
+
+
+def prepare_extract_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write both delivery files to a fresh shared folder and read them back,
+    tagged with their batch number."""
+    lote1, lote2 = extract_plan.prepare_batches(read_decisions(spark, tables_dir), fresh_dir(spark, "batches"))
+    return read_text_csv(spark, lote1, EXTRACT_COLUMNS).select(F.lit(1).alias("lote"), "*").unionByName(
+        read_text_csv(spark, lote2, EXTRACT_COLUMNS).select(F.lit(2).alias("lote"), "*")
+    )
+
+
+def sample_decisions_for_review(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A seeded (42) audit sample of up to 50 valid decisions per area."""
+    return stratified_sample(gold(spark, tables_dir), "area", "id_documento", 50, seed=42)
+
+
+def approx_distinct_cases_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct non-empty case numbers per area (HyperLogLog++, ~1% error)."""
+    g = gold(spark, tables_dir)
+    cases = F.col("processo_cnj")
+    return (
+        g.where(cases.isNotNull() & (cases != ""))
+        .groupBy("area")
+        .agg(F.approx_count_distinct(cases, rsd=0.01).cast("bigint").alias("processos"))
+    )

@@ -89,21 +89,24 @@ def monthly_share_change(by_month: DataFrame) -> DataFrame:
     ).orderBy("area", "mes")
 
 
-def quarantine_reason_counts(quarantine: DataFrame, treated_rows: DataFrame) -> DataFrame:
-    """Quarantined decisions per reason and month, with their share of treated rows.
+def quarantine_reason_counts(treated: DataFrame) -> DataFrame:
+    """Quarantined decisions per reason and month, with their share of all treated rows.
 
-    ``treated_rows`` is a one-row DataFrame holding the treated count ``n``;
-    it is joined as a broadcast scalar, so no value passes through the driver.
+    One aggregate over the treated rows, valid rows folded into a single group;
+    the total is a sum over that small aggregated result (at most reasons x
+    months rows), so no scalar has to travel through the driver.
     """
-    counts = quarantine.groupBy(
-        "motivo_invalido", month_key(F.col("data_movimento")).alias("mes")
+    reason = F.col("motivo_invalido")
+    counts = treated.groupBy(
+        reason, F.when(reason.isNotNull(), month_key(F.col("data_movimento"))).alias("mes")
     ).agg(F.count(F.lit(1)).alias("decisoes"))
-    out = counts.crossJoin(F.broadcast(treated_rows.select("n")))
-    return out.select(
+    total = F.sum("decisoes").over(Window.partitionBy())
+    with_total = counts.select("*", total.alias("__n"))
+    return with_total.where(reason.isNotNull()).select(
         "motivo_invalido",
         "mes",
         "decisoes",
-        percent(F.col("decisoes"), F.col("n"), 2).alias("share_pct"),
+        percent(F.col("decisoes"), F.col("__n"), 2).alias("share_pct"),
     ).orderBy("motivo_invalido", F.asc_nulls_first("mes"))
 
 
