@@ -13,6 +13,8 @@ chamber dimension is broadcast after its size is checked.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -174,17 +176,19 @@ def decision_date(raw: Column) -> Column:
     return epoch_ms_to_date(extract_epoch_ms(raw), offset_hours=-3)
 
 
-def clean_decisions(raw: DataFrame) -> DataFrame:
+def clean_decisions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned and typed columns for each raw row (no dedup, no lookup).
 
     Returns _id, id_documento, cod_doc, processo_cnj, classe, grupo_classe,
     tipo_decisao, data_movimento, orgao_original, camara_nova and cod_relator.
     The raw text columns are not carried on: Spark matches names without regard
     to case, so raw ``Classe`` and clean ``classe`` cannot live side by side.
+    ``carry`` names extra columns passed through unchanged.
     """
     classe = clean_class(F.col("Classe"))
     orgao = body_name(F.col("NomeOrgJulg"))
     return raw.select(
+        *carry,
         "_id",
         trim_spaces(F.col("_id")).alias("id_documento"),
         safe_int(F.col("CodDoc"), "bigint").alias("cod_doc"),
@@ -255,11 +259,14 @@ def dedup_decisions(raw: DataFrame) -> DataFrame:
     return dedup_first(keyed, "id_documento", EXTRACT_COLUMNS)
 
 
-def resolved_decisions(raw: DataFrame, chambers: DataFrame, *, dedup: bool = True) -> DataFrame:
+def resolved_decisions(
+    raw: DataFrame, chambers: DataFrame, *, dedup: bool = True, carry: Sequence[str] = ()
+) -> DataFrame:
     """Deduplicated (optionally), cleaned, resolved and tagged rows, with the helper
-    columns camara_nova and casou_atual still present."""
-    base = dedup_decisions(raw).drop("id_documento") if dedup else raw.select(*EXTRACT_COLUMNS)
-    resolved = resolve_chambers(clean_decisions(base), chambers)
+    columns camara_nova and casou_atual still present. ``carry`` columns pass
+    through (only without dedup)."""
+    base = dedup_decisions(raw).drop("id_documento") if dedup else raw.select(*carry, *EXTRACT_COLUMNS)
+    resolved = resolve_chambers(clean_decisions(base, carry if not dedup else ()), chambers)
     return resolved.withColumn("motivo_invalido", invalid_reason())
 
 

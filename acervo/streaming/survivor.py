@@ -1,0 +1,40 @@
+"""Per-key survivor tracking for the decision stream (runs in Python workers).
+
+Kept free of package imports and shipped to the workers by value, so the
+stream runs even where the package is not installed on the executors.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+
+
+def order_key(row: Sequence) -> tuple:
+    """Code point order with nulls last, column by column."""
+    return tuple((v is None, v or "") for v in row)
+
+
+def tracker(columns: Sequence[str]):
+    """A state function for ``applyInPandasWithState`` keeping, per key, the
+    first record by ``columns``; it emits (-1, old) and (+1, new) when an
+    arriving record displaces the survivor, and nothing otherwise."""
+    columns = list(columns)
+
+    def track(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        current = tuple(state.get) if state.exists else None
+        best = current
+        for pdf in batches:
+            for row in pdf[columns].itertuples(index=False, name=None):
+                row = tuple(None if pd.isna(v) else v for v in row)
+                if best is None or order_key(row) < order_key(best):
+                    best = row
+        if best == current:
+            return
+        state.update(best)
+        out = [(-1, *current)] if current is not None else []
+        out.append((1, *best))
+        yield pd.DataFrame(out, columns=["sinal", *columns])
+
+    return track
