@@ -301,3 +301,14 @@ def build_gold(valid: DataFrame) -> DataFrame:
 def gold_from_raw(raw: DataFrame, chambers: DataFrame) -> DataFrame:
     valid, _ = quarantine_decisions(treat_decisions(raw, chambers))
     return build_gold(valid)
+
+
+def rename_edges(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(nodes, edges) of chamber renames across every delivery: former name ->
+    current name, both normalised like the chamber dimension; null ends skipped."""
+    flat = flatten_deliveries(deliveries)
+    current = normalize_text(F.col("camara_atual"), collapse=False)
+    former = normalize_text(F.col("nome_antigo"), collapse=False)
+    edges = flat.select(former.alias("src"), current.alias("dst"))
+    nodes = flat.select(F.explode(F.array(current, former)).alias("nome"))
+    return nodes, edges

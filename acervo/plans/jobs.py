@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from acervo.functions import extract_epoch_ms, month_key, safe_int, trim_spaces
 from acervo.operators.changes import replace_by_key
+from acervo.operators.graph import follow_edges
 from acervo.operators.sampling import stratified_sample
 from acervo.plans import checks, court, pipeline, reports
 from acervo.plans import extract as extract_plan
+from acervo.plans import propensity
 from acervo.session import cut_lineage, fresh_dir
 from acervo.sources import layers
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS, read_extract
@@ -387,3 +389,17 @@ def approx_distinct_cases_by_area(spark: SparkSession, tables_dir: str) -> DataF
         .groupBy("area")
         .agg(F.approx_count_distinct(cases, rsd=0.01).cast("bigint").alias("processos"))
     )
+
+
+# --- rename chains and the propensity model -----------------------------------------
+
+
+def resolve_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chamber name followed through every delivery's renames to its end."""
+    nodes, edges = court.rename_edges(read_deliveries(spark, tables_dir))
+    return follow_edges(nodes, edges)
+
+
+def single_judge_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out decisions scored by a logistic model of the single-judge flag."""
+    return propensity.score_held_out(gold(spark, tables_dir))
