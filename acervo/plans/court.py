@@ -185,22 +185,35 @@ def clean_decisions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     to case, so raw ``Classe`` and clean ``classe`` cannot live side by side.
     ``carry`` names extra columns passed through unchanged.
     """
-    classe = clean_class(F.col("Classe"))
-    orgao = body_name(F.col("NomeOrgJulg"))
-    return raw.select(
+    # Two projections: the normalised texts first, then what derives from them,
+    # so each regular-expression chain runs once per value (Catalyst keeps the
+    # projections apart because the derived columns reuse expensive inputs).
+    base = raw.select(
         *carry,
         "_id",
         trim_spaces(F.col("_id")).alias("id_documento"),
         safe_int(F.col("CodDoc"), "bigint").alias("cod_doc"),
         trim_spaces(F.col("NumProcCnj")).alias("processo_cnj"),
-        classe.alias("classe"),
-        class_group(classe).alias("grupo_classe"),
+        clean_class(F.col("Classe")).alias("classe"),
         decision_type(F.col("DescrTipDoc")).alias("tipo_decisao"),
         decision_date(F.col("DtHrMov")).alias("data_movimento"),
-        orgao.alias("orgao_original"),
-        current_chamber_key(orgao).alias("camara_nova"),
+        body_name(F.col("NomeOrgJulg")).alias("orgao_original"),
         safe_int(F.col("CodMagRel"), "int").alias("cod_relator"),
     )
+    return base.select(
+        *carry,
+        "_id",
+        "id_documento",
+        "cod_doc",
+        "processo_cnj",
+        "classe",
+        class_group(F.col("classe")).alias("grupo_classe"),
+        "tipo_decisao",
+        "data_movimento",
+        "orgao_original",
+        current_chamber_key(F.col("orgao_original")).alias("camara_nova"),
+        "cod_relator",
+    )
 
 
 def fallback_area(orgao_original: Column) -> Column:
@@ -214,15 +227,16 @@ def fallback_area(orgao_original: Column) -> Column:
     )
 
 
-def resolve_chambers(cleaned: DataFrame, chambers: DataFrame) -> DataFrame:
+def resolve_chambers(cleaned: DataFrame, chambers: DataFrame, *, broadcast: bool | None = None) -> DataFrame:
     """Resolve bodies to current chambers: current name first, former name second.
 
     Adds orgao_julgador, area, veio_de_nome_antigo and casou_atual. The former
     name is matched on the whole normalised name, never on the chamber number.
     A name matching k chambers yields k rows (left-join semantics).
+    ``broadcast`` skips the size check when the caller has already made it.
     """
     dim = chambers.select("camara", "area", "nome_antigo")
-    small = fits_broadcast(dim)
+    small = fits_broadcast(dim) if broadcast is None else broadcast
     joined = lookup(cleaned, dim, [("camara_nova", "camara")], "atual_", broadcast=small)
     joined = lookup(joined, dim, [("orgao_original", "nome_antigo")], "antiga_", broadcast=small)
     return joined.select(
@@ -260,13 +274,18 @@ def dedup_decisions(raw: DataFrame) -> DataFrame:
 
 
 def resolved_decisions(
-    raw: DataFrame, chambers: DataFrame, *, dedup: bool = True, carry: Sequence[str] = ()
+    raw: DataFrame,
+    chambers: DataFrame,
+    *,
+    dedup: bool = True,
+    carry: Sequence[str] = (),
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Deduplicated (optionally), cleaned, resolved and tagged rows, with the helper
     columns camara_nova and casou_atual still present. ``carry`` columns pass
     through (only without dedup)."""
     base = dedup_decisions(raw).drop("id_documento") if dedup else raw.select(*carry, *EXTRACT_COLUMNS)
-    resolved = resolve_chambers(clean_decisions(base, carry if not dedup else ()), chambers)
+    resolved = resolve_chambers(clean_decisions(base, carry if not dedup else ()), chambers, broadcast=broadcast)
     return resolved.withColumn("motivo_invalido", invalid_reason())
 
 

@@ -4,44 +4,39 @@ Pipeline:
 
 1. ``decision_stream`` reads raw records with the declared all-text schema
    (no inference), a bounded number of files per micro-batch.
-2. ``survivor_changes`` keeps, per trimmed document id, the record that the
-   batch treatment would keep (the first by the 11 extract columns, code point
-   order, nulls last). When an arriving record displaces the current survivor
-   it emits a retraction (-1) of the old survivor and an insertion (+1) of the
-   new one, so every downstream result stays exactly equal to the batch result
-   whatever the batch boundaries; a record that does not displace the survivor
-   emits nothing.
-3. ``ChangeSink`` treats each micro-batch of changes with the static crosswalk
-   and writes, per batch id, the signed treated rows (valid and quarantine
-   sinks) and signed count deltas per area, per month and area, and per
-   quarantine reason and month. A batch re-run after a restart overwrites its
-   own folder, so nothing is counted twice or lost.
-
-Current results are sums of the signed logs: small per-group delta files for
-the reports, and a net count per treated row for the tables.
+2. ``survivors`` keeps, per trimmed document id, the record that the batch
+   treatment keeps (the first by the 11 extract columns, code point order,
+   nulls last) as a streaming ``min`` aggregate in update mode: the state lives
+   in Spark's state store, partial aggregation runs before the shuffle (an id
+   holding a third of the rows costs one row per task), and each micro-batch
+   emits the current survivor of every id it touched.
+3. ``SurvivorSink`` treats each micro-batch of survivors with the static
+   crosswalk and routes the rows to a valid sink and a quarantine sink, each
+   a log folder per batch id. A batch re-run after a restart overwrites its own
+   folder, so no row is written twice or lost.
+
+The current result of an id is its entry from the latest batch in either sink,
+so a later, smaller record that displaces an earlier survivor (or moves it
+between valid and quarantine) replaces it exactly: the final result equals
+the batch treatment whatever the batch boundaries. Reports aggregate the
+current rows.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 from pyspark.errors import AnalysisException
 
-from acervo.functions import month_key, percent, trim_spaces
-from acervo.plans import court
+from acervo.functions import month_key, trim_spaces
+from acervo.operators.lookup import fits_broadcast
+from acervo.plans import court, reports
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS
-from acervo.streaming import survivor
-
-cloudpickle.register_pickle_by_value(survivor)
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
-STATE_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXTRACT_COLUMNS])
-CHANGE_SCHEMA = T.StructType([T.StructField("sinal", T.IntegerType())] + list(STATE_SCHEMA.fields))
 
 
 def decision_stream(
@@ -56,54 +51,39 @@ def decision_stream(
     )
 
 
-def survivor_changes(raw: DataFrame) -> DataFrame:
-    """Signed survivor changes per trimmed id (see module docstring).
-
-    State is one 11-column record per distinct id, kept by the state store
-    (use the RocksDB provider for large id sets). Per micro-batch, a key's rows
-    are bounded by the batch size.
-    """
-    keyed = raw.select(trim_spaces(F.col("_id")).alias("__id"), *EXTRACT_COLUMNS)
-    return keyed.groupBy("__id").applyInPandasWithState(
-        survivor.tracker(EXTRACT_COLUMNS), CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def survivors(raw: DataFrame) -> DataFrame:
+    """Current survivor per trimmed id (streaming aggregate, update mode)."""
+    order = F.struct(
+        *[x for c in EXTRACT_COLUMNS for x in (F.col(c).isNull().alias(f"{c}__nulo"), F.col(c))]
     )
+    keyed = raw.select(trim_spaces(F.col("_id")).alias("__id"), *EXTRACT_COLUMNS)
+    best = keyed.groupBy("__id").agg(F.min(order).alias("__best"))
+    return best.select(*[F.col("__best")[c].alias(c) for c in EXTRACT_COLUMNS])
 
 
 @dataclass
-class ChangeSink:
-    """Writes one micro-batch of survivor changes into the signed logs under ``root``."""
+class SurvivorSink:
+    """Writes one micro-batch of survivors into the valid and quarantine logs."""
 
     root: str
     chambers: DataFrame
 
-    def __call__(self, changes: DataFrame, batch_id: int) -> None:
-        resolved = court.resolved_decisions(changes, self.chambers, dedup=False, carry=("sinal",))
-        treated = resolved.select("sinal", *court.TREATED_COLUMNS).persist()
+    def __post_init__(self) -> None:
+        # The dimension is static: check its size once, not in every batch.
+        self.small = fits_broadcast(self.chambers.select("camara", "area", "nome_antigo"))
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        treated = court.resolved_decisions(batch, self.chambers, dedup=False, broadcast=self.small)
+        treated = treated.select(*court.TREATED_COLUMNS)
+        treated = treated.withColumn("lote", F.lit(batch_id).cast("bigint")).persist()
         try:
-            self._write(treated, batch_id)
+            folder = f"batch={batch_id:012d}"
+            invalid = F.col("motivo_invalido").isNotNull()
+            treated.where(~invalid).write.mode("overwrite").parquet(f"{self.root}/valid/{folder}")
+            treated.where(invalid).write.mode("overwrite").parquet(f"{self.root}/quarantine/{folder}")
         finally:
             treated.unpersist()
 
-    def _write(self, treated: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id:012d}"
-        invalid = F.col("motivo_invalido").isNotNull()
-        valid, quarantine = treated.where(~invalid), treated.where(invalid)
-        valid.write.mode("overwrite").parquet(f"{self.root}/valid/{folder}")
-        quarantine.write.mode("overwrite").parquet(f"{self.root}/quarantine/{folder}")
-
-        flag = F.when(F.col("tipo_decisao") == "MONOCRATICA", 1).otherwise(0)
-        deltas = valid.select("sinal", "area", month_key(F.col("data_movimento")).alias("mes"), flag.alias("flag"))
-        signed = [F.sum("sinal").alias("decisoes"), F.sum(F.col("sinal") * F.col("flag")).alias("monocraticas")]
-        deltas.groupBy("area").agg(*signed).write.mode("overwrite").parquet(f"{self.root}/by_area/{folder}")
-        by_month = deltas.groupBy("mes", "area").agg(*signed)
-        by_month.write.mode("overwrite").parquet(f"{self.root}/by_month/{folder}")
-        (
-            quarantine.groupBy("motivo_invalido", month_key(F.col("data_movimento")).alias("mes"))
-            .agg(F.sum("sinal").alias("decisoes"))
-            .write.mode("overwrite")
-            .parquet(f"{self.root}/by_reason/{folder}")
-        )
-
 
 def run_stream(
     spark: SparkSession,
@@ -118,9 +98,10 @@ def run_stream(
     Progress lives in ``output/_checkpoint``: calling again with the same
     ``output`` resumes where the previous run stopped.
     """
-    changes = survivor_changes(decision_stream(spark, folder, file_pattern, files_per_batch))
+    best = survivors(decision_stream(spark, folder, file_pattern, files_per_batch))
     query = (
-        changes.writeStream.foreachBatch(ChangeSink(output, chambers))
+        best.writeStream.outputMode("update")
+        .foreachBatch(SurvivorSink(output, chambers))
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -131,61 +112,68 @@ def run_stream(
 # --- current results -----------------------------------------------------------------
 
 
-def _log(spark: SparkSession, output: str, name: str, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(f"{output}/{name}")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
-
-
 _TREATED_DDL = (
-    "sinal int, id_documento string, cod_doc bigint, processo_cnj string, classe string, "
+    "id_documento string, cod_doc bigint, processo_cnj string, classe string, "
     "grupo_classe string, tipo_decisao string, data_movimento date, orgao_original string, "
     "orgao_julgador string, area string, veio_de_nome_antigo boolean, cod_relator int, "
-    "motivo_invalido string"
+    "motivo_invalido string, lote bigint"
 )
 
 
-def net_rows(log: DataFrame, columns) -> DataFrame:
-    """Rows whose signed count is positive: the current content of a signed log."""
-    net = log.groupBy(*columns).agg(F.sum("sinal").alias("__n")).where(F.col("__n") > 0)
-    return net.select(*columns)
+def _log(spark: SparkSession, output: str, name: str) -> DataFrame:
+    try:
+        return spark.read.parquet(f"{output}/{name}").select(*court.TREATED_COLUMNS, "lote")
+    except AnalysisException:
+        return spark.createDataFrame([], _TREATED_DDL)
 
 
 def current_treated(spark: SparkSession, output: str) -> DataFrame:
-    valid = _log(spark, output, "valid", _TREATED_DDL)
-    quarantine = _log(spark, output, "quarantine", _TREATED_DDL)
-    return net_rows(valid.unionByName(quarantine), court.TREATED_COLUMNS)
+    """Each id's row from the latest batch that wrote it, in either sink.
+
+    A ``max_by`` per id: partial before the shuffle, so the log can be read
+    whole at any time; compacting the logs is a rewrite of this result.
+    """
+    log = _log(spark, output, "valid").unionByName(_log(spark, output, "quarantine"))
+    latest = log.groupBy("id_documento").agg(
+        F.max_by(F.struct(*court.TREATED_COLUMNS), "lote").alias("__row")
+    )
+    return latest.select(*[F.col("__row")[c].alias(c) for c in court.TREATED_COLUMNS])
 
 
 def current_valid(spark: SparkSession, output: str) -> DataFrame:
-    return net_rows(_log(spark, output, "valid", _TREATED_DDL), court.TREATED_COLUMNS).drop("motivo_invalido")
+    valid, _ = court.quarantine_decisions(current_treated(spark, output))
+    return valid
 
 
 def current_quarantine(spark: SparkSession, output: str) -> DataFrame:
-    return net_rows(_log(spark, output, "quarantine", _TREATED_DDL), court.TREATED_COLUMNS)
+    _, rejected = court.quarantine_decisions(current_treated(spark, output))
+    return rejected
 
 
 def rate_by_area(spark: SparkSession, output: str) -> DataFrame:
-    deltas = _log(spark, output, "by_area", "area string, decisoes bigint, monocraticas bigint")
-    totals = deltas.groupBy("area").agg(F.sum("decisoes").alias("decisoes"), F.sum("monocraticas").alias("m"))
-    return totals.where(F.col("decisoes") > 0).select(
-        "area",
-        F.col("decisoes").cast("bigint"),
-        F.col("m").cast("int").alias("monocraticas"),
-        percent(F.col("m"), F.col("decisoes")).alias("pct_monocratica"),
-    )
+    return reports.rate_by_area(court.build_gold(current_valid(spark, output)))
 
 
 def rate_by_month(spark: SparkSession, output: str) -> DataFrame:
-    deltas = _log(spark, output, "by_month", "mes string, area string, decisoes bigint, monocraticas bigint")
-    totals = deltas.groupBy("mes", "area").agg(F.sum("decisoes").alias("decisoes"), F.sum("monocraticas").alias("m"))
-    return totals.where(F.col("decisoes") > 0).select(
-        "mes", "area", F.col("decisoes").cast("bigint"), percent(F.col("m"), F.col("decisoes")).alias("pct_monocratica")
+    return reports.rate_by_month(court.build_gold(current_valid(spark, output)))
+
+
+def month_updates(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
+    """The months (per area) that batch ``batch_id`` changed, with their current
+    values: what a dashboard re-emits after that batch. Late rows touch old months."""
+    touched = (
+        _log(spark, output, "valid")
+        .unionByName(_log(spark, output, "quarantine"))
+        .where(F.col("lote") == batch_id)
+        .select(month_key(F.col("data_movimento")).alias("mes"))
+        .where(F.col("mes").isNotNull())
+        .distinct()
     )
+    return rate_by_month(spark, output).join(touched, "mes", "left_semi")
 
 
 def quarantine_counts(spark: SparkSession, output: str) -> DataFrame:
-    deltas = _log(spark, output, "by_reason", "motivo_invalido string, mes string, decisoes bigint")
-    totals = deltas.groupBy("motivo_invalido", "mes").agg(F.sum("decisoes").alias("decisoes"))
-    return totals.where(F.col("decisoes") > 0).select("motivo_invalido", "mes", F.col("decisoes").cast("bigint"))
+    rejected = current_quarantine(spark, output)
+    return rejected.groupBy("motivo_invalido", month_key(F.col("data_movimento")).alias("mes")).agg(
+        F.count(F.lit(1)).alias("decisoes")
+    )
