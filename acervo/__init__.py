@@ -1,0 +1 @@
+"""Curation of messy file extracts into analytical tables on Spark."""

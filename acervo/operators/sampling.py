@@ -43,12 +43,13 @@ def number_copies(df: DataFrame, cols: Sequence[str], copy_col: str = "__copy")
     return chunks.select(*cols, F.explode(F.sequence(start, end)).alias(copy_col))
 
 
-def lowest(df: DataFrame, score: str, k: int) -> Column:
+def lowest(df: DataFrame, score: str, k: int, n: int | None = None) -> Column:
     """A predicate selecting the ``k`` rows with the lowest ``score`` (exact
-    unless two rows share the boundary hash, which 64-bit hashes make negligible)."""
+    unless two rows share the boundary hash, which 64-bit hashes make negligible).
+    ``n`` is the row count of ``df`` when already known."""
     if k <= 0:
         return F.lit(False)
-    n = df.count()
+    n = df.count() if n is None else n
     if k >= n:
         return F.lit(True)
     threshold = values_at_ranks(df, F.col(score), [k - 1])[k - 1]
@@ -81,7 +82,7 @@ def inject_defects(df: DataFrame, defects: Sequence[Defect], seed: int = 42) ->
     )
     scored = cut_lineage(scored)
     n = scored.count()
-    picks = [lowest(scored, f"__s{i}", sample_size(n, d.share)).alias(f"__p{i}") for i, d in enumerate(defects)]
+    picks = [lowest(scored, f"__s{i}", sample_size(n, d.share), n).alias(f"__p{i}") for i, d in enumerate(defects)]
     flagged = scored.select("*", *picks)
     out = flagged
     for i, d in enumerate(defects):

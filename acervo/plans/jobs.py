@@ -255,23 +255,23 @@ def court_tables(spark: SparkSession, tables_dir: str, *, materialize: bool = Fa
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.not_null_counts(court_tables(spark, tables_dir))
+    return checks.not_null_counts(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.unique_violations(court_tables(spark, tables_dir))
+    return checks.unique_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.accepted_violations(court_tables(spark, tables_dir))
+    return checks.accepted_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.relationship_violations(court_tables(spark, tables_dir))
+    return checks.relationship_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_no_former_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return checks.former_chamber_violations(court_tables(spark, tables_dir))
+    return checks.former_chamber_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -403,3 +403,12 @@ def resolve_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 def single_judge_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out decisions scored by a logistic model of the single-judge flag."""
     return propensity.score_held_out(gold(spark, tables_dir))
+
+
+def report_rate_by_chamber_and_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.rate_by_chamber_and_month(gold(spark, tables_dir))
+
+
+def quarantine_reason_by_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    _, rejected = valid_and_quarantine(spark, tables_dir)
+    return reports.quarantine_reason_by_body(rejected)

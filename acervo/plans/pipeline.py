@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.plans import checks, court
-from acervo.sources.layers import publish, read_layer
+from acervo.sources.layers import publish, publish_together
 from acervo.sources.snapshots import read_snapshot
 from acervo.sources.versioned import VersionedTable
 
@@ -45,34 +45,29 @@ def build_layers(spark: SparkSession, root: str, raw_decisions: DataFrame, raw_c
     The checks run before gold is published; every failing check is logged
     and the full suite is kept (``root/quality/quality_suite``), not hidden.
     """
-    publish(raw_decisions, root, "raw", RAW_DECISIONS)
-    publish(raw_chambers, root, "raw", RAW_CHAMBERS)
-    publish(read_layer(spark, root, "raw", RAW_DECISIONS), root, "bronze", "bronze_decisoes")
-    publish(read_layer(spark, root, "raw", RAW_CHAMBERS), root, "bronze", "bronze_camaras")
-
-    chambers = court.clean_chambers(read_layer(spark, root, "bronze", "bronze_camaras"))
-    publish(chambers, root, "silver", checks.CHAMBERS)
-    chambers = read_layer(spark, root, "silver", checks.CHAMBERS)
-
-    treated = court.treat_decisions(read_layer(spark, root, "bronze", "bronze_decisoes"), chambers)
-    publish(treated, root, "silver", "silver_decisoes_tratadas")
-    treated = read_layer(spark, root, "silver", "silver_decisoes_tratadas")
-    valid, rejected = court.quarantine_decisions(treated)
-    publish(valid, root, "silver", checks.VALID)
-    publish(rejected, root, "silver", checks.QUARANTINE)
+    raw_d, raw_c = publish_together(
+        [(raw_decisions, root, "raw", RAW_DECISIONS), (raw_chambers, root, "raw", RAW_CHAMBERS)]
+    )
+    bronze_d, bronze_c = publish_together(
+        [(raw_d, root, "bronze", "bronze_decisoes"), (raw_c, root, "bronze", "bronze_camaras")]
+    )
 
-    valid = read_layer(spark, root, "silver", checks.VALID)
-    tables = checks.CourtTables(
-        chambers, valid, read_layer(spark, root, "silver", checks.QUARANTINE), court.build_gold(valid)
+    chambers = publish(court.clean_chambers(bronze_c), root, "silver", checks.CHAMBERS)
+    treated = publish(court.treat_decisions(bronze_d, chambers), root, "silver", "silver_decisoes_tratadas")
+    valid, rejected = court.quarantine_decisions(treated)
+    valid, rejected = publish_together(
+        [(valid, root, "silver", checks.VALID), (rejected, root, "silver", checks.QUARANTINE)]
     )
+
+    tables = checks.CourtTables(chambers, valid, rejected, court.build_gold(valid))
     suite_table = VersionedTable(spark, f"{root.rstrip('/')}/quality/quality_suite", "quality.quality_suite")
     suite_table.write(checks.quality_suite(tables), operation="CHECK")
     suite = suite_table.read()
     for row in suite.where(~F.col("passou")).collect():
         log.warning("data check %s on %s failed: %s", row.check, row.tabela, row.falhas)
 
-    publish(court.build_gold(valid), root, "gold", checks.GOLD)
-    return Build(root, read_layer(spark, root, "gold", checks.GOLD), suite)
+    gold = publish(court.build_gold(valid), root, "gold", checks.GOLD)
+    return Build(root, gold, suite)
 
 
 def replay(spark: SparkSession, store_root: str, layers_root: str, version: int | None = None) -> Build:

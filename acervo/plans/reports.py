@@ -167,3 +167,24 @@ def rate_change(before: DataFrame, after: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("delta_decisoes"),
     ).orderBy("area")
+
+
+def rate_by_chamber_and_month(gold: DataFrame) -> DataFrame:
+    """Single-judge share per chamber, area and month: whether a chamber's rate
+    moved, for instance after it absorbed a renamed civil chamber."""
+    return rate_by(
+        gold,
+        ["orgao_julgador", "area", "mes"],
+        FLAG,
+        order_by=[F.asc_nulls_last("orgao_julgador"), F.asc("area"), F.asc("mes")],
+    )
+
+
+def quarantine_reason_by_body(quarantine: DataFrame) -> DataFrame:
+    """Quarantined decisions per reason and normalised deciding body, most first:
+    which bodies the export team should look at."""
+    return (
+        quarantine.groupBy("motivo_invalido", "orgao_original")
+        .agg(F.count(F.lit(1)).alias("decisoes"))
+        .orderBy(F.desc("decisoes"), "motivo_invalido", F.asc_nulls_last("orgao_original"))
+    )

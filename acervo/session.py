@@ -32,10 +32,15 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
+    """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
-    Used where one result feeds several actions, so that a lost executor
-    recomputes from the checkpoint rather than from the sources.
+    Used where one result feeds several actions or passes: later reads start
+    from the written table, so a lost executor recomputes from there rather
+    than from the sources. Unlike ``DataFrame.checkpoint`` (which computes the
+    plan twice and stores serialised rows) the plan runs once and the result
+    is columnar and compressed.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

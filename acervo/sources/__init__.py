@@ -1,0 +1,2 @@
+"""Readers, writers and storage conventions: extracts, text CSV, JSON records, fingerprints,
+provenance, versioned snapshots and layers."""

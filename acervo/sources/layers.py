@@ -9,6 +9,7 @@ previous content readable.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,9 +24,21 @@ def layer_table(spark: SparkSession, root: str, layer: str, name: str) -> Versio
     return VersionedTable(spark, f"{root.rstrip('/')}/{layer}/{name}", f"{layer}.{name}")
 
 
-def publish(df: DataFrame, root: str, layer: str, name: str) -> int:
-    """Replace ``layer.name`` with ``df``; returns the publish number."""
-    return layer_table(df.sparkSession, root, layer, name).write(df, operation="PUBLISH")
+def publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Replace ``layer.name`` with ``df``; returns the table as published."""
+    table = layer_table(df.sparkSession, root, layer, name)
+    staged = table.stage(df)
+    table.commit(staged, operation="PUBLISH")
+    return df.sparkSession.read.parquet(staged.folder)
+
+
+def publish_together(items: Sequence[tuple[DataFrame, str, str, str]]) -> list[DataFrame]:
+    """Publish independent tables concurrently: each (df, root, layer, name) runs
+    as its own Spark job from a driver thread, so the cluster works on all of
+    them at once. Results come back in the order given."""
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        futures = [pool.submit(publish, *item) for item in items]
+        return [f.result() for f in futures]
 
 
 def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFrame:

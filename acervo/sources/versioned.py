@@ -70,8 +70,11 @@ class VersionedTable:
             entries = self.spark.createDataFrame([], LOG_SCHEMA)
         return entries.orderBy("versao")
 
+    def _latest_row(self):
+        return self.log().orderBy(F.desc("versao")).first()
+
     def latest(self) -> Version | None:
-        row = self.log().orderBy(F.desc("versao")).first()
+        row = self._latest_row()
         return None if row is None else Version(row.versao, row.pasta, row.hash_arquivo, row.linhas)
 
     def version(self, number: int | None = None) -> Version | None:
@@ -101,13 +104,12 @@ class VersionedTable:
 
     def commit(self, staged: Staged, *, operation: str, fingerprint: str | None = None) -> int:
         """Make a staged folder the next version by writing its manifest row."""
-        latest = self.latest()
-        number = 0 if latest is None else latest.number + 1
+        latest = self._latest_row()
+        number = 0 if latest is None else latest.versao + 1
         now = dt.datetime.now(dt.timezone.utc)
         micros = int(now.timestamp() * 1_000_000)
         if latest is not None:
-            prev = self.log().where(F.col("versao") == latest.number).first().gravado_em_us
-            micros = max(micros, prev + 1)
+            micros = max(micros, latest.gravado_em_us + 1)
         entry = self.spark.createDataFrame(
             [(number, operation, staged.folder, fingerprint, staged.rows, staged.columns, micros, self.name)],
             LOG_SCHEMA,

@@ -1,0 +1 @@
+"""Structured Streaming treatment of decision records."""

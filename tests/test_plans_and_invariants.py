@@ -90,3 +90,19 @@ def test_every_check_kind_fails_on_bad_input(broken):
     assert {c for c, f in suite.items() if f > 0} == expected_failing
     assert suite[5] == 0 and suite[13] == 0
     assert suite[11] == 1 and suite[18] == 1
+
+
+def test_generic_check_runner(spark):
+    from acervo.operators import quality
+
+    # Made-up table: one null, one repeated value, one value outside the list.
+    df = spark.createDataFrame([("a", "x"), ("a", "y"), (None, "z"), ("b", "x")], "k string, v string")
+    checks_ = [
+        quality.Check(1, "t", "not_null", "k"),
+        quality.Check(2, "t", "unique", "k"),
+        quality.Check(3, "t", "accepted", "v", ("x", "y")),
+        quality.Check(4, "t", "forbidden", "v", predicate=F.col("v") == "x"),
+        quality.Check(5, "t", "accepted", "v", ("x", "y", "z")),
+    ]
+    got = {r.check: (r.falhas, r.passou) for r in quality.run_checks({"t": df}, checks_).collect()}
+    assert got == {1: (1, False), 2: (1, False), 3: (1, False), 4: (2, False), 5: (0, True)}
