@@ -11,10 +11,12 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading / trailing runs of Unicode space separators (category Zs: the ASCII
-# space, no-break space, thin spaces, ...). Tabs and newlines are not Zs, so they
-# survive a trim, which is the behaviour the cleaning rules rely on.
-_EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+\z"
+# The Unicode space separators (category Zs: the ASCII space, no-break space,
+# thin spaces, ...), generated from the Unicode database. Tabs and newlines are
+# not Zs, so they survive a trim, which is the behaviour the cleaning rules rely on.
+_SPACE_SEPARATORS = "".join(
+    chr(cp) for cp in range(0x110000) if unicodedata.category(chr(cp)) == "Zs"
+)
 
 # Whitespace characters whose runs collapse into one space.
 _SPACE_RUN = "[ \t\n\f\r]+"
@@ -46,8 +48,11 @@ _ACCENTED, _BASE = _accent_table()
 
 
 def trim_spaces(col: Column) -> Column:
-    """Strip leading and trailing Unicode space separators (not tabs)."""
-    return F.regexp_replace(col, _EDGE_SPACES, "")
+    """Strip leading and trailing Unicode space separators (not tabs).
+
+    ``btrim`` with the separator set: a character scan, no regular expression.
+    """
+    return F.btrim(col, F.lit(_SPACE_SEPARATORS))
 
 
 def collapse_spaces(col: Column) -> Column:
@@ -93,7 +98,7 @@ def normalize_text(
 
 def strip_parenthetical(col: Column) -> Column:
     """Cut from the first '(' to the end, even if never closed, then trim."""
-    return trim_spaces(F.regexp_replace(col, r"(?s)\(.*\z", ""))
+    return trim_spaces(F.substring_index(col, "(", 1))
 
 
 def contains_text(col: Column, needle: str) -> Column:
