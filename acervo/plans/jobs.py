@@ -401,7 +401,7 @@ def resolve_rename_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def single_judge_propensity_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Held-out decisions scored by a logistic model of the single-judge flag."""
+    """Every valid decision scored, out of fold, by a logistic model of the single-judge flag."""
     return propensity.score_held_out(gold(spark, tables_dir))
 
 

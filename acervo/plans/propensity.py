@@ -2,14 +2,15 @@
 
 A logistic regression over one-hot area, chamber, appeal-type group, calendar
 month, year and reporting judge, trained with Spark MLlib on the gold table.
-Decisions are split by a seeded hash of their id (about 20% held out), so the
-split is repeatable and independent of partitioning; the held-out decisions
-are scored and returned with their true flag.
+Scoring is cross-fitted: decisions are dealt into ``FOLDS`` folds by a seeded
+hash of their id (repeatable, independent of partitioning), and each fold is
+scored by a model trained on the other folds. Every decision thus gets a
+held-out probability, returned with its true flag.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from acervo.session import cut_lineage
 
 CATEGORICAL = ("area", "orgao_julgador", "grupo_classe", "mes_do_ano", "ano", "relator")
-HOLDOUT_PERCENT = 20
+FOLDS = 3
 SEED = 42
 
 
@@ -31,7 +32,7 @@ def _category(col) -> F.Column:
 def features(gold: DataFrame) -> DataFrame:
     """Model inputs: categorical text features, label and split."""
     month = F.col("data_movimento")
-    bucket = F.pmod(F.xxhash64(F.lit(SEED), F.col("id_documento")), F.lit(100))
+    fold = F.pmod(F.xxhash64(F.lit(SEED), F.col("id_documento")), F.lit(FOLDS)).cast("int")
     return gold.select(
         "id_documento",
         _category(F.col("area")).alias("area"),
@@ -41,7 +42,7 @@ def features(gold: DataFrame) -> DataFrame:
         _category(F.year(month)).alias("ano"),
         _category(F.col("cod_relator")).alias("relator"),
         F.col("flag_monocratica").cast("double").alias("label"),
-        (bucket < HOLDOUT_PERCENT).alias("reservado"),
+        fold.alias("dobra"),
     )
 
 
@@ -60,18 +61,18 @@ def pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
-def fit(gold: DataFrame) -> tuple[PipelineModel, DataFrame]:
-    """Train on the non-held-out decisions; returns (model, held-out features)."""
-    data = cut_lineage(features(gold))  # several fitting passes read it
-    model = pipeline().fit(data.where(~F.col("reservado")))
-    return model, data.where(F.col("reservado"))
-
-
 def score_held_out(gold: DataFrame) -> DataFrame:
-    """(id_documento, area, flag_monocratica, probabilidade) for held-out decisions."""
-    model, held_out = fit(gold)
-    scored = model.transform(held_out)
-    return scored.select(
+    """(id_documento, area, flag_monocratica, probabilidade) for every decision,
+    each scored by the model that did not see its fold."""
+    data = cut_lineage(features(gold))  # every fold's fit and scoring reads it
+    scored = []
+    for k in range(FOLDS):
+        model = pipeline().fit(data.where(F.col("dobra") != k))
+        scored.append(model.transform(data.where(F.col("dobra") == k)))
+    out = scored[0]
+    for part in scored[1:]:
+        out = out.unionByName(part)
+    return out.select(
         "id_documento",
         "area",
         F.col("label").cast("int").alias("flag_monocratica"),

@@ -10,6 +10,7 @@ written as a new full snapshot. Versions count per source.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,7 @@ from acervo.sources.text_files import read_text_csv
 from acervo.sources.versioned import Staged, VersionedTable
 
 Reader = Callable[[SparkSession, str], DataFrame]
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -119,20 +121,21 @@ def compare_versions(
     summary: Callable[[DataFrame], DataFrame],
     versions: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Run one aggregate over two snapshots, tagged by version.
+    """Run one aggregate over two snapshots, tagged by version (versao).
 
-    Defaults to the previous and the latest version. With a single version the
-    result is empty and a ``ValueError`` would be misleading, so the caller
-    gets no rows; ``only_one_version`` tells the two cases apart.
+    Defaults to the previous and the latest version. With a single version
+    there is nothing to compare: a message says so and the result is empty
+    (same columns).
     """
     table = snapshot_table(spark, root, source)
     latest = table.latest()
+    if latest is None:
+        raise ValueError(f"{source}: no snapshot")
     if versions is None:
-        if latest is None or latest.number == 0:
-            empty = summary(table.read(None)) if latest is not None else None
-            if empty is None:
-                raise ValueError(f"{source}: no snapshot")
-            return empty.select(F.lit(0).cast("int").alias("versao"), "*").limit(0)
+        if latest.number == 0:
+            log.warning("%s has only one version; nothing to compare", source)
+            only = summary(table.read(0)).select(F.lit(0).cast("int").alias("versao"), "*")
+            return only.where(F.lit(False))
         versions = (latest.number - 1, latest.number)
     parts = [summary(table.read(v)).select(F.lit(v).cast("int").alias("versao"), "*") for v in versions]
     return parts[0].unionByName(parts[1]).orderBy("versao")

@@ -81,6 +81,9 @@ class SurvivorSink:
             invalid = F.col("motivo_invalido").isNotNull()
             treated.where(~invalid).write.mode("overwrite").parquet(f"{self.root}/valid/{folder}")
             treated.where(invalid).write.mode("overwrite").parquet(f"{self.root}/quarantine/{folder}")
+            # Months (per area) whose report this batch changes; late rows touch old months.
+            touched = treated.select(month_key(F.col("data_movimento")).alias("mes"), "area").distinct()
+            touched.write.mode("overwrite").parquet(f"{self.root}/touched/{folder}")
         finally:
             treated.unpersist()
 
@@ -159,17 +162,10 @@ def rate_by_month(spark: SparkSession, output: str) -> DataFrame:
 
 
 def month_updates(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
-    """The months (per area) that batch ``batch_id`` changed, with their current
-    values: what a dashboard re-emits after that batch. Late rows touch old months."""
-    touched = (
-        _log(spark, output, "valid")
-        .unionByName(_log(spark, output, "quarantine"))
-        .where(F.col("lote") == batch_id)
-        .select(month_key(F.col("data_movimento")).alias("mes"))
-        .where(F.col("mes").isNotNull())
-        .distinct()
-    )
-    return rate_by_month(spark, output).join(touched, "mes", "left_semi")
+    """The monthly shares (per area) that batch ``batch_id`` changed, with their
+    current values: what a dashboard re-emits after that batch."""
+    touched = spark.read.parquet(f"{output}/touched/batch={batch_id:012d}")
+    return rate_by_month(spark, output).join(touched.where(F.col("mes").isNotNull()), ["mes", "area"], "left_semi")
 
 
 def quarantine_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -61,9 +61,9 @@ def test_propensity_model_beats_no_skill(spark, tables):
     from acervo.plans import jobs
 
     scored = jobs.single_judge_propensity_model(spark, tables)
-    gold_rows = jobs.gold(spark, tables).count()
-    held = scored.count()
-    assert 0.1 * gold_rows < held < 0.3 * gold_rows
+    gold = jobs.gold(spark, tables)
+    assert scored.count() == gold.count()
+    assert scored.select("id_documento").distinct().count() == gold.count()
     auc = BinaryClassificationEvaluator(
         rawPredictionCol="probabilidade", labelCol="label", metricName="areaUnderROC"
     ).evaluate(scored.select("probabilidade", F.col("flag_monocratica").cast("double").alias("label")))

@@ -47,5 +47,14 @@ def test_stream_matches_batch_across_restart(spark, small_tables, workdir):
     from acervo.plans import reports
 
     assert _rows(decisions.rate_by_area(spark, output)) == _rows(reports.rate_by_area(court.build_gold(valid)))
+    late_month = displaced.data_movimento.strftime("%Y-%m") if displaced.data_movimento else None
+    last_batch = max(
+        int(name.split("=")[1]) for name in os.listdir(os.path.join(output, "touched")) if "=" in name
+    )
+    updated = decisions.month_updates(spark, output, last_batch).collect()
+    current = {(r.mes, r.area): r for r in decisions.rate_by_month(spark, output).collect()}
+    assert all(current[(r.mes, r.area)] == r for r in updated)
+    touched = spark.read.parquet(os.path.join(output, "touched", f"batch={last_batch:012d}"))
+    assert late_month in {r.mes for r in touched.collect()}
     decisions.run_stream(spark, landing, chambers, output)  # nothing new: no change
     assert _rows(decisions.current_treated(spark, output)) == _rows(want)
