@@ -243,10 +243,13 @@ def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def court_tables(spark: SparkSession, tables_dir: str, *, materialize: bool = False) -> checks.CourtTables:
     """Chamber dimension, valid, quarantined and gold tables of one build.
 
-    With ``materialize`` the treated table is checkpointed once, so the many
-    checks that read it do not each repeat the deduplication shuffle.
+    With ``materialize`` the chamber dimension and the treated table are written
+    once, so the many checks that read them do not each repeat the crosswalk
+    selection and the deduplication shuffle.
     """
     chambers_df = chambers(spark, tables_dir)
+    if materialize:
+        chambers_df = cut_lineage(chambers_df)
     treated_df = court.treat_decisions(read_decisions(spark, tables_dir), chambers_df)
     if materialize:
         treated_df = cut_lineage(treated_df)
