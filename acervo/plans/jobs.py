@@ -33,6 +33,7 @@ DELIVERIES = "camaras_depara"
 
 
 def table_path(tables_dir: str, name: str) -> str:
+    """Path of a source table inside the tables folder."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
@@ -42,6 +43,7 @@ def read_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 11 allow-listed columns of the later re-export."""
     return read_extract(spark, table_path(tables_dir, REVISIONS))
 
 
@@ -51,22 +53,27 @@ def read_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every crosswalk delivery, one row per delivered document."""
     return spark.read.parquet(table_path(tables_dir, DELIVERIES))
 
 
 def chambers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chamber dimension from the crosswalk in force (the latest delivery)."""
     return court.chambers_from_deliveries(read_deliveries(spark, tables_dir))
 
 
 def treated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Treated decisions: deduplicated, cleaned, resolved and tagged."""
     return court.treat_decisions(read_decisions(spark, tables_dir), chambers(spark, tables_dir))
 
 
 def valid_and_quarantine(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(valid, quarantined) sides of the treated decisions."""
     return court.quarantine_decisions(treated(spark, tables_dir))
 
 
 def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Consumption table: valid decisions with month and single-judge flag."""
     valid, _ = valid_and_quarantine(spark, tables_dir)
     return court.build_gold(valid)
 
@@ -93,17 +100,20 @@ def dedup_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw class, its cleaned form and its appeal-type group, per raw row."""
     raw = read_decisions(spark, tables_dir)
     classe = court.clean_class(F.col("Classe"))
     return raw.select("_id", "Classe", classe.alias("classe"), court.class_group(classe).alias("grupo_classe"))
 
 
 def map_decision_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw decision type and its closed-vocabulary value, per raw row."""
     raw = read_decisions(spark, tables_dir)
     return raw.select("_id", "DescrTipDoc", court.decision_type(F.col("DescrTipDoc")).alias("tipo_decisao"))
 
 
 def parse_decision_date(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Epoch milliseconds, UTC-3 calendar date and month, per raw row."""
     raw = read_decisions(spark, tables_dir)
     ms = extract_epoch_ms(F.col("DtHrMov"))
     day = court.decision_date(F.col("DtHrMov"))
@@ -113,6 +123,7 @@ def parse_decision_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_body_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalised deciding-body name and current-chamber lookup key, per raw row."""
     raw = read_decisions(spark, tables_dir)
     orgao = court.body_name(F.col("NomeOrgJulg"))
     return raw.select(
@@ -121,6 +132,7 @@ def normalize_body_name(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def safe_integer_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Document and judge codes typed as integers, null for junk, per raw row."""
     raw = read_decisions(spark, tables_dir)
     return raw.select(
         "_id",
@@ -141,6 +153,7 @@ def resolve_chambers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def tag_invalid_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine reason (or null) of every treated decision."""
     resolved = court.resolved_decisions(read_decisions(spark, tables_dir), chambers(spark, tables_dir))
     return resolved.select("id_documento", "motivo_invalido")
 
@@ -149,6 +162,7 @@ def tag_invalid_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def treat_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The treated decision table, valid and invalid rows alike."""
     return treated(spark, tables_dir)
 
 
@@ -159,6 +173,7 @@ def quarantine_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The gold table: one row per valid decision."""
     return gold(spark, tables_dir)
 
 
@@ -166,39 +181,48 @@ def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def report_rate_by_area(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flagship: decisions and single-judge share per area."""
     return reports.rate_by_area(gold(spark, tables_dir))
 
 
 def report_rate_by_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions and single-judge share per chamber and area."""
     return reports.rate_by_chamber(gold(spark, tables_dir))
 
 
 def report_rate_by_class(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions and single-judge share per appeal-type group and area."""
     return reports.rate_by_class(gold(spark, tables_dir))
 
 
 def report_rate_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions and single-judge share per month and area."""
     return reports.rate_by_month(gold(spark, tables_dir))
 
 
 def report_rate_by_judge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions, single-judge share and areas per reporting judge."""
     return reports.rate_by_judge(gold(spark, tables_dir))
 
 
 def monthly_share_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly share per area with its change from the previous month present."""
     return reports.monthly_share_change(reports.rate_by_month(gold(spark, tables_dir)))
 
 
 def quarantine_reason_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined decisions per reason and month, with their share of treated rows."""
     return reports.quarantine_reason_counts(treated(spark, tables_dir))
 
 
 def former_name_matches_by_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid decisions filed under a former chamber name, by where they went."""
     valid, _ = valid_and_quarantine(spark, tables_dir)
     return reports.former_name_matches(valid)
 
 
 def number_match_misassignments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions a lookup by chamber number would send to the wrong chamber."""
     valid, _ = valid_and_quarantine(spark, tables_dir)
     return reports.number_match_misassignments(valid)
 
@@ -258,26 +282,32 @@ def court_tables(spark: SparkSession, tables_dir: str, *, materialize: bool = Fa
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Not-null checks: null rows per checked column, zeros included."""
     return checks.not_null_counts(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uniqueness checks: values seen more than once."""
     return checks.unique_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed-list checks: values outside each list, with counts."""
     return checks.accepted_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid decisions naming a law chamber missing from the dimension."""
     return checks.relationship_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def check_no_former_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid decisions still carrying an untranslated former civil-chamber name."""
     return checks.former_chamber_violations(court_tables(spark, tables_dir, materialize=True))
 
 
 def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All 18 checks with failure counts and verdicts."""
     return checks.quality_suite(court_tables(spark, tables_dir, materialize=True))
 
 
@@ -290,6 +320,7 @@ def read_extract_allow_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, exact single-judge rows and latest UTC date of the raw export."""
     return reports.snapshot_summary(read_decisions(spark, tables_dir))
 
 
@@ -309,10 +340,12 @@ def build_layers(spark: SparkSession, tables_dir: str) -> pipeline.Build:
 
 
 def build_layers_with_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every layer with the checks; returns the published gold table."""
     return build_layers(spark, tables_dir).gold
 
 
 def layer_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row count of every published table, layer by layer."""
     return layers.layer_counts(spark, build_layers(spark, tables_dir).root)
 
 
@@ -329,6 +362,7 @@ ORDER BY area, ano
 
 
 def adhoc_sql_over_layers(spark: SparkSession, tables_dir: str, sql: str = ADHOC_QUESTION) -> DataFrame:
+    """Run an analyst's SQL over the published layers (a yearly share by default)."""
     return layers.query(spark, build_layers(spark, tables_dir).root, sql)
 
 
@@ -346,6 +380,7 @@ def upsert_revisions_into_silver(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def late_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per area, counts and shares before and after applying the re-export."""
     dim = chambers(spark, tables_dir)
     before = reports.rate_by_area(court.gold_from_raw(read_decisions(spark, tables_dir), dim))
     after = reports.rate_by_area(court.gold_from_raw(merged_source(spark, tables_dir), dim))
@@ -361,11 +396,13 @@ def inject_extract_defects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cut_first_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-load batch: the oldest 80% of the extract by decision time."""
     rows, _ = extract_plan.cut_first_batch(read_decisions(spark, tables_dir))
     return rows
 
 
 def approx_first_batch_cut(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 80% cut of decision time and the rows at or below it."""
     return extract_plan.approx_first_batch_cut(read_decisions(spark, tables_dir))
 
 
@@ -409,9 +446,11 @@ def single_judge_propensity_model(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def report_rate_by_chamber_and_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions and single-judge share per chamber, area and month."""
     return reports.rate_by_chamber_and_month(gold(spark, tables_dir))
 
 
 def quarantine_reason_by_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined decisions per reason and deciding body."""
     _, rejected = valid_and_quarantine(spark, tables_dir)
     return reports.quarantine_reason_by_body(rejected)

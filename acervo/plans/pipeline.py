@@ -70,6 +70,20 @@ def build_layers(spark: SparkSession, root: str, raw_decisions: DataFrame, raw_c
     return Build(root, gold, suite)
 
 
+def load_raw(
+    spark: SparkSession, store_root: str, layers_root: str, version: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Replace the raw layer from preserved snapshots: each source reads snapshot
+    min(version, its latest) (versions count per source). Returns the published
+    (decisions, chambers)."""
+    decisions = read_snapshot(spark, store_root, RAW_DECISIONS, version)
+    chambers = read_snapshot(spark, store_root, RAW_CHAMBERS, version)
+    raw_d, raw_c = publish_together(
+        [(decisions, layers_root, "raw", RAW_DECISIONS), (chambers, layers_root, "raw", RAW_CHAMBERS)]
+    )
+    return raw_d, raw_c
+
+
 def replay(spark: SparkSession, store_root: str, layers_root: str, version: int | None = None) -> Build:
     """Rebuild every layer from preserved snapshots alone, at ``version``.
 
