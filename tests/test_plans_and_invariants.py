@@ -106,3 +106,19 @@ def test_generic_check_runner(spark):
     ]
     got = {r.check: (r.falhas, r.passou) for r in quality.run_checks({"t": df}, checks_).collect()}
     assert got == {1: (1, False), 2: (1, False), 3: (1, False), 4: (2, False), 5: (0, True)}
+
+
+def test_generic_check_operators(spark):
+    from acervo.operators import quality
+
+    # Made-up child and parent tables.
+    child = spark.createDataFrame(
+        [("a", "x"), ("a", "p"), ("", "q"), (None, "x"), ("b", None)], "k string, v string"
+    )
+    parent = spark.createDataFrame([("x",), ("p",), (None,)], "v string")
+    assert quality.not_null(child, "k").count() == 1  # '' is a value
+    assert [tuple(r) for r in quality.unique(child, "k").collect()] == [("a", 2)]
+    assert sorted(tuple(r) for r in quality.accepted_values(child, "v", ["x", "p"]).collect()) == [("q", 1)]
+    orphans = quality.relationships(child, "v", parent, "v")
+    assert sorted(r.v for r in orphans.collect()) == ["q"]
+    assert [tuple(r) for r in quality.assert_none(child, F.col("v") == "x", "v").collect()] == [("x", 2)]
