@@ -35,6 +35,7 @@ from acervo.functions import month_key, trim_spaces
 from acervo.operators.lookup import fits_broadcast
 from acervo.plans import court, reports
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS
+from acervo.sources.versioned import VersionedTable
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
 
@@ -123,26 +124,64 @@ _TREATED_DDL = (
 )
 
 
-def _log(spark: SparkSession, output: str, name: str) -> DataFrame:
+def _log(spark: SparkSession, output: str, name: str, after: int | None = None) -> DataFrame:
+    """A sink's rows, optionally only from batches after ``after`` (folder pruning)."""
     try:
-        return spark.read.parquet(f"{output}/{name}").select(*court.TREATED_COLUMNS, "lote")
+        log = spark.read.parquet(f"{output}/{name}")
     except AnalysisException:
         return spark.createDataFrame([], _TREATED_DDL)
+    if after is not None:
+        log = log.where(F.col("batch") > after)
+    return log.select(*court.TREATED_COLUMNS, "lote")
+
+
+def _base(spark: SparkSession, output: str) -> tuple[DataFrame | None, int | None]:
+    """The latest compacted base and the last batch it covers, if any."""
+    table = VersionedTable(spark, f"{output}/base", "stream.base")
+    latest = table.latest()
+    if latest is None:
+        return None, None
+    base = table.read()
+    covered = base.agg(F.max("lote")).first()[0]
+    return base.select(*court.TREATED_COLUMNS, "lote"), covered
 
 
 def current_treated(spark: SparkSession, output: str) -> DataFrame:
     """Each id's row from the latest batch that wrote it, in either sink.
 
-    A ``max_by`` per id: partial before the shuffle, so the log can be read
-    whole at any time; compacting the logs is a rewrite of this result.
+    A ``max_by`` per id (partial before the shuffle) over the compacted base,
+    if any, and the batches written after it.
     """
-    log = _log(spark, output, "valid").unionByName(_log(spark, output, "quarantine"))
+    base, covered = _base(spark, output)
+    log = _log(spark, output, "valid", covered).unionByName(_log(spark, output, "quarantine", covered))
+    if base is not None:
+        log = base.unionByName(log)
     latest = log.groupBy("id_documento").agg(
         F.max_by(F.struct(*court.TREATED_COLUMNS), "lote").alias("__row")
     )
     return latest.select(*[F.col("__row")[c].alias(c) for c in court.TREATED_COLUMNS])
 
 
+def compact(spark: SparkSession, output: str) -> int | None:
+    """Write the current rows as a new base (a versioned table under ``output``),
+    so later reads skip every batch it covers. Returns the last covered batch.
+
+    Old batch folders stay; they are pruned from reads, not deleted.
+    """
+    try:
+        batches = spark.read.parquet(f"{output}/valid").select("batch").unionByName(
+            spark.read.parquet(f"{output}/quarantine").select("batch")
+        )
+    except AnalysisException:
+        return None
+    last = batches.agg(F.max("batch")).first()[0]
+    if last is None:
+        return None
+    current = current_treated(spark, output).withColumn("lote", F.lit(last).cast("bigint"))
+    VersionedTable(spark, f"{output}/base", "stream.base").write(current, operation="COMPACT")
+    return last
+
+
 def current_valid(spark: SparkSession, output: str) -> DataFrame:
     valid, _ = court.quarantine_decisions(current_treated(spark, output))
     return valid

@@ -31,6 +31,9 @@ def test_stream_matches_batch_across_restart(spark, small_tables, workdir):
     for i, part in enumerate(parts[:2]):
         pq.write_table(part, os.path.join(landing, f"part-{i}.parquet"))
     decisions.run_stream(spark, landing, chambers, output)
+    before = _rows(decisions.current_treated(spark, output))
+    assert decisions.compact(spark, output) is not None
+    assert _rows(decisions.current_treated(spark, output)) == before
     for i, part in enumerate(parts[2:], start=2):
         pq.write_table(part, os.path.join(landing, f"part-{i}.parquet"))
     decisions.run_stream(spark, landing, chambers, output)  # resumes from its checkpoint
