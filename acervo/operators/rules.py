@@ -49,3 +49,13 @@ def split_quarantine(df: DataFrame, reason_col: str) -> tuple[DataFrame, DataFra
     valid = df.where(F.col(reason_col).isNull()).drop(reason_col)
     rejected = df.where(F.col(reason_col).isNotNull())
     return valid, rejected
+
+
+def conform(df: DataFrame, spec: Mapping[str, Column | str], keep: Sequence[str] = ()) -> DataFrame:
+    """Select, rename and type columns in one projection.
+
+    ``spec`` maps each output name to its expression (or a source column name);
+    ``keep`` columns pass through first, unchanged.
+    """
+    cols = [(F.col(e) if isinstance(e, str) else e).alias(name) for name, e in spec.items()]
+    return df.select(*keep, *cols)

@@ -30,7 +30,7 @@ from acervo.functions import (
 )
 from acervo.operators.dedup import dedup_first
 from acervo.operators.lookup import fits_broadcast, lookup
-from acervo.operators.rules import classify, indicator, map_values, split_quarantine, tag_invalid
+from acervo.operators.rules import classify, conform, indicator, map_values, split_quarantine, tag_invalid
 from acervo.sources.extract import EXTRACT_COLUMNS
 from acervo.sources.json_records import flatten_records, latest_document
 
@@ -188,17 +188,20 @@ def clean_decisions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     # Two projections: the normalised texts first, then what derives from them,
     # so each regular-expression chain runs once per value (Catalyst keeps the
     # projections apart because the derived columns reuse expensive inputs).
-    base = raw.select(
-        *carry,
-        "_id",
-        trim_spaces(F.col("_id")).alias("id_documento"),
-        safe_int(F.col("CodDoc"), "bigint").alias("cod_doc"),
-        trim_spaces(F.col("NumProcCnj")).alias("processo_cnj"),
-        clean_class(F.col("Classe")).alias("classe"),
-        decision_type(F.col("DescrTipDoc")).alias("tipo_decisao"),
-        decision_date(F.col("DtHrMov")).alias("data_movimento"),
-        body_name(F.col("NomeOrgJulg")).alias("orgao_original"),
-        safe_int(F.col("CodMagRel"), "int").alias("cod_relator"),
+    base = conform(
+        raw,
+        {
+            "_id": "_id",
+            "id_documento": trim_spaces(F.col("_id")),
+            "cod_doc": safe_int(F.col("CodDoc"), "bigint"),
+            "processo_cnj": trim_spaces(F.col("NumProcCnj")),
+            "classe": clean_class(F.col("Classe")),
+            "tipo_decisao": decision_type(F.col("DescrTipDoc")),
+            "data_movimento": decision_date(F.col("DtHrMov")),
+            "orgao_original": body_name(F.col("NomeOrgJulg")),
+            "cod_relator": safe_int(F.col("CodMagRel"), "int"),
+        },
+        keep=carry,
     )
     return base.select(
         *carry,
