@@ -3,7 +3,7 @@
 Layout under a table's root::
 
     data/<unique id>/part-*.parquet    one folder per written version
-    _log/<version>/part-*.json          one manifest row per committed version
+    _log/<version>-<id>/part-*.json     one manifest row per committed version
 
 A write stages its data in a fresh folder first and commits by writing the
 manifest row last. Readers only follow committed manifest rows, so a job
@@ -63,12 +63,16 @@ class VersionedTable:
     # -- reading ---------------------------------------------------------------------
 
     def log(self) -> DataFrame:
-        """Committed manifest rows (a handful per table), oldest first."""
+        """Committed manifest rows (a handful per table), oldest first.
+
+        Should two entries ever carry the same number, the first committed wins.
+        """
         try:
             entries = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*")
         except AnalysisException:
             entries = self.spark.createDataFrame([], LOG_SCHEMA)
-        return entries.orderBy("versao")
+        first = entries.groupBy("versao").agg(F.min_by(F.struct(*LOG_SCHEMA.names), "gravado_em_us").alias("e"))
+        return first.select("e.*").orderBy("versao")
 
     def _latest_row(self):
         return self.log().orderBy(F.desc("versao")).first()
@@ -114,9 +118,9 @@ class VersionedTable:
             [(number, operation, staged.folder, fingerprint, staged.rows, staged.columns, micros, self.name)],
             LOG_SCHEMA,
         )
-        # A manifest folder without a committed row is a stopped earlier attempt
-        # at this same number, so replacing it is safe for a single writer.
-        entry.coalesce(1).write.mode("overwrite").json(f"{self.root}/_log/{number:010d}")
+        # A unique folder per attempt: a stopped earlier attempt at this number
+        # left no committed row and is simply never read; nothing is replaced.
+        entry.coalesce(1).write.mode("errorifexists").json(f"{self.root}/_log/{number:010d}-{uuid.uuid4().hex}")
         return number
 
     def write(self, df: DataFrame, *, operation: str, fingerprint: str | None = None) -> int:

@@ -12,8 +12,10 @@ Pipeline:
    emits the current survivor of every id it touched.
 3. ``SurvivorSink`` treats each micro-batch of survivors with the static
    crosswalk and routes the rows to a valid sink and a quarantine sink, each
-   a log folder per batch id. A batch re-run after a restart overwrites its own
-   folder, so no row is written twice or lost.
+   a log folder per batch id. A batch re-run after a restart writes a new
+   attempt folder with the same rows (batches replay deterministically), which
+   the latest-wins reading absorbs: no row counts twice or is lost, and nothing
+   is ever overwritten.
 
 The current result of an id is its entry from the latest batch in either sink,
 so a later, smaller record that displaces an earlier survivor (or moves it
@@ -24,6 +26,7 @@ current rows.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -78,13 +81,13 @@ class SurvivorSink:
         treated = treated.select(*court.TREATED_COLUMNS)
         treated = treated.withColumn("lote", F.lit(batch_id).cast("bigint")).persist()
         try:
-            folder = f"batch={batch_id:012d}"
+            folder = f"batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
             invalid = F.col("motivo_invalido").isNotNull()
-            treated.where(~invalid).write.mode("overwrite").parquet(f"{self.root}/valid/{folder}")
-            treated.where(invalid).write.mode("overwrite").parquet(f"{self.root}/quarantine/{folder}")
+            treated.where(~invalid).write.mode("errorifexists").parquet(f"{self.root}/valid/{folder}")
+            treated.where(invalid).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{folder}")
             # Months (per area) whose report this batch changes; late rows touch old months.
             touched = treated.select(month_key(F.col("data_movimento")).alias("mes"), "area").distinct()
-            touched.write.mode("overwrite").parquet(f"{self.root}/touched/{folder}")
+            touched.write.mode("errorifexists").parquet(f"{self.root}/touched/{folder}")
         finally:
             treated.unpersist()
 
