@@ -30,6 +30,7 @@ from acervo.functions import (
 )
 from acervo.operators.dedup import dedup_first
 from acervo.operators.lookup import fits_broadcast, lookup
+from acervo.operators.quality import unique
 from acervo.operators.rules import classify, conform, indicator, map_values, split_quarantine, tag_invalid
 from acervo.sources.extract import EXTRACT_COLUMNS
 from acervo.sources.json_records import flatten_records, latest_document
@@ -334,3 +335,14 @@ def rename_edges(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     edges = flat.select(former.alias("src"), current.alias("dst"))
     nodes = flat.select(F.explode(F.array(current, former)).alias("nome"))
     return nodes, edges
+
+
+def crosswalk_key_repeats(chambers: DataFrame) -> DataFrame:
+    """(coluna, valor, ocorrencias) for lookup keys of the dimension seen more than
+    once. A repeated current or former name would multiply the decisions that
+    match it, so the layered build reports these before treating decisions."""
+    parts = [
+        unique(chambers, key).select(F.lit(key).alias("coluna"), "valor", "ocorrencias")
+        for key in ("camara", "nome_antigo")
+    ]
+    return parts[0].unionByName(parts[1])

@@ -53,6 +53,8 @@ def build_layers(spark: SparkSession, root: str, raw_decisions: DataFrame, raw_c
     )
 
     chambers = publish(court.clean_chambers(bronze_c), root, "silver", checks.CHAMBERS)
+    for row in court.crosswalk_key_repeats(chambers).collect():
+        log.warning("crosswalk %s %r appears %s times; its decisions will repeat", row.coluna, row.valor, row.ocorrencias)
     treated = publish(court.treat_decisions(bronze_d, chambers), root, "silver", "silver_decisoes_tratadas")
     valid, rejected = court.quarantine_decisions(treated)
     valid, rejected = publish_together(

@@ -122,3 +122,14 @@ def test_generic_check_operators(spark):
     orphans = quality.relationships(child, "v", parent, "v")
     assert sorted(r.v for r in orphans.collect()) == ["q"]
     assert [tuple(r) for r in quality.assert_none(child, F.col("v") == "x", "v").collect()] == [("x", 2)]
+
+
+def test_crosswalk_key_repeats(spark):
+    from acervo.plans import court
+
+    # Made-up dimension with a repeated former name.
+    dim = spark.createDataFrame(
+        [("A", "PUBLICO", 1, "X CAMARA CIVEL"), ("B", "PUBLICO", 2, "X CAMARA CIVEL"), ("C", "PRIVADO", None, None)],
+        "camara string, area string, antiga_numero int, nome_antigo string",
+    )
+    assert [tuple(r) for r in court.crosswalk_key_repeats(dim).collect()] == [("nome_antigo", "X CAMARA CIVEL", 2)]
