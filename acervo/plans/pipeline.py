@@ -25,6 +25,13 @@ log = logging.getLogger(__name__)
 RAW_DECISIONS = "decisoes"
 RAW_CHAMBERS = "camaras"
 
+# Published table names of the silver and gold layers.
+SILVER_CHAMBERS = "silver_camaras"
+SILVER_TREATED = "silver_decisoes_tratadas"
+SILVER_VALID = "silver_decisoes"
+SILVER_QUARANTINE = "silver_decisoes_quarentena"
+GOLD = "gold_decisoes"
+
 
 @dataclass(frozen=True)
 class Build:
@@ -52,13 +59,13 @@ def build_layers(spark: SparkSession, root: str, raw_decisions: DataFrame, raw_c
         [(raw_d, root, "bronze", "bronze_decisoes"), (raw_c, root, "bronze", "bronze_camaras")]
     )
 
-    chambers = publish(court.clean_chambers(bronze_c), root, "silver", checks.CHAMBERS)
+    chambers = publish(court.clean_chambers(bronze_c), root, "silver", SILVER_CHAMBERS)
     for row in court.crosswalk_key_repeats(chambers).collect():
         log.warning("crosswalk %s %r appears %s times; its decisions will repeat", row.coluna, row.valor, row.ocorrencias)
-    treated = publish(court.treat_decisions(bronze_d, chambers), root, "silver", "silver_decisoes_tratadas")
+    treated = publish(court.treat_decisions(bronze_d, chambers), root, "silver", SILVER_TREATED)
     valid, rejected = court.quarantine_decisions(treated)
     valid, rejected = publish_together(
-        [(valid, root, "silver", checks.VALID), (rejected, root, "silver", checks.QUARANTINE)]
+        [(valid, root, "silver", SILVER_VALID), (rejected, root, "silver", SILVER_QUARANTINE)]
     )
 
     tables = checks.CourtTables(chambers, valid, rejected, court.build_gold(valid))
@@ -68,7 +75,7 @@ def build_layers(spark: SparkSession, root: str, raw_decisions: DataFrame, raw_c
     for row in suite.where(~F.col("passou")).collect():
         log.warning("data check %s on %s failed: %s", row.check, row.tabela, row.falhas)
 
-    gold = publish(court.build_gold(valid), root, "gold", checks.GOLD)
+    gold = publish(court.build_gold(valid), root, "gold", GOLD)
     return Build(root, gold, suite)
 
 
