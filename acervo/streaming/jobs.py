@@ -17,12 +17,26 @@ from acervo.streaming import decisions
 DECISIONS_FILE = f"{jobs.DECISIONS}.parquet"
 
 
+def _single_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is one file rather than a folder of parts (a listing only:
+    the content column is pruned, no file is read)."""
+    listed = spark.read.format("binaryFile").load(path).select("path").limit(2).collect()
+    return len(listed) == 1 and listed[0].path.rstrip("/").endswith("/" + DECISIONS_FILE)
+
+
 def stream_decisions(spark: SparkSession, tables_dir: str) -> str:
-    """Run the stream over the decision table; returns the output folder."""
+    """Run the stream over the decision table; returns the output folder.
+
+    A table stored as one file is streamed from the tables folder with a file
+    name filter; a table stored as a folder of parts is streamed from that folder.
+    """
     output = fresh_dir(spark, "stream")
-    decisions.run_stream(
-        spark, tables_dir, jobs.chambers(spark, tables_dir), output, file_pattern=DECISIONS_FILE
-    )
+    table = jobs.table_path(tables_dir, jobs.DECISIONS)
+    if _single_file(spark, table):
+        folder, pattern = tables_dir, DECISIONS_FILE
+    else:
+        folder, pattern = table, "*.parquet"
+    decisions.run_stream(spark, folder, jobs.chambers(spark, tables_dir), output, file_pattern=pattern)
     return output
 
 
