@@ -61,3 +61,20 @@ def test_stream_matches_batch_across_restart(spark, small_tables, workdir):
     assert late_month in {r.mes for r in touched.collect()}
     decisions.run_stream(spark, landing, chambers, output)  # nothing new: no change
     assert _rows(decisions.current_treated(spark, output)) == _rows(want)
+
+
+def test_stream_job_reads_a_table_stored_as_parts(spark, small_tables, workdir):
+    import shutil
+
+    from acervo.plans import reports
+    from acervo.streaming import jobs as stream_jobs
+
+    tables = os.path.join(workdir, "tables")
+    os.makedirs(tables)
+    spark.read.parquet(os.path.join(small_tables, "fonte_decisoes.parquet")).repartition(3).write.parquet(
+        os.path.join(tables, "fonte_decisoes.parquet")
+    )
+    shutil.copy(os.path.join(small_tables, "camaras_depara.parquet"), os.path.join(tables, "camaras_depara.parquet"))
+    got = stream_jobs.stream_rate_by_area(spark, tables)
+    want = reports.rate_by_area(jobs.gold(spark, small_tables))
+    assert _rows(got) == _rows(want)
