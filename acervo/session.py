@@ -43,4 +43,4 @@ def cut_lineage(df):
     spark = df.sparkSession
     path = fresh_dir(spark, "stage")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)  # known schema: no footer scan

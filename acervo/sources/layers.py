@@ -29,7 +29,7 @@ def publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     table = layer_table(df.sparkSession, root, layer, name)
     staged = table.stage(df)
     table.commit(staged, operation="PUBLISH")
-    return df.sparkSession.read.parquet(staged.folder)
+    return df.sparkSession.read.schema(df.schema).parquet(staged.folder)
 
 
 def publish_together(items: Sequence[tuple[DataFrame, str, str, str]]) -> list[DataFrame]:

@@ -103,7 +103,7 @@ class VersionedTable:
         """Write ``df`` into a fresh data folder; nothing becomes visible yet."""
         folder = f"{self.root}/data/{uuid.uuid4().hex}"
         df.write.mode("errorifexists").parquet(folder)
-        rows = self.spark.read.parquet(folder).count()
+        rows = self.spark.read.schema(df.schema).parquet(folder).count()
         return Staged(folder, rows, len(df.columns))
 
     def commit(self, staged: Staged, *, operation: str, fingerprint: str | None = None) -> int:
