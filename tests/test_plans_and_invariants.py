@@ -133,3 +133,12 @@ def test_crosswalk_key_repeats(spark):
         "camara string, area string, antiga_numero int, nome_antigo string",
     )
     assert [tuple(r) for r in court.crosswalk_key_repeats(dim).collect()] == [("nome_antigo", "X CAMARA CIVEL", 2)]
+
+
+def test_reports_aggregate_before_the_shuffle(spark, tables):
+    plan = _plan(jobs.report_rate_by_chamber(spark, tables))
+    partial = plan.find("partial_count")
+    exchange = plan.find("Exchange hashpartitioning(orgao_julgador")
+    assert partial != -1 and exchange != -1
+    # The partial aggregate sits below (is printed after) the exchange on the group keys.
+    assert partial > exchange
