@@ -76,12 +76,14 @@ def layer_counts(spark: SparkSession, root: str, layers: Sequence[str] = LAYERS)
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Register every published table as a temporary view named after the table.
 
-    Views over Parquet files are read-only: analysts can query but not change
-    the layers through them.
+    Each view is a projection over the files, not the file relation itself, so
+    it cannot be written through: analysts can query the layers but not change
+    them (an ``INSERT INTO`` a bare file view would append to the layer).
     """
     names = []
     for row in published(spark, root).collect():
-        spark.read.parquet(row.pasta).createOrReplaceTempView(row.tabela)
+        df = spark.read.parquet(row.pasta)
+        df.select(*[F.col(c).alias(c) for c in df.columns]).createOrReplaceTempView(row.tabela)
         names.append(row.tabela)
     return names
 

@@ -133,3 +133,12 @@ def test_replay_is_repeatable(spark, workdir, small_tables, version):
     second = pipeline.replay(spark, store, os.path.join(workdir, "l2"), version).gold
     assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
     assert first.count() > 0
+
+
+def test_layer_views_are_read_only(spark, workdir):
+    root = os.path.join(workdir, "layers")
+    layers.publish(spark.createDataFrame([("a",)], "k string"), root, "gold", "somente_leitura")
+    assert layers.query(spark, root, "SELECT count(*) AS n FROM somente_leitura").first().n == 1
+    with pytest.raises(Exception):
+        spark.sql("INSERT INTO somente_leitura VALUES ('b')")
+    assert layers.read_layer(spark, root, "gold", "somente_leitura").count() == 1
