@@ -2,28 +2,20 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder, as named by ``spark.checkpoint.dir``.
+    """The folder that the driver and all executors share.
 
-    Jobs that must write (snapshots, layers, streams, lineage cuts) put their
-    files below it, so every executor sees them. A session without the setting
-    (a local run) gets its own temporary folder, set once.
+    It is the cluster's ``spark.checkpoint.dir``; a session without that setting
+    uses a folder in its warehouse, which every session has.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = tempfile.mkdtemp(prefix="acervo-")
-    sc.setCheckpointDir(configured)
-    return (sc.getCheckpointDir() or configured).rstrip("/")
+    configured = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_acervo").rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
@@ -31,16 +23,18 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/acervo-{purpose}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
+def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared folder and read it back.
 
     Used where one result feeds several actions or passes: later reads start
     from the written table, so a lost executor recomputes from there rather
-    than from the sources. Unlike ``DataFrame.checkpoint`` (which computes the
-    plan twice and stores serialised rows) the plan runs once and the result
-    is columnar and compressed.
+    than from the sources. Unlike ``DataFrame.checkpoint`` the result is columnar
+    and compressed, so later passes read only the columns they need. The table
+    is deleted when the session's JVM ends.
     """
     spark = df.sparkSession
     path = fresh_dir(spark, "stage")
     df.write.parquet(path)
+    written = spark._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).deleteOnExit(written)
     return spark.read.schema(df.schema).parquet(path)  # known schema: no footer scan
