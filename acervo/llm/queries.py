@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acervo.llm import packing, sharding, token_counts
+from acervo.llm import packing, sharding, token_counts, topk, toxicity
 from acervo.llm.tokens import default_vocabulary
 
 
@@ -29,3 +29,28 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return token_counts.totals_by_limit(
         token_counts.length_histogram(table(spark, tables_dir, "documents"), default_vocabulary())
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 best matches of every hundredth vector among all vectors."""
+    return topk.search(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def learn_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
+    """Fit on the labelled documents outside the held-out quarter."""
+    learning = labels.where(~held_out(4, 2)).select("doc_id", "toxic")
+    return toxicity.fit(documents.select("doc_id", "text").join(learning, "doc_id"))
+
+
+def held_out(parts: int, part: int) -> Column:
+    """Whether a document lies in the held-out part of a split by its id's checksum."""
+    return F.crc32(F.col("doc_id").cast("string")) % parts == part
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents; those with a score of at least 0.3 count as toxic."""
+    documents = table(spark, tables_dir, "documents")
+    model = learn_toxicity(documents, table(spark, tables_dir, "labels"))
+    return toxicity.score_texts(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence"
+    )

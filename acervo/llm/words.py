@@ -17,11 +17,9 @@ import pyarrow as pa
 BLOCK_BYTES = 1 << 21
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+_PUNCTUATION = np.array([chr(i).isprintable() and not chr(i).isalnum() for i in range(128)] + [False] * 128)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_CODES[_SPACE] = 0
-_LOWER_CODES = _CODES.copy()
-_LOWER_CODES[65:91] = _CODES[97:123]
 _powers = np.ones(1, np.uint64)
 
 
@@ -83,14 +81,21 @@ def split_blocks(texts: pa.Array, limit: int = BLOCK_BYTES):
         begin = end
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Split and hash the words of all ``texts``; ``lower`` folds A-Z first."""
+def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> Words:
+    """Split and hash the words of all ``texts``.
+
+    ``lower`` folds A-Z first; without ``punctuation``, ASCII marks part words as spaces do.
+    """
+    gap = _SPACE if punctuation else _SPACE | _PUNCTUATION
+    table = np.where(gap, np.uint64(0), _CODES)
+    if lower:
+        table[65:91] = table[97:123]
     buffer, offsets = text_buffers(texts)
     data = buffer[offsets[0] : offsets[-1]]
     offsets = offsets - offsets[0]
     if not len(data):
         return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(len(offsets), np.int64), data)
-    word = ~_SPACE[data]
+    word = ~gap[data]
     begins = word.copy()
     begins[1:] &= ~word[:-1]
     edges = offsets[:-1][np.diff(offsets) > 0]
@@ -102,6 +107,6 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     # A word's sum also runs over the white space behind it, whose codes are 0.
     reach = np.diff(np.append(starts, len(data)))
     place = np.arange(starts[0], len(data)) - np.repeat(starts, reach)
-    codes = (_LOWER_CODES if lower else _CODES)[data[starts[0] :]]
+    codes = table[data[starts[0] :]]
     codes *= _powers_to(int(reach.max()))[place]
     return Words(mix(np.add.reduceat(codes, starts - starts[0])), starts, first, data)
