@@ -50,15 +50,20 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of all runs of ``size`` words inside one text, and where each starts."""
+    def runs(self, size: int) -> np.ndarray:
+        """Hashes of all runs of ``size`` words, also of those that reach into the next text."""
         count = max(0, len(self.hashes) - size + 1)
         total = np.zeros(count, np.uint64)
         for i in range(size):
-            total = total * _STEP + self.hashes[i : i + count]
+            total *= _STEP
+            total += self.hashes[i : i + count]
+        return mix(total)
+
+    def inside(self, size: int) -> np.ndarray:
+        """Where runs of ``size`` words inside one text start."""
+        count = max(0, len(self.hashes) - size + 1)
         ends = np.repeat(self.first[1:], np.diff(self.first))[:count]
-        at = np.flatnonzero(np.arange(count) + size <= ends)
-        return mix(total[at]), at
+        return np.flatnonzero(np.arange(count) + size <= ends)
 
 
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
