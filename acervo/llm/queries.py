@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acervo.llm import packing, sharding, token_counts, topk, toxicity
+from acervo.llm import jaccard_join, packing, sharding, substring_dedup, token_counts, topk, toxicity
 from acervo.llm.tokens import default_vocabulary
 
 
@@ -38,8 +38,7 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def learn_toxicity(documents: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel:
     """Fit on the labelled documents outside the held-out quarter."""
-    learning = labels.where(~held_out(4, 2)).select("doc_id", "toxic")
-    return toxicity.fit(documents.select("doc_id", "text").join(learning, "doc_id"))
+    return toxicity.fit(toxicity.pick_examples(documents, labels.where(~held_out(4, 2))))
 
 
 def held_out(parts: int, part: int) -> Column:
@@ -54,3 +53,15 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.score_texts(documents.select("doc_id", "text"), model).select(
         "doc_id", held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"), "evidence"
     )
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of all documents without passages of 20 words that occur earlier."""
+    cleaned = substring_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    words = F.btrim(F.regexp_replace("text", r"[\x20\x09-\x0D]+", " "), F.lit(" "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"), "removed")
+
+
+def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 90 % of their 3-word shingles."""
+    return jaccard_join.link_texts(table(spark, tables_dir, "documents"), size=3, percent=90)
