@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acervo.llm import jaccard_join, packing, sharding, substring_dedup, token_counts, topk, toxicity
+from acervo.llm import decontamination, jaccard_join, packing, sharding, substring_dedup, token_counts, topk, toxicity
 from acervo.llm.tokens import default_vocabulary
 
 
@@ -65,3 +65,8 @@ def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 90 % of their 3-word shingles."""
     return jaccard_join.link_texts(table(spark, tables_dir, "documents"), size=3, percent=90)
+
+
+def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with where and how closely."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
