@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acervo.llm import decontamination, jaccard_join, packing, sharding, substring_dedup, token_counts, topk, toxicity
+from acervo.llm import decontamination, jaccard_join, katz, packing, sharding, substring_dedup, token_counts, topk, toxicity
 from acervo.llm.tokens import default_vocabulary
 
 
@@ -70,3 +70,12 @@ def link_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a passage of a benchmark item, with where and how closely."""
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of all documents under a model of those outside the held-out tenth."""
+    documents = table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = katz.learn(documents.where(~held_out(10, 0)))
+    return katz.score_texts(documents, model).select(
+        "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
+    )

@@ -111,39 +111,59 @@ def find_repeats(
                 part = np.where(kept, _parts(words, size, at, paths, totals, parts, limit), -1)
                 order = np.argsort(part, kind="stable")
                 for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                    found, counts = np.unique(owners[some], return_counts=True)
+                    heads = np.flatnonzero(np.append(True, np.diff(owners[some]) != 0))
+                    found, counts = owners[some[heads]], np.diff(np.append(heads, len(some)))
+                    gaps = np.diff(starts[some], prepend=0)  # small numbers, which shuffles store in few bytes
+                    gaps[heads] = starts[some[heads]]
                     known = part[some[0]] < 0  # repeats already, so they only pass through
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([int(part[some[0]]) if not known else begin % parts]), pa.array([known]),
                             *(pa.array([each.tobytes()], pa.binary()) for each in (
-                                ids[found], marks[found], counts.astype(np.int32), starts[some].astype(np.int32), paths[some] if not known else paths[:0]
+                                ids[found], marks[found].astype(np.uint32), counts.astype(np.int32),
+                                gaps.astype(np.min_scalar_type(gaps.max())), paths[some] if not known else paths[:0],
                             )),
                         ],
-                        ["part", "known", "ids", "marks", "counts", "starts", "paths"],
+                        ["part", "known", "ids", "marks", "counts", "gaps", "paths"],
                     )
 
     def resolve(group: pa.Table) -> pa.Table:
-        def whole(name: str, kind: type, rows: pa.Table) -> np.ndarray:
-            return np.frombuffer(b"".join(value.as_py() for value in rows[name]), kind)
-
-        known, fresh = group.filter(group["known"]), group.filter(pa.compute.invert(group["known"]))
         found = []
-        for rows in (known, fresh):
-            counts = whole("counts", np.int32, rows)
-            ids, marks = (np.repeat(whole(name, np.int64, rows), counts) for name in ("ids", "marks"))
-            starts = whole("starts", np.int32, rows)
-            later = _later(whole("paths", np.uint64, rows), starts, ids) if rows is fresh else slice(None)
-            found.append((ids[later], marks[later], starts[later]))
-        ids, marks, starts = map(np.concatenate, zip(*found))
+        for rows in group.to_pylist():
+            counts = np.frombuffer(rows["counts"], np.int32)
+            ids, marks = np.frombuffer(rows["ids"], np.int64), np.frombuffer(rows["marks"], np.uint32)
+            gaps = np.frombuffer(rows["gaps"], f"u{len(rows['gaps']) // counts.sum()}").astype(np.int64)
+            heads = np.cumsum(counts) - counts
+            starts = np.cumsum(gaps)
+            starts -= np.repeat(starts[heads] - gaps[heads], counts)
+            found.append((np.repeat(ids, counts), np.repeat(marks, counts), starts.astype(np.int32), np.frombuffer(rows["paths"], np.uint64)))
+        known = [row for row in found if not len(row[3])]
+        ids, marks, starts, paths = map(np.concatenate, zip(*(row for row in found if len(row[3])), (np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.uint64))))
+        later = _later(paths, starts, ids)
+        ids, marks, starts = (np.concatenate([each[later], *(row[i] for row in known)]) for i, each in enumerate((ids, marks, starts)))
+        home = ids % parts
+        order = np.argsort(home, kind="stable")
+        cuts = np.append(np.flatnonzero(np.append(True, np.diff(home[order]) != 0)), len(order)) if len(order) else [0]
+        rows = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+        return pa.table(
+            {"home": pa.array([int(home[r[0]]) for r in rows], pa.int64())}
+            | {name: pa.array([each[r].tobytes() for r in rows], pa.binary()) for name, each in (("ids", ids), ("marks", marks), ("starts", starts))}
+        )
+
+    def collect(group: pa.Table) -> pa.Table:
+        ids, marks, starts = (
+            np.frombuffer(b"".join(value.as_py() for value in group[name]), kind)
+            for name, kind in (("ids", np.int64), ("marks", np.uint32), ("starts", np.int32))
+        )
         order = np.lexsort((starts, marks, ids))
-        ids, marks, starts = ids[order], marks[order], starts[order]
-        heads = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1]))) if len(ids) else np.zeros(0, np.int64)
+        ids, marks, starts = ids[order], marks[order].astype(np.int64), starts[order]
+        heads = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])))
         lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(ids)), pa.int32()), pa.array(starts))
         return pa.table({"_id": ids[heads], "_mark": marks[heads], "starts": lists})
 
-    blocks = texts.mapInArrow(suffixes, "part long, known boolean, ids binary, marks binary, counts binary, starts binary, paths binary")
-    return blocks.repartition(parts, "part").groupBy("part").applyInArrow(resolve, "_id long, _mark long, starts array<int>")
+    blocks = texts.mapInArrow(suffixes, "part long, known boolean, ids binary, marks binary, counts binary, gaps binary, paths binary")
+    repeats = blocks.repartition(parts, "part").groupBy("part").applyInArrow(resolve, "home long, ids binary, marks binary, starts binary")
+    return repeats.repartition(parts, "home").groupBy("home").applyInArrow(collect, "_id long, _mark long, starts array<int>")
 
 
 def remove_repeats(
@@ -157,7 +177,7 @@ def remove_repeats(
     counts as empty; shorter texts stay whole. Rows that repeat an id and a text
     are one document and stay alike. White space before kept words stays as it was.
     """
-    repeats = find_repeats(docs, size, key, text, part_suffixes).groupBy("_id", "_mark").agg(F.flatten(F.collect_list("starts")).alias("_starts"))
+    repeats = find_repeats(docs, size, key, text, part_suffixes).withColumnRenamed("starts", "_starts")
     names = [name for name in docs.columns if name not in ("n_words", "n_removed", "removed")]
     joined = _with_ids(docs.select(names), key, text).join(repeats, ["_id", "_mark"], "left").select(*names, "_starts")
     spans = pa.list_(pa.struct([("first", pa.int64()), ("until", pa.int64())]))

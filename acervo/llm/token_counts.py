@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from acervo.llm.tokens import encode
+from acervo.session import cut_lineage
 
 #: Distinct lengths are summed in bands of this width, so no task needs them all.
 BAND = 4096
@@ -28,7 +29,8 @@ def length_histogram(docs: DataFrame, vocabulary: str, text: str = "text") -> Da
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["n_tokens", "documents"])
 
     counts = docs.select(F.col(text)).mapInArrow(count, "n_tokens long, documents long")
-    return counts.groupBy("n_tokens").agg(F.sum("documents").alias("documents"))
+    # Written, because totals take several passes over it and texts should be encoded only once.
+    return cut_lineage(counts.groupBy("n_tokens").agg(F.sum("documents").alias("documents")))
 
 
 def totals_by_limit(histogram: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors over the words that go
-with a label: a chi-square test over all labelled texts picks them, so that the
-many words that say nothing about toxicity don't drown those that do. Examples lie
+Texts are compared by the exact cosine of TF-IDF vectors over the words that are
+more frequent in toxic texts: a chi-square test over the labelled texts picks them, so
+that the many words that say nothing about toxicity don't drown those that do. Examples lie
 in blocks; a block-max inverted index holds, for each word, its largest weight in
 every block, which bounds what any example of the block can score. Blocks that
 can't hold one of the nearest examples are never opened.
@@ -19,14 +19,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.llm.words import split_blocks, split_words
+from acervo.session import cut_lineage
 
-#: Labelled texts kept as examples at most; word statistics cover all labelled texts.
+#: Labelled texts that a model learns from at most.
 EXAMPLES = 20_000
 #: Words kept at most, and the evidence that each needs (chi-square; 0.1 % by chance is 10.8).
 VOCABULARY, EVIDENCE = 4_000, 16.0
+#: By how much a word must raise the odds that a text is toxic.
+LIFT = 20.0
 NEIGHBOURS = 15
 #: Weight of the share of toxic texts without a telling word, against neighbours of cosine 1.
-PRIOR_WEIGHT = 0.5
+PRIOR_WEIGHT = 8.0
 BLOCK = 128
 
 
@@ -90,13 +93,23 @@ class ToxicityModel:
         return float((cosines @ toxic + PRIOR_WEIGHT * self.prior) / (cosines.sum() + PRIOR_WEIGHT))
 
 
+def pick_examples(docs: DataFrame, labels: DataFrame, label: str = "toxic", key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The texts of at most ``EXAMPLES`` labelled rows, chosen by a hash of their key.
+
+    Rows without a label don't count. The bound makes it safe to send the chosen
+    keys to the documents, so that no other text is moved.
+    """
+    chosen = labels.where(F.col(label).isNotNull()).select(key, label).orderBy(F.xxhash64(key), key).limit(EXAMPLES)
+    return docs.select(key, text).join(F.broadcast(chosen), key)
+
+
 def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str = "doc_id") -> ToxicityModel:
     """Learn from labelled texts. Equal texts count once, toxic if any of them is; rows without a label don't count.
 
     Only the vocabulary (at most ``VOCABULARY`` words) and the telling words of at
-    most ``EXAMPLES`` texts, chosen by a hash, come to the driver.
+    most ``EXAMPLES`` texts come to the driver.
     """
-    known = (
+    known = cut_lineage(
         labelled.where(F.col(label).isNotNull())
         .groupBy(F.coalesce(text, F.lit("")).alias("text"))
         .agg(F.max(F.col(label).cast("int")).alias("toxic"), F.min(key).cast("string").alias("key"))
@@ -121,7 +134,7 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
         known.mapInArrow(count, "word long, toxic long, texts long")
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         .withColumn("evidence", surplus * surplus / chance)
-        .where(F.col("evidence") >= EVIDENCE)
+        .where((F.col("evidence") >= EVIDENCE) & (F.col("toxic") * (1 - share) >= LIFT * share * (F.col("texts") - F.col("toxic"))))
         .orderBy(F.desc("evidence"), "word").limit(VOCABULARY).toPandas().sort_values("word")
     )
     model = ToxicityModel(
