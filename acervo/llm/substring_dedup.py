@@ -63,6 +63,16 @@ def _count_prefixes(texts: DataFrame, size: int) -> np.ndarray:
     return totals.reshape(len(DEPTHS), BINS)
 
 
+def _shrink(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs; negative ones take eight."""
+    values = values.astype(np.int64).view(np.uint64)
+    return values.astype(np.min_scalar_type(values.max())).tobytes()
+
+
+def _restore(raw: bytes, count: int) -> np.ndarray:
+    return np.frombuffer(raw, f"u{len(raw) // count}").astype(np.uint64).view(np.int64)
+
+
 def _parts(words: Words, size: int, at: np.ndarray, paths: np.ndarray, totals: np.ndarray, parts: int, limit: int) -> np.ndarray:
     """The part of the tree that each suffix belongs to."""
     chosen, open_ = paths.copy(), np.ones(len(at), bool)
@@ -120,19 +130,19 @@ def find_repeats(
                         [
                             pa.array([int(part[some[0]]) if not known else begin % parts]), pa.array([known]),
                             *(pa.array([each.tobytes()], pa.binary()) for each in (
-                                ids[found], marks[found].astype(np.uint32), counts.astype(np.int32),
-                                gaps.astype(np.min_scalar_type(gaps.max())), paths[some] if not known else paths[:0],
+                                marks[found].astype(np.uint32), paths[some] if not known else paths[:0],
                             )),
+                            *(pa.array([_shrink(each)], pa.binary()) for each in (np.diff(ids[found], prepend=0), counts, gaps)),
                         ],
-                        ["part", "known", "ids", "marks", "counts", "gaps", "paths"],
+                        ["part", "known", "marks", "paths", "ids", "counts", "gaps"],
                     )
 
     def resolve(group: pa.Table) -> pa.Table:
         found = []
         for rows in group.to_pylist():
-            counts = np.frombuffer(rows["counts"], np.int32)
-            ids, marks = np.frombuffer(rows["ids"], np.int64), np.frombuffer(rows["marks"], np.uint32)
-            gaps = np.frombuffer(rows["gaps"], f"u{len(rows['gaps']) // counts.sum()}").astype(np.int64)
+            marks = np.frombuffer(rows["marks"], np.uint32)
+            ids, counts = np.cumsum(_restore(rows["ids"], len(marks))), _restore(rows["counts"], len(marks))
+            gaps = _restore(rows["gaps"], counts.sum())
             heads = np.cumsum(counts) - counts
             starts = np.cumsum(gaps)
             starts -= np.repeat(starts[heads] - gaps[heads], counts)
@@ -161,7 +171,7 @@ def find_repeats(
         lists = pa.ListArray.from_arrays(pa.array(np.append(heads, len(ids)), pa.int32()), pa.array(starts))
         return pa.table({"_id": ids[heads], "_mark": marks[heads], "starts": lists})
 
-    blocks = texts.mapInArrow(suffixes, "part long, known boolean, ids binary, marks binary, counts binary, gaps binary, paths binary")
+    blocks = texts.mapInArrow(suffixes, "part long, known boolean, marks binary, paths binary, ids binary, counts binary, gaps binary")
     repeats = blocks.repartition(parts, "part").groupBy("part").applyInArrow(resolve, "home long, ids binary, marks binary, starts binary")
     return repeats.repartition(parts, "home").groupBy("home").applyInArrow(collect, "_id long, _mark long, starts array<int>")
 
