@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from acervo.operators.lookup import maybe_broadcast
 from acervo.session import cut_lineage
 
 # Rounds between lineage cuts of the frontier.
@@ -29,8 +28,8 @@ def follow_edges(nodes: DataFrame, edges: DataFrame, max_steps: int | None = Non
     nodes = nodes.select(F.col("nome")).where(F.col("nome").isNotNull()).distinct()
     if max_steps is None:
         max_steps = nodes.count() + 1
-    links = maybe_broadcast(edges.select(F.col("src").alias("__src"), F.col("dst").alias("__dst")))
-    has_out = maybe_broadcast(edges.select(F.col("src").alias("__src")).distinct())
+    links = edges.select(F.col("src").alias("__src"), F.col("dst").alias("__dst"))
+    has_out = edges.select(F.col("src").alias("__src")).distinct()
 
     frontier = nodes.select(F.col("nome"), F.col("nome").alias("atual"), F.lit(0).alias("passos"))
     ended = None

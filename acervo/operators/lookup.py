@@ -1,4 +1,4 @@
-"""Dimension lookups with a checked broadcast."""
+"""Dimension lookups; Spark picks the join strategy by the size in bytes."""
 
 from __future__ import annotations
 
@@ -7,32 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def fits_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``dim`` has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    dimension turns out to be large.
-    """
-    return dim.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only for a dimension proven small; otherwise leave the
-    join strategy to the optimizer (a shuffled join, re-planned by AQE)."""
-    return F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
-
 
 def lookup(
     df: DataFrame,
     dim: DataFrame,
     on: Sequence[tuple[Column | str, str]],
     prefix: str,
-    *,
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Left equi-join of ``df`` to ``dim`` with every dimension column renamed
     ``prefix + name``, so the same dimension can be joined twice without
@@ -41,13 +21,8 @@ def lookup(
     ``on`` pairs a fact-side column or expression with a dimension column name.
     Plain ``=`` is used, so a null key matches nothing. A dimension key that
     repeats multiplies fact rows, as a left join does.
-    ``broadcast=None`` checks the dimension's size; True/False force the choice.
     """
     renamed = dim.select([F.col(c).alias(prefix + c) for c in dim.columns])
-    if broadcast is None:
-        renamed = maybe_broadcast(renamed)
-    elif broadcast:
-        renamed = F.broadcast(renamed)
     cond = None
     for fact_side, dim_name in on:
         fact_col = F.col(fact_side) if isinstance(fact_side, str) else fact_side

@@ -8,7 +8,7 @@ whose single-judge flag feeds the rate reports.
 
 Every step is a lazy ``DataFrame -> DataFrame`` function of built-in Spark
 expressions: the only shuffle before the reports is the deduplication, and the
-chamber dimension is broadcast after its size is checked.
+chamber dimension is broadcast if its bytes allow.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from acervo.functions import (
     trim_spaces,
 )
 from acervo.operators.dedup import dedup_first
-from acervo.operators.lookup import fits_broadcast, lookup
+from acervo.operators.lookup import lookup
 from acervo.operators.quality import unique
 from acervo.operators.rules import classify, conform, indicator, map_values, split_quarantine, tag_invalid
 from acervo.sources.extract import EXTRACT_COLUMNS
@@ -231,23 +231,21 @@ def fallback_area(orgao_original: Column) -> Column:
     )
 
 
-def resolve_chambers(cleaned: DataFrame, chambers: DataFrame, *, broadcast: bool | None = None) -> DataFrame:
+def resolve_chambers(cleaned: DataFrame, chambers: DataFrame) -> DataFrame:
     """Resolve bodies to current chambers: current name first, former name second.
 
     Adds orgao_julgador, area, veio_de_nome_antigo and casou_atual. The former
     name is matched on the whole normalised name, never on the chamber number.
     A name matching k chambers yields k rows (left-join semantics).
-    ``broadcast`` skips the size check when the caller has already made it.
     """
     dim = chambers.select("camara", "area", "nome_antigo")
-    small = fits_broadcast(dim) if broadcast is None else broadcast
-    joined = lookup(cleaned, dim, [("camara_nova", "camara")], "atual_", broadcast=small)
-    joined = lookup(joined, dim, [("orgao_original", "nome_antigo")], "antiga_", broadcast=small)
+    joined = lookup(cleaned, dim, [("camara_nova", "camara")], "atual_")
+    joined = lookup(joined, dim, [("orgao_original", "nome_antigo")], "antiga_")
     return joined.select(
         *cleaned.columns,
         F.coalesce("atual_camara", "antiga_camara", "orgao_original").alias("orgao_julgador"),
         F.coalesce("atual_area", "antiga_area", fallback_area(F.col("orgao_original"))).alias("area"),
-        F.col("antiga_camara").isNotNull().alias("veio_de_nome_antigo"),
+        F.col("antiga_nome_antigo").isNotNull().alias("veio_de_nome_antigo"),
         F.col("atual_camara").isNotNull().alias("casou_atual"),
     )
 
@@ -283,13 +281,12 @@ def resolved_decisions(
     *,
     dedup: bool = True,
     carry: Sequence[str] = (),
-    broadcast: bool | None = None,
 ) -> DataFrame:
     """Deduplicated (optionally), cleaned, resolved and tagged rows, with the helper
     columns camara_nova and casou_atual still present. ``carry`` columns pass
     through (only without dedup)."""
     base = dedup_decisions(raw).drop("id_documento") if dedup else raw.select(*carry, *EXTRACT_COLUMNS)
-    resolved = resolve_chambers(clean_decisions(base, carry if not dedup else ()), chambers, broadcast=broadcast)
+    resolved = resolve_chambers(clean_decisions(base, carry if not dedup else ()), chambers)
     return resolved.withColumn("motivo_invalido", invalid_reason())
 
 

@@ -8,6 +8,7 @@ previous content readable.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -89,7 +90,15 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
 
 
 def query(spark: SparkSession, root: str, sql: str) -> DataFrame:
-    """Answer free SQL (Spark dialect) against the published layers."""
+    """Answer free SQL (Spark dialect) against the published layers, read-only.
+
+    The text becomes the body of a temporary view, which takes queries only, so
+    statements that insert, create or drop are refused.
+    """
     register_views(spark, root)
-    return spark.sql(sql)
+    name = f"answer_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE TEMPORARY VIEW {name} AS {sql}")
+    answer = spark.table(name)
+    spark.catalog.dropTempView(name)
+    return answer
 

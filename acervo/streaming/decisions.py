@@ -35,7 +35,6 @@ from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
 
 from acervo.functions import month_key, trim_spaces
-from acervo.operators.lookup import fits_broadcast
 from acervo.plans import court, reports
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS
 from acervo.sources.versioned import VersionedTable
@@ -44,15 +43,16 @@ RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLU
 
 
 def decision_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "*.parquet", files_per_batch: int = 1
+    spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_batch: int = 1
 ) -> DataFrame:
-    """Raw decision records from Parquet files landing in ``folder``."""
-    return (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+    """Raw decision records from Parquet files landing in ``folder``.
+
+    Every file counts, whatever its name, unless ``file_pattern`` picks some.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    if file_pattern:
+        reader = reader.option("pathGlobFilter", file_pattern)
+    return reader.parquet(folder)
 
 
 def survivors(raw: DataFrame) -> DataFrame:
@@ -72,12 +72,8 @@ class SurvivorSink:
     root: str
     chambers: DataFrame
 
-    def __post_init__(self) -> None:
-        # The dimension is static: check its size once, not in every batch.
-        self.small = fits_broadcast(self.chambers.select("camara", "area", "nome_antigo"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        treated = court.resolved_decisions(batch, self.chambers, dedup=False, broadcast=self.small)
+        treated = court.resolved_decisions(batch, self.chambers, dedup=False)
         treated = treated.select(*court.TREATED_COLUMNS)
         treated = treated.withColumn("lote", F.lit(batch_id).cast("bigint")).persist()
         try:
@@ -97,7 +93,7 @@ def run_stream(
     folder: str,
     chambers: DataFrame,
     output: str,
-    file_pattern: str = "*.parquet",
+    file_pattern: str | None = None,
     files_per_batch: int = 1,
 ) -> None:
     """Process every file available in ``folder`` and stop (``availableNow``).

@@ -3,7 +3,7 @@
 Each job streams ``fonte_decisoes.parquet`` from ``tables_dir`` through the
 survivor tracker and the change sink into a fresh folder under the shared
 root, runs until every available file is processed, and returns the current
-result read from the signed logs.
+result read from its batch logs.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def stream_decisions(spark: SparkSession, tables_dir: str) -> str:
     if _single_file(spark, table):
         folder, pattern = tables_dir, DECISIONS_FILE
     else:
-        folder, pattern = table, "*.parquet"
+        folder, pattern = table, None
     decisions.run_stream(spark, folder, jobs.chambers(spark, tables_dir), output, file_pattern=pattern)
     return output
 
