@@ -1,9 +1,8 @@
 """Find passages of benchmark items in training texts, in built-in expressions only.
 
-1. Each item names anchors, the longest word of every ten. A passage without any of
-   them has lost over a quarter of the item's shingles, too many to be a match. Where a
-   text holds an anchor within a whole shingle of the item, windows of the item's size
-   are laid around it; all other words cost one hash look-up.
+1. Each item names anchors: one shingle of every ``STRETCH``. A passage without any of
+   them has lost more of the item's shingles than a match may. Texts are searched for
+   anchors by hash, and windows of the item's size are laid around those found.
 2. A window's SimHash looks for items of its size in a multi-index: a 64-bit print is
    cut into ``BLOCKS`` blocks, and every value within ``BLOCK_RADIUS`` bits of an item's
    block is listed. Prints within ``RADIUS`` bits always meet in some block.
@@ -12,13 +11,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from acervo.session import cut_lineage
 
 SHINGLE = 5
-STRETCH = 10
+STRETCH = 8
 BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 5, 13, 3
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 #: Windows are also tried this many words to either side, for passages with words put in or left out.
@@ -30,10 +31,10 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x20\x09-\x0D]+"), lambda word: word != "")
 
 
-def shingles_of(words: Column) -> Column:
-    """Hashes of all runs of ``SHINGLE`` words; fewer words are one run."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE + 1, F.lit(1)))
-    return F.transform(starts, lambda at: F.xxhash64(F.slice(words, at, SHINGLE)))
+def shingles_of(words: str, size: int = SHINGLE) -> Column:
+    """Hashes of all runs of ``size`` words in a column; fewer words are one run."""
+    run = ", ".join(f"get({words}, at + {i})" for i in range(size))
+    return F.expr(f"transform(sequence(0, greatest(size({words}) - {size}, 0)), at -> xxhash64({run}))")
 
 
 def simhash(shingles: str) -> Column:
@@ -75,54 +76,60 @@ def find_leaks(
     known = cut_lineage(
         items.select(F.col(item_key).alias("item_id"), words_of(F.col(item_text)).alias("item_words"))
         .where(F.size("item_words") > 0)
-        .withColumns({"n": F.size("item_words"), "item_shingles": shingles_of(F.col("item_words"))})
+        .select("item_id", F.size("item_words").alias("n"), shingles_of("item_words").alias("item_shingles"))
         .withColumn("item_print", simhash("item_shingles"))
     )
-    # Inner words only, as each of those takes part in SHINGLE shingles; short items name all their words.
-    inner = (F.col("n") < 2 * SHINGLE) | F.col("at").between(SHINGLE - 1, F.col("n") - SHINGLE)
-    stretch = F.when(F.col("n") < 2 * SHINGLE, F.col("at")).otherwise(F.floor(F.col("at") / STRETCH))
     anchors = cut_lineage(
-        known.select("item_id", "n", "item_words", F.posexplode("item_words").alias("at", "word"))
-        .where(inner)
-        .groupBy("item_id", "n", stretch.alias("stretch"))
-        .agg(F.max_by(F.struct("at", "word", F.slice("item_words", F.greatest(F.col("at") - SHINGLE + 2, F.lit(1)), 2 * SHINGLE - 1).alias("around")), F.struct(F.length("word"), "at")).alias("anchor"))
-        .select("n", F.col("anchor.at").alias("anchor_at"), F.col("anchor.word").alias("word"), "anchor.around")
+        known.select("n", F.posexplode("item_shingles").alias("anchor_at", "shingle"))
+        .where(F.col("anchor_at") % STRETCH == 0)
         .distinct()
     )
-    shift = F.explode(F.sequence(F.lit(-SHIFTS), F.lit(SHIFTS)))
-    every = anchors.agg(F.collect_set("word").alias("anchor_words"))  # one row, as long as the benchmark
-    # Only anchors that a text holds are exploded, so its words are copied once for each of those.
-    places = F.expr("filter(sequence(0, size(words) - 1), at -> words[at] = word)")
-    # A match keeps a whole shingle around at least one anchor.
-    whole = F.expr(
-        f"exists(sequence(0, {SHINGLE - 1}), o -> at >= o and "
-        f"slice(words, greatest(at - o + 1, 1), {SHINGLE}) = slice(around, {SHINGLE} - o, {SHINGLE}))"
+    # Repeated rows fall together; a mark tells apart different texts with one key or none.
+    texts = docs.select(F.col(key).alias("_key"), F.xxhash64(key, text).alias("_mark"), words_of(F.col(text)).alias("words"))
+    # Items of fewer than SHINGLE words are one shorter shingle: at most SHINGLE sizes.
+    sizes = [row.size for row in known.select(F.least("n", F.lit(SHINGLE)).alias("size")).distinct().collect()]
+    found = [
+        texts.select("_mark", F.posexplode(shingles_of("words", size)).alias("at", "shingle"))
+        .join(anchors.where(F.least("n", F.lit(SHINGLE)) == size), "shingle")
+        .select("_mark", F.struct("n", (F.col("at") - F.col("anchor_at")).alias("aligned")).alias("place"))
+        for size in sizes or [SHINGLE]
+    ]
+    # One row per text, with no more places than the text has words that start an anchor.
+    places = cut_lineage(reduce(DataFrame.union, found).groupBy("_mark").agg(F.collect_set("place").alias("places")))
+    first = "greatest(0, least(place.aligned + shift, size(words) - place.n))"
+    starts = F.expr(
+        f"""array_distinct(flatten(transform(places, place -> transform(sequence(-{SHIFTS}, {SHIFTS}), shift ->
+            struct(place.n as n, {first} as first_word)))))"""
     )
-    windows = (
-        docs.select(F.col(key).alias("_key"), words_of(F.col(text)).alias("words"))
-        .join(F.broadcast(every))
-        .select("_key", "words", F.explode(F.array_intersect("words", "anchor_words")).alias("word"))
-        .select("_key", "words", "word", F.explode(places).alias("at"))
-        .join(anchors, "word")
-        .where((F.col("n") < 2 * SHINGLE) | whole)
-        .select("_key", "words", "n", (F.col("at") - F.col("anchor_at")).alias("aligned"), shift.alias("shift"))
-        .withColumn("first_word", F.greatest(F.lit(0), F.least(F.col("aligned") + F.col("shift"), F.size("words") - F.col("n"))))
-        .select("_key", "n", "first_word", F.slice("words", F.col("first_word") + 1, F.col("n")).alias("window"))
-        .withColumn("shingles", shingles_of(F.col("window")))
+    cut = F.expr("transform(starts, at -> struct(at.n as n, at.first_word as first_word, slice(words, at.first_word + 1, at.n) as words))")
+    # Written, so that the joins below don't compute the prints anew.
+    windows = cut_lineage(
+        texts.join(places, "_mark")
+        .select("_key", "words", starts.alias("starts"))
+        .select("_key", F.explode(cut).alias("window"))
+        .select("_key", "window.*")
+        .select("_key", "n", "first_word", shingles_of("words").alias("shingles"))
         .withColumn("print", simhash("shingles"))
     )
-    # Written, so that conditions of the join below don't compute the prints anew.
-    windows = cut_lineage(windows.drop("window")).select("*", _blocks("print"))
     near = F.filter(F.sequence(F.lit(0), F.lit((1 << BLOCK_BITS) - 1)), lambda bits: F.bit_count(bits) <= BLOCK_RADIUS)
     index = (
-        known.select("item_id", "n", "item_print", "item_shingles", _blocks("item_print"))
-        .select("item_id", "n", "item_print", "item_shingles", "cut.block", "cut.bits", F.explode(near).alias("change"))
-        .select("item_id", "n", "item_print", "item_shingles", "block", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
+        known.select("n", "item_print").distinct()
+        .select("n", "item_print", _blocks("item_print"))
+        .select("n", "item_print", "cut.block", "cut.bits", F.explode(near).alias("change"))
+        .select("n", "item_print", "block", F.col("bits").bitwiseXOR(F.col("change")).alias("bits"))
     )
-    return (
-        windows.select("*", "cut.block", "cut.bits").drop("cut")
+    # A passage in very many texts is looked up once.
+    pairs = cut_lineage(
+        windows.select("n", "print").distinct()
+        .select("n", "print", _blocks("print"))
+        .select("n", "print", "cut.block", "cut.bits")
         .join(index, ["n", "block", "bits"])
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
+        .select("n", "print", "item_print")
+        .distinct()
+    )
+    return (
+        windows.join(pairs.join(known, ["n", "item_print"]), ["n", "print"])
         .withColumn("similarity", _similarity("shingles", "item_shingles"))
         .where(F.col("similarity") >= threshold)
         .groupBy(F.col("_key").alias(key), "item_id")
