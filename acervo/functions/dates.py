@@ -9,6 +9,8 @@ from acervo.functions.numbers import floor_div
 
 DAY_MS = 86_400_000
 HOUR_MS = 3_600_000
+#: The first run of digits with its sign.
+EPOCH_MS = r"-?[0-9]+"
 # Day number (since 1970-01-01) of 10000-01-01, the first day past the date range.
 _END_OF_RANGE_DAY = 2_932_897
 
@@ -19,7 +21,7 @@ def extract_epoch_ms(col: Column) -> Column:
     ``/Date(1737428400000)/`` and ``/Date(1737428400000-0300)/`` both give
     1737428400000; text without digits, or a number past ``bigint``, gives null.
     """
-    return F.regexp_extract(col, r"-?[0-9]+", 0).try_cast("bigint")
+    return F.regexp_extract(col, EPOCH_MS, 0).try_cast("bigint")
 
 
 def epoch_ms_to_date(ms: Column, offset_hours: int = -3) -> Column:

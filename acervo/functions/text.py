@@ -23,24 +23,20 @@ _SPACE_RUN = "[ \t\n\f\r]+"
 
 
 def _accent_table() -> tuple[str, str]:
-    """Pairs (accented letter, base letter) for the Latin blocks.
+    """Pairs (accented letter, base letter) for all scripts.
 
-    Generated by a rule rather than written out: every code point of Latin-1
-    Supplement, Latin Extended-A/B and Latin Extended Additional whose canonical
+    Generated by a rule rather than written out: every letter whose canonical
     decomposition (NFD) is one base letter plus combining marks maps to that
     base letter. Letters without such a decomposition (ª º ß Ø ...) are left out.
     """
     src, dst = [], []
-    blocks = list(range(0x00C0, 0x0250)) + list(range(0x1E00, 0x1F00))
-    for cp in blocks:
-        ch = chr(cp)
-        base = "".join(
-            c for c in unicodedata.normalize("NFD", ch)
-            if not unicodedata.category(c).startswith("M")
-        )
-        if base != ch and len(base) == 1:
-            src.append(ch)
-            dst.append(base)
+    for ch in map(chr, range(0x110000)):
+        parts = unicodedata.normalize("NFD", ch)
+        if len(parts) > 1 and unicodedata.category(ch).startswith("L"):
+            base = [c for c in parts if not unicodedata.category(c).startswith("M")]
+            if len(base) == 1:
+                src.append(ch)
+                dst.append(base[0])
     return "".join(src), "".join(dst)
 
 

@@ -13,13 +13,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from acervo.functions import extract_epoch_ms
+from acervo.functions.dates import EPOCH_MS
 from acervo.operators.quantiles import approximate_cut, quantile_cut
 from acervo.operators.sampling import Defect, inject_defects
 from acervo.sources.text_files import write_text_csv
 
 FIRST_BATCH_SHARE = 0.8
 DEFECT_SEED = 42
+LATEST_MS = 4 * 10**18
 
 
 def _pad_lower_class(df: DataFrame, picked: Column) -> DataFrame:
@@ -41,8 +42,15 @@ EXTRACT_DEFECTS = (
 
 
 def batch_key() -> Column:
-    """Decision time in epoch ms for ordering deliveries; 0 when unparsable."""
-    return F.coalesce(extract_epoch_ms(F.col("DtHrMov")), F.lit(0).cast("bigint"))
+    """Decision time in epoch ms for ordering deliveries; 0 when there is none.
+
+    Numbers past ``LATEST_MS`` on either side count as that, so that differences
+    between keys fit a ``bigint``.
+    """
+    digits = F.regexp_extract("DtHrMov", EPOCH_MS, 0)
+    limit = F.when(digits.startswith("-"), -LATEST_MS).otherwise(LATEST_MS)
+    ms = F.coalesce(digits.try_cast("bigint"), F.when(digits != "", limit), F.lit(0))
+    return F.greatest(F.lit(-LATEST_MS), F.least(F.lit(LATEST_MS), ms))
 
 
 def inject_extract_defects(extract: DataFrame, seed: int = DEFECT_SEED) -> DataFrame:

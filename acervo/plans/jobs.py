@@ -19,7 +19,7 @@ from acervo.operators.sampling import stratified_sample
 from acervo.plans import checks, court, pipeline, reports
 from acervo.plans import extract as extract_plan
 from acervo.plans import propensity
-from acervo.session import cut_lineage, fresh_dir
+from acervo.session import cut_lineage, fresh_dir, shared_root
 from acervo.sources import layers
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS, read_extract
 from acervo.sources.text_files import read_text_csv, write_text_csv
@@ -78,6 +78,22 @@ def gold(spark: SparkSession, tables_dir: str) -> DataFrame:
     return court.build_gold(valid)
 
 
+def current_layers(spark: SparkSession) -> str:
+    """Root of the layers that the single-table jobs publish: one place, so a new
+    run replaces the tables of the one before it."""
+    return f"{shared_root(spark)}/acervo-current-layers"
+
+
+def publish_split(spark: SparkSession, treated_df: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Publish the valid and quarantined sides of a treated table; returns both."""
+    valid, rejected = court.quarantine_decisions(treated_df)
+    root = current_layers(spark)
+    valid, rejected = layers.publish_together(
+        [(valid, root, "silver", pipeline.SILVER_VALID), (rejected, root, "silver", pipeline.SILVER_QUARANTINE)]
+    )
+    return valid, rejected
+
+
 # --- crosswalk ----------------------------------------------------------------------
 
 
@@ -87,8 +103,8 @@ def flatten_crosswalk_deliveries(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def clean_chambers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Chamber dimension from the crosswalk in force."""
-    return chambers(spark, tables_dir)
+    """Publish the chamber dimension from the crosswalk in force."""
+    return layers.publish(chambers(spark, tables_dir), current_layers(spark), "silver", pipeline.SILVER_CHAMBERS)
 
 
 # --- per-row cleaning ---------------------------------------------------------------
@@ -162,19 +178,19 @@ def tag_invalid_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def treat_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The treated decision table, valid and invalid rows alike."""
-    return treated(spark, tables_dir)
+    """Publish the treated decision table, valid and invalid rows alike."""
+    return layers.publish(treated(spark, tables_dir), current_layers(spark), "silver", pipeline.SILVER_TREATED)
 
 
 def quarantine_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine side of the split (the valid side is ``gold``'s input)."""
-    _, rejected = valid_and_quarantine(spark, tables_dir)
+    """Publish the treated table and its valid and quarantined sides; returns the quarantine."""
+    _, rejected = publish_split(spark, treat_decisions(spark, tables_dir))
     return rejected
 
 
 def build_gold(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The gold table: one row per valid decision."""
-    return gold(spark, tables_dir)
+    """Publish the gold table: one row per valid decision."""
+    return layers.publish(gold(spark, tables_dir), current_layers(spark), "gold", pipeline.GOLD)
 
 
 # --- reports ------------------------------------------------------------------------
@@ -374,17 +390,35 @@ def merged_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_revisions_into_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Treated table after merging the re-export: revised decisions replaced,
-    new ones inserted, the rest as before (equal to a rebuild from the merge)."""
-    return court.treat_decisions(merged_source(spark, tables_dir), chambers(spark, tables_dir))
+    """Merge the re-export into the published tables: revised decisions replaced,
+    new ones inserted, the rest as before (equal to a rebuild from the merge).
+
+    Only the re-export is treated anew; the published treated table loses the ids
+    that it holds. The valid, quarantine and gold tables follow.
+    """
+    before = treat_decisions(spark, tables_dir)
+    revised = court.treat_decisions(read_revisions(spark, tables_dir), chambers(spark, tables_dir))
+    merged = replace_by_key(before, cut_lineage(revised), F.col("id_documento"))
+    merged = layers.publish(merged, current_layers(spark), "silver", pipeline.SILVER_TREATED)
+    valid, _ = publish_split(spark, merged)
+    layers.publish(court.build_gold(valid), current_layers(spark), "gold", pipeline.GOLD)
+    return merged
 
 
 def late_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per area, counts and shares before and after applying the re-export."""
-    dim = chambers(spark, tables_dir)
-    before = reports.rate_by_area(court.gold_from_raw(read_decisions(spark, tables_dir), dim))
-    after = reports.rate_by_area(court.gold_from_raw(merged_source(spark, tables_dir), dim))
-    return reports.rate_change(before, after)
+    """Per area, counts and shares before and after applying the re-export.
+
+    A revision replaces every row of its id, so each side is treated once: decisions
+    of the export count before, and after unless revised; those of the re-export after.
+    """
+    revisions = read_revisions(spark, tables_dir)
+    ids = revisions.select(trim_spaces(F.col("_id")).alias("id_documento"), F.lit(True).alias("revisada")).distinct()
+    earlier = gold(spark, tables_dir).join(ids, "id_documento", "left")
+    newer = court.gold_from_raw(revisions, chambers(spark, tables_dir))
+    return reports.rate_change(
+        earlier.select("area", reports.FLAG, F.lit(True).alias("antes"), F.col("revisada").isNull().alias("depois"))
+        .unionByName(newer.select("area", reports.FLAG, F.lit(False).alias("antes"), F.lit(True).alias("depois")))
+    )
 
 
 # --- extract preparation and sampling -----------------------------------------------
@@ -454,3 +488,18 @@ def quarantine_reason_by_body(spark: SparkSession, tables_dir: str) -> DataFrame
     """Quarantined decisions per reason and deciding body."""
     _, rejected = valid_and_quarantine(spark, tables_dir)
     return reports.quarantine_reason_by_body(rejected)
+
+
+def report_rate_by_judge_and_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-judge share per judge and month, beside that of the rest of the chamber."""
+    return reports.rate_by_judge_and_month(gold(spark, tables_dir))
+
+
+def chamber_rate_adjusted_for_appeals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-judge decisions per chamber against what its mix of appeals leads to expect."""
+    return reports.rate_adjusted_for_appeals(gold(spark, tables_dir))
+
+
+def panel_judgment_after_single_judge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how soon a chamber's single-judge decisions are followed by a panel judgment."""
+    return reports.panel_follow_ups(gold(spark, tables_dir))

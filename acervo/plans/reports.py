@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from acervo.functions import epoch_ms_to_date, extract_epoch_ms, month_key, percent
@@ -151,21 +151,25 @@ def snapshot_summary(raw: DataFrame) -> DataFrame:
     )
 
 
-def rate_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Per area present on either side: counts and shares before and after, and
-    the change in counts. An absent side has 0 decisions and a null share."""
-    b = before.select("area", F.col("decisoes").alias("decisoes_antes"), F.col("pct_monocratica").alias("pct_antes"))
-    a = after.select("area", F.col("decisoes").alias("decisoes_depois"), F.col("pct_monocratica").alias("pct_depois"))
-    joined = b.join(a, "area", "full_outer")
-    return joined.select(
-        "area",
-        F.coalesce("decisoes_antes", F.lit(0)).cast("bigint").alias("decisoes_antes"),
-        "pct_antes",
-        F.coalesce("decisoes_depois", F.lit(0)).cast("bigint").alias("decisoes_depois"),
-        "pct_depois",
-        (F.coalesce("decisoes_depois", F.lit(0)) - F.coalesce("decisoes_antes", F.lit(0)))
-        .cast("bigint")
-        .alias("delta_decisoes"),
+def rate_change(decisions: DataFrame) -> DataFrame:
+    """Per area, counts and shares before and after a change, and the change in counts.
+
+    ``decisions`` are gold rows flagged ``antes`` and ``depois``, for the sides they
+    count on. A side without decisions has 0 of them and a null share.
+    """
+
+    def side(name: str) -> list[Column]:
+        rows = F.count_if(F.col(name))
+        flags = F.coalesce(F.sum(F.when(F.col(name), F.col(FLAG).cast("bigint"))), F.lit(0))
+        return [rows.alias(f"decisoes_{name}"), flags.alias(f"flags_{name}")]
+
+    def share(name: str) -> Column:
+        return percent(F.col(f"flags_{name}"), F.col(f"decisoes_{name}")).alias(f"pct_{name}")
+
+    counts = decisions.groupBy("area").agg(*side("antes"), *side("depois"))
+    return counts.where((F.col("decisoes_antes") > 0) | (F.col("decisoes_depois") > 0)).select(
+        "area", "decisoes_antes", share("antes"), "decisoes_depois", share("depois"),
+        (F.col("decisoes_depois") - F.col("decisoes_antes")).alias("delta_decisoes"),
     ).orderBy("area")
 
 
@@ -188,3 +192,76 @@ def quarantine_reason_by_body(quarantine: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("decisoes"))
         .orderBy(F.desc("decisoes"), "motivo_invalido", F.asc_nulls_last("orgao_original"))
     )
+
+
+def rate_by_judge_and_month(gold: DataFrame) -> DataFrame:
+    """Single-judge share per chamber, month and judge, beside the chamber's share with
+    and without that judge: whether one judge's habits drive the monthly swings.
+
+    The windows run over the aggregated rows, one per judge of a chamber's month.
+    """
+    month = ["orgao_julgador", "area", "mes"]
+    counts = gold.groupBy(*month, "cod_relator").agg(
+        F.count(F.lit(1)).alias("decisoes"), F.sum(F.col(FLAG).cast("bigint")).alias("monocraticas")
+    )
+    rows, flags = F.col("decisoes"), F.col("monocraticas")
+    counts = counts.select(
+        "*", *(F.sum(c).over(Window.partitionBy(*month)).alias(f"{c}_camara") for c in ("decisoes", "monocraticas"))
+    )
+    all_rows, all_flags = F.col("decisoes_camara"), F.col("monocraticas_camara")
+    return counts.select(
+        *month, "cod_relator", "decisoes", "monocraticas",
+        percent(flags, rows).alias("pct_monocratica"),
+        percent(all_flags, all_rows).alias("pct_camara"),
+        percent(all_flags - flags, all_rows - rows).alias("pct_sem_relator"),
+    ).orderBy(*(F.asc_nulls_last(c) for c in (*month, "cod_relator")))
+
+
+def rate_adjusted_for_appeals(gold: DataFrame) -> DataFrame:
+    """Single-judge decisions per chamber, those expected if it decided each appeal type
+    as often by a single judge as its area does, and their ratio (null if none are expected)."""
+    counts = gold.groupBy("orgao_julgador", "area", "grupo_classe").agg(
+        F.count(F.lit(1)).alias("decisoes"), F.sum(F.col(FLAG).cast("bigint")).alias("monocraticas")
+    )
+    peers = Window.partitionBy("area", "grupo_classe")
+    usual = F.sum("monocraticas").over(peers) / F.sum("decisoes").over(peers)
+    return (
+        counts.withColumn("esperadas", F.col("decisoes") * usual)
+        .groupBy("orgao_julgador", "area")
+        .agg(*(F.sum(c).alias(c) for c in ("decisoes", "monocraticas", "esperadas")))
+        .withColumn("razao", F.when(F.col("esperadas") > 0, F.col("monocraticas") / F.col("esperadas")))
+        .orderBy(F.asc_nulls_last("orgao_julgador"), "area")
+    )
+
+
+def panel_follow_ups(gold: DataFrame) -> DataFrame:
+    """Per chamber, how many single-judge decisions a later panel judgment in the same
+    case followed, and the median number of days until the first one.
+
+    Decisions are counted per case, day and chamber first, so a case with very many of
+    them costs its window no more than one row for each day and chamber.
+    """
+    days = (
+        gold.where(F.col("processo_cnj") != "")
+        .groupBy("processo_cnj", F.unix_date("data_movimento").alias("dia"), "orgao_julgador", "area")
+        .agg(F.sum(F.col(FLAG).cast("bigint")).alias("monocraticas"), F.count_if(F.col(FLAG) == 0).alias("colegiadas"))
+    )
+    # Latest day first: the frame then grows from row to row.
+    later = Window.partitionBy("processo_cnj").orderBy(-F.col("dia")).rangeBetween(Window.unboundedPreceding, -1)
+    wait = F.min(F.when(F.col("colegiadas") > 0, F.col("dia"))).over(later) - F.col("dia")
+    followed = F.when(F.col("espera").isNotNull(), F.col("monocraticas")).otherwise(0)
+    return (
+        days.withColumn("espera", wait)
+        .where(F.col("monocraticas") > 0)
+        .groupBy("orgao_julgador", "area")
+        .agg(
+            F.sum("monocraticas").alias("monocraticas"),
+            F.sum(followed).alias("com_colegiado"),
+            F.percentile("espera", 0.5, F.col("monocraticas")).alias("dias_mediana"),
+        )
+        .select(
+            "orgao_julgador", "area", "monocraticas", "com_colegiado",
+            percent(F.col("com_colegiado"), F.col("monocraticas")).alias("pct_com_colegiado"), "dias_mediana",
+        )
+        .orderBy(F.asc_nulls_last("orgao_julgador"), "area")
+    )

@@ -53,16 +53,8 @@ def py_collapse(s):
 def py_strip_accents(s):
     if s is None:
         return None
-    out = []
-    for ch in s:
-        cp = ord(ch)
-        if 0xC0 <= cp < 0x250 or 0x1E00 <= cp < 0x1F00:
-            base = "".join(c for c in unicodedata.normalize("NFD", ch) if not unicodedata.category(c).startswith("M"))
-            if len(base) == 1:
-                ch = base
-        if not unicodedata.category(ch).startswith("M"):
-            out.append(ch)
-    return "".join(out)
+    bare = "".join(c for c in unicodedata.normalize("NFD", s) if not unicodedata.category(c).startswith("M"))
+    return unicodedata.normalize("NFC", bare)
 
 
 def py_normalize(s):
