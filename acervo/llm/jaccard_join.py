@@ -28,6 +28,8 @@ from acervo.session import cut_lineage
 
 #: N-grams that one task compares at once; larger groups are split into pairs of parts.
 GROUP_TOKENS = 4_000_000
+#: Linked sets that differ in each of so many filled segments have a chance below 10^-9.
+SURE_SEGMENTS = 50
 #: Sets in one block of the token-group matrix.
 BLOCK_SETS = 16
 
@@ -67,15 +69,23 @@ class Segments:
         return int(np.searchsorted(self.bounds, size, "right")) - 1
 
     def offers(self, tokens: np.ndarray) -> np.ndarray:
-        """A hash for each segment, once with smaller partners in mind and once with larger ones."""
+        """A hash for each filled segment, once with smaller partners in mind and once with larger ones.
+
+        Two sets may agree in empty segments only, so a set with any is dealt again.
+        """
         found, own = [], self._class(len(tokens))
-        sums = np.append(np.uint64(0), np.cumsum(mix(tokens ^ np.uint64(0x5DEECE66D)), dtype=np.uint64))
         for smaller in (own - 1, own) if own else (own,):
             segments = (self.bounds[smaller + 1] - 1) * (100 - self.percent) // self.percent + 1
             edges = (np.arange(segments + 1, dtype=np.float64) * (2.0**64 / segments))[1:-1].astype(np.uint64)
-            cuts = np.concatenate([[0], np.searchsorted(tokens, edges), [len(tokens)]])
-            salt = np.arange(segments, dtype=np.uint64) + np.uint64(smaller << 40)
-            found.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(salt)))
+            for deal in range(1 + SURE_SEGMENTS // segments):
+                dealt = np.sort(mix(tokens + np.uint64(deal))) if deal else tokens
+                sums = np.append(np.uint64(0), np.cumsum(mix(dealt ^ np.uint64(0x5DEECE66D)), dtype=np.uint64))
+                cuts = np.concatenate([[0], np.searchsorted(dealt, edges), [len(dealt)]])
+                filled = cuts[1:] > cuts[:-1]
+                salt = np.arange(segments, dtype=np.uint64) + np.uint64((smaller << 40) + (deal << 32))
+                found.append(mix(sums[cuts[1:]] - sums[cuts[:-1]] + mix(salt))[filled])
+                if filled.all():
+                    break
         return np.concatenate(found)
 
 
