@@ -1,10 +1,11 @@
-"""Link texts whose sets of word n-grams have a high Jaccard similarity; no link is lost.
+"""Link texts whose sets of word n-grams have a high Jaccard similarity.
 
 1. Equal sets become one node, so copies cost nothing further.
 2. Similar sets meet in a group. For the sizes at hand, linked sets differ in at most
    ``d`` n-grams. If the n-grams are dealt to ``d + 1`` segments by hash, at least one
    segment is the same in both. So each node offers a hash of every segment, and nodes
-   that share one are in the same group.
+   that share one are in the same group. Empty segments don't count; sets that have
+   some are dealt again, which leaves a chance below 10^-9 to miss a link.
 3. Each group has a token-group matrix: its sets lie in small blocks, and a matrix
    says which n-grams occur in each block. One row sum bounds what a set can share
    with any member of a block. Only blocks whose bound suffices are opened, and only
