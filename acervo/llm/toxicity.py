@@ -1,8 +1,8 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Texts are compared by the exact cosine of TF-IDF vectors over the words that are
-more frequent in toxic texts: a chi-square test over the labelled texts picks them, so
-that the many words that say nothing about toxicity don't drown those that do. Examples lie
+Texts are compared by the exact cosine of TF-IDF vectors over the words that go
+with a label: a chi-square test over the labelled texts picks them, so that the
+many words that say nothing about toxicity don't drown those that do. Examples lie
 in blocks; a block-max inverted index holds, for each word, its largest weight in
 every block, which bounds what any example of the block can score. Blocks that
 can't hold one of the nearest examples are never opened.
@@ -25,11 +25,9 @@ from acervo.session import cut_lineage
 EXAMPLES = 20_000
 #: Words kept at most, and the evidence that each needs (chi-square; 0.1 % by chance is 10.8).
 VOCABULARY, EVIDENCE = 4_000, 16.0
-#: By how much a word must raise the odds that a text is toxic.
-LIFT = 20.0
 NEIGHBOURS = 15
 #: Weight of the share of toxic texts without a telling word, against neighbours of cosine 1.
-PRIOR_WEIGHT = 8.0
+PRIOR_WEIGHT = 0.5
 BLOCK = 128
 
 
@@ -51,11 +49,22 @@ class ToxicityModel:
     weights: np.ndarray  #: inverse document frequency of each word
     examples: np.ndarray  #: ids of the examples
     toxic: np.ndarray
-    postings: list[np.ndarray]  #: per word, the examples that hold it
-    impacts: list[np.ndarray]  #: and its weight in their unit vectors
+    holders: np.ndarray  #: the examples that hold each word, word after word
+    shares: np.ndarray  #: and its weight in their unit vectors
+    starts: np.ndarray  #: where the holders of each word in each block begin, and the end
     peaks: np.ndarray  #: largest weight by word and block
     prior: float  #: share of toxic texts among those without a word of the vocabulary
 
+    @property
+    def postings(self) -> list[np.ndarray]:
+        """Per word, the examples that hold it."""
+        return np.split(self.holders, self.starts[self.peaks.shape[1] : -1 : self.peaks.shape[1]])
+
+    @property
+    def impacts(self) -> list[np.ndarray]:
+        """Per word, its weight in the unit vectors of ``postings``."""
+        return np.split(self.shares, self.starts[self.peaks.shape[1] : -1 : self.peaks.shape[1]])
+
     def vectors(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Each text's place, words and unit-length TF-IDF weights; texts without known words are left out."""
         for _, owners, hashes, counts in _distinct_words(texts):
@@ -70,23 +79,29 @@ class ToxicityModel:
     def nearest(self, words: np.ndarray, weights: np.ndarray, k: int = NEIGHBOURS) -> tuple[np.ndarray, np.ndarray]:
         """Places and cosines of the ``k`` nearest examples that share a word, ties to the earlier example."""
         bounds = weights @ self.peaks[words] + 1e-9
-        cosines = np.zeros(len(self.examples))
-        opened = np.zeros(len(bounds), bool)
         order = np.argsort(-bounds, kind="stable")
-        kth, step, at = 0.0, 4, 0
+        found, cosines = np.zeros(0, np.int64), np.zeros(0)
+        kth, step, at = 1e-9, 16, 0
         while at < len(order) and bounds[order[at]] > kth:
             batch = order[at : at + step]
             batch = batch[bounds[batch] > kth]
-            opened[:] = False
-            opened[batch] = True
-            for word, weight in zip(words, weights):
-                inside = opened[self.postings[word] // BLOCK]
-                cosines[self.postings[word][inside]] += weight * self.impacts[word][inside]
+            # Only the postings inside the opened blocks are read: one run of them per word and block.
+            runs = np.add.outer(words * len(bounds), batch).ravel()
+            firsts, ends = self.starts[runs], self.starts[runs + 1]
+            shifts = np.tile((np.arange(len(batch)) - batch) * BLOCK, len(words))
+            run = np.repeat(np.arange(len(runs)), ends - firsts)
+            entries = np.arange(len(run)) + (ends - np.cumsum(ends - firsts))[run]
+            parts = np.repeat(weights, len(batch))[run] * self.shares[entries]
+            sums = np.bincount(self.holders[entries] + shifts[run], parts, len(batch) * BLOCK)
+            near = np.flatnonzero(sums >= kth)
+            found = np.append(found, batch[near // BLOCK] * BLOCK + near % BLOCK)
+            cosines = np.append(cosines, sums[near])
+            if len(cosines) > k:
+                kth = max(kth, np.partition(cosines, len(cosines) - k)[len(cosines) - k])
+                found, cosines = found[cosines >= kth], cosines[cosines >= kth]
             at, step = at + len(batch), 2 * step
-            kth = np.partition(cosines, len(cosines) - k)[len(cosines) - k] if len(cosines) > k else 0.0
-        found = np.flatnonzero(cosines >= max(kth, 1e-12))
-        found = found[np.lexsort((found, -cosines[found]))[:k]]
-        return found, cosines[found]
+        best = np.lexsort((found, -cosines))[:k]
+        return found[best], cosines[best]
 
     def score(self, cosines: np.ndarray, toxic: np.ndarray) -> float:
         """The neighbours' votes, weighted by cosine and drawn towards the prior when they are far."""
@@ -128,18 +143,18 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     total = known.agg(F.count("*").alias("texts"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     everywhere = max(total.texts, 1)
     share = min(max(total.toxic / everywhere, 1e-6), 1 - 1e-6)
-    surplus = F.col("toxic") - share * F.col("texts")
+    surplus = F.greatest(F.abs(F.col("toxic") - share * F.col("texts")) - 0.5, F.lit(0.0))  # corrected for continuity: many words are rare
     chance = F.col("texts") * share * (1 - share) * (1 - F.col("texts") / (everywhere + 1))
     telling = (
         known.mapInArrow(count, "word long, toxic long, texts long")
         .groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("texts").alias("texts"))
         .withColumn("evidence", surplus * surplus / chance)
-        .where((F.col("evidence") >= EVIDENCE) & (F.col("toxic") * (1 - share) >= LIFT * share * (F.col("texts") - F.col("toxic"))))
+        .where(F.col("evidence") >= EVIDENCE)
         .orderBy(F.desc("evidence"), "word").limit(VOCABULARY).toPandas().sort_values("word")
     )
     model = ToxicityModel(
         telling["word"].to_numpy(np.int64), np.log(1 + everywhere / telling["texts"].to_numpy(np.float64)),
-        np.zeros(0, object), np.zeros(0), [], [], np.zeros((len(telling), 0)), share,
+        np.zeros(0, object), np.zeros(0), np.zeros(0, np.int64), np.zeros(0), np.zeros(1, np.int64), np.zeros((len(telling), 0)), share,
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,17 +172,18 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "toxic", key: str
     silent = examples["words"].map(len) == 0
     model.prior = float((examples["toxic"][silent].sum() + share) / (silent.sum() + 1))
     examples = examples[~silent]
-    # Examples with the same strongest word share a block, which keeps the blocks' bounds low.
-    strongest = [words[np.argmax(weights)] for words, weights in zip(examples["words"], examples["weights"])]
-    examples = examples.iloc[np.argsort(strongest, kind="stable")]
+    # Examples with the same strongest words share a block, which keeps the blocks' bounds low.
+    strongest = [[words[i] for i in np.argsort(-np.array(weights), kind="stable")] for words, weights in zip(examples["words"], examples["weights"])]
+    examples = examples.iloc[sorted(range(len(examples)), key=strongest.__getitem__)]
     model.examples, model.toxic = examples["key"].to_numpy(), examples["toxic"].to_numpy(np.float64)
     sizes = examples["words"].map(len).to_numpy(np.int64)
     words = np.concatenate([*examples["words"], np.zeros(0)]).astype(np.int64)
     weights, owners = np.concatenate([*examples["weights"], np.zeros(0)]), np.repeat(np.arange(len(sizes)), sizes)
     order = np.lexsort((owners, words))
-    cuts = np.searchsorted(words[order], np.arange(1, len(telling)))
-    model.postings, model.impacts = np.split(owners[order], cuts), np.split(weights[order], cuts)
+    model.holders, model.shares = owners[order], weights[order]
     model.peaks = np.zeros((len(telling), -(-len(sizes) // BLOCK)))
+    blocks = model.peaks.shape[1]
+    model.starts = np.searchsorted(words[order] * blocks + owners[order] // BLOCK, np.arange(len(telling) * blocks + 1))
     np.maximum.at(model.peaks, (words, owners // BLOCK), weights)
     return model
 

@@ -42,3 +42,20 @@ def test_no_labels(spark):
     model = toxicity.fit(docs)
     assert [r.predicted for r in toxicity.score_texts(docs, model).selectExpr("int(score >= 0.3) predicted").collect()] == [0]
     assert toxicity.score_texts(docs.limit(0), model).count() == 0
+
+
+def test_telling_words_also_occur_in_clean_texts(spark):
+    # Made-up labelled texts: of those with a telling word, two in five are clean.
+    draw = random.Random(5)
+    rows = []
+    for i in range(1500):
+        toxic = i % 5 == 0
+        tell = ["vile", "scum", "filth"] if toxic else draw.sample(["vile", "scum", "filth"], 1) if i % 5 == 1 and i % 3 else []
+        rows.append((i, " ".join([make(draw, False), *tell]), int(toxic)))
+    copy = (3000, rows[0][1], None)  # of a labelled toxic text
+    docs = spark.createDataFrame([*rows, copy], "doc_id long, text string, toxic int")
+    model = toxicity.fit(docs.where("doc_id < 1000"))
+    got = {r.doc_id: r.score for r in toxicity.score_texts(docs, model).collect()}
+    assert got[3000] >= 0.3
+    assert sum(got[i] >= 0.3 for i, _, toxic in rows[1000:] if toxic) >= 95
+    assert sum(got[i] < 0.3 for i, _, toxic in rows[1000:] if not toxic) >= 380
