@@ -21,9 +21,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80 % of its 5-word shingles."""
-    linked = jaccard_join.link_texts(docs, size=5, percent=80)
-    return docs.join(linked.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group that shares 80 % of its 5-word shingles.
+
+    Each row is a document of its own, also when its id is null or repeated.
+    """
+    marked = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    linked = jaccard_join.link_texts(marked, size=5, percent=80, key="_row").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = linked.join(marked.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
+    dropped = linked.join(kept, "_row", "left_anti").select("_row")
+    return marked.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,3 +13,12 @@ def test_every_stage_decides_and_keeps_the_columns(spark, small_tables):
     assert kept == sorted(kept, reverse=True) and kept[-1] > kept[0] / 2
     packed = corpus_pipeline.pack_sequences(spark, docs, small_tables)
     assert packed.select("doc_id").distinct().count() == kept[-1]
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    # Made-up texts: copies with a repeated or null id, and another text under the id of a copy.
+    one, two, three = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    rows = [(5, one), (5, one), (None, one), (7, one), (7, two), (None, three), (None, three), (None, None), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = [tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(5, one), (7, two), (None, three), (None, None), (8, "")], key=str)
