@@ -61,11 +61,7 @@ def _least_sequences(counts: dict[int, int], capacity: int) -> int:
 
 
 def _completions(counts: dict[int, int], room: int, most_waste: int) -> Iterator[dict[int, int]]:
-    """Ways to fill ``room``, least waste first; for each total, the way with the largest lengths.
-
-    A filling of smaller pieces with the same total is dominated: what it leaves
-    over packs no better than what the other leaves.
-    """
+    """All ways to fill ``room``: least waste first, and largest lengths first within a total."""
     lengths = sorted(length for length in counts if length <= room)
     mask, sums = (1 << (room + 1)) - 1, [1]
     for length in lengths:  # bit n of sums[i]: the first i lengths can make up n tokens
@@ -75,17 +71,33 @@ def _completions(counts: dict[int, int], room: int, most_waste: int) -> Iterator
             reached |= (reached << (step * length)) & mask
             copies, step = copies - step, 2 * step
         sums.append(reached)
+
+    def fill(total: int, n: int) -> Iterator[dict[int, int]]:
+        """Ways to make up ``total`` from the first ``n`` lengths."""
+        if not total:
+            yield {}
+        while total and sums[n] >> total & 1:
+            n -= 1
+            for taken in range(min(counts[lengths[n]], total // lengths[n]), 0, -1):
+                if sums[n] >> (total - taken * lengths[n]) & 1:
+                    for others in fill(total - taken * lengths[n], n):
+                        yield {lengths[n]: taken, **others}
+
     for total in range(room, max(-1, room - most_waste - 1), -1):
-        if not sums[-1] >> total & 1:
-            continue
-        chosen, open_tokens = {}, total
-        for i in range(len(lengths) - 1, -1, -1):
-            taken = min(counts[lengths[i]], open_tokens // lengths[i])
-            while not sums[i] >> (open_tokens - taken * lengths[i]) & 1:
-                taken -= 1
-            if taken:
-                chosen[lengths[i]], open_tokens = taken, open_tokens - taken * lengths[i]
-        yield chosen
+        yield from fill(total, len(lengths))
+
+
+def _dominated(chosen: dict[int, int], counts: dict[int, int]) -> bool:
+    """Whether some of the chosen pieces can be exchanged for a single free piece of their total length.
+
+    What that leaves over packs at least as well, as the smaller pieces fit where the single one was.
+    """
+    single = several = 0  # bit n: one piece, or more than one, can make up n tokens
+    for length, copies in chosen.items():
+        for _ in range(copies):
+            several |= (several | single) << length
+            single |= 1 << length
+    return any(several >> length & 1 and count > chosen.get(length, 0) for length, count in counts.items())
 
 
 def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int = SEARCH_STEPS) -> list[Filling]:
@@ -101,23 +113,28 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int =
     fewest, bound = sum(filling.times for filling in best), _least_sequences(counts, capacity)
     tokens = sum(length * count for length, count in counts.items())
 
-    def branches(left: dict[int, int], wasted: int) -> Iterator[Filling]:
+    def branches(left: dict[int, int], wasted: int) -> Iterator[Filling | None]:
+        """Fillings around the largest length; None stands for one that needn't be tried."""
         largest = max(left)
         rest = _without(left, {largest: 1}, 1)
         for chosen in _completions(rest, capacity - largest, (fewest - 1) * capacity - tokens - wasted):
+            dominated = _dominated(chosen, rest)
             chosen[largest] = chosen.get(largest, 0) + 1
-            yield Filling(tuple(sorted(chosen.items())), min(left[length] // n for length, n in chosen.items()))
+            yield None if dominated else Filling(tuple(sorted(chosen.items())), min(left[length] // n for length, n in chosen.items()))
 
     path: list[Filling] = []
     open_nodes = [(counts, 0, branches(counts, 0))] if counts and fewest > bound else []
     while open_nodes and steps:
         left, wasted, choices = open_nodes[-1]
-        filling = next(choices, None)
         del path[len(open_nodes) - 1 :]
-        if filling is None:
+        try:
+            filling = next(choices)
+        except StopIteration:
             open_nodes.pop()
             continue
         steps -= 1
+        if filling is None:
+            continue
         waste = capacity - sum(length * n for length, n in filling.lengths)
         wasted += filling.times * waste
         if wasted > (fewest - 1) * capacity - tokens:

@@ -67,6 +67,12 @@ def test_search_finds_optimal_packings():
         assert used == counts and all(sum(n * c for n, c in f.lengths) <= 20 for f in found)
 
 
+def test_search_tries_every_undominated_filling():
+    # 13+4+3, 12+6+2, 10+9+1: the 7 tokens beside 13 must not be 6+1.
+    found = packing.complete_bins(dict.fromkeys([13, 12, 10, 9, 6, 4, 3, 2, 1], 1), 20)
+    assert sum(f.times for f in found) == 3
+
+
 def test_token_totals_for_every_limit(spark):
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(ODD_TEXTS)], "doc_id long, text string")
     lengths = [len(ids_of(text)) for text in ODD_TEXTS]
