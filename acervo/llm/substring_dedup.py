@@ -1,18 +1,18 @@
-"""Remove passages that occur earlier in the corpus, by prefix-partitioned suffix trees.
+"""Remove passages that occur earlier in the corpus, by hashed windows of words.
 
 Every word starts a suffix of its text. A passage of ``size`` words repeats where
-several suffixes hang below one node of the corpus's suffix tree at that depth. The
-tree is built in parts, none larger than a task's memory:
+several suffixes begin with the same window of that many words. Suffixes are compared
+in parts, none larger than a task's memory:
 
 1. Suffixes are counted by their first 1, 2, 4 and 8 words. A suffix goes to the part
    of its shortest prefix that few enough suffixes share, so frequent beginnings are
    split by longer prefixes and rare ones stay together.
-2. Each part orders its suffixes. Those that agree to depth ``size`` hang below one deep
-   node; the earliest stays, and the others are repeats. Overlapping repeats join to
+2. Each part sorts the hashes of its suffixes' first ``size`` words. Of equal ones the
+   earliest stays, and the others are repeats. Overlapping repeats join to
    maximal ones.
 
 Each task first reduces its own equal suffixes to the earliest, so a passage that a
-third of all texts hold sends one suffix from each task. Words are compared by 64-bit
+third of all texts hold sends one suffix from each task. Windows are compared by 64-bit
 hashes. Texts move once, to meet the repeats found in them.
 """
 
