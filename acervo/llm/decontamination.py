@@ -20,7 +20,7 @@ from acervo.session import cut_lineage
 
 SHINGLE = 5
 STRETCH = 8
-BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 5, 13, 3
+BLOCKS, BLOCK_BITS, BLOCK_RADIUS = 5, 13, 4
 RADIUS = BLOCKS * (BLOCK_RADIUS + 1) - 1
 #: Windows are also tried this many words to either side, for passages with words put in or left out.
 SHIFTS = 2

@@ -42,3 +42,14 @@ def test_finds_edited_passages_and_nothing_else(spark):
     assert not [pair for pair in missed if want[pair] > 0.9] and len(missed) <= 0.05 * len(want)
     assert all(abs(got[pair] - want[pair]) < 1e-9 for pair in got if pair[0] is not None)
     assert decontamination.find_leaks(docs.limit(0), bench).count() == decontamination.find_leaks(docs, bench.limit(0)).count() == 0
+
+
+def test_finds_passages_whose_prints_differ_much(spark):
+    # Made-up passages with four of 40 words changed; their prints differ in 20 to 23 bits.
+    def text(n, places):
+        return " ".join(f"{n * 100 + i:08d}" for i in places)
+
+    numbers = [1259, 20940, 29264]
+    docs = spark.createDataFrame([(n, text(n, [*range(36), *range(50, 54)])) for n in numbers], "doc_id long, text string")
+    bench = spark.createDataFrame([(n, text(n, range(40))) for n in numbers], "item_id long, text string")
+    assert sorted(r.doc_id for r in decontamination.find_leaks(docs, bench).collect()) == numbers
