@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from acervo.llm import decontamination, jaccard_join, katz, packing, sharding, substring_dedup, token_counts, topk, toxicity
+from acervo.llm import decontamination, jaccard_join, katz, licences, packing, resampling, sharding, substring_dedup, token_counts, topk, toxicity
 from acervo.llm.tokens import default_vocabulary
 
 
@@ -79,3 +79,21 @@ def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return katz.score_texts(documents, model).select(
         "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def scan_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence phrases and notices in all documents; ``score`` is the largest share of a wording that was found."""
+    found = licences.scan(table(spark, tables_dir, "documents").select("doc_id", "text"), licences.build_automaton())
+    firsts, named = F.col("phrases.first"), F.array_sort(F.array_distinct("phrases.label"))
+    labels = F.array_sort(F.array_distinct(F.concat("phrases.label", "spans.label")))
+    return found.select(
+        "doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(firsts).alias("first_word"), F.array_max(firsts).alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"),
+        F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max("spans.share"), F.lit(0.0))).alias("score"), "spans",
+    )
+
+
+def draw_benchmark_like(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of all documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))

@@ -18,6 +18,7 @@ BLOCK_BYTES = 1 << 21
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PUNCTUATION = np.array([chr(i).isprintable() and not chr(i).isalnum() for i in range(128)] + [False] * 128)
+_CONTROLS = np.array([i < 32 or i == 127 for i in range(256)])
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(20240607).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _powers = np.ones(1, np.uint64)
@@ -86,12 +87,14 @@ def split_blocks(texts: pa.Array, limit: int = BLOCK_BYTES):
         begin = end
 
 
-def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = True) -> Words:
+def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = True, controls: bool = True) -> Words:
     """Split and hash the words of all ``texts``.
 
-    ``lower`` folds A-Z first; without ``punctuation``, ASCII marks part words as spaces do.
+    ``lower`` folds A-Z first; without ``punctuation``, ASCII marks part words as spaces do,
+    and without ``controls``, so do ASCII control characters.
     """
     gap = _SPACE if punctuation else _SPACE | _PUNCTUATION
+    gap = gap if controls else gap | _CONTROLS
     table = np.where(gap, np.uint64(0), _CODES)
     if lower:
         table[65:91] = table[97:123]
