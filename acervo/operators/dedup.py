@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 _RANK = "__acervo_rank"
 
 
+def sort_key(columns: Sequence[str]) -> Column:
+    """A struct of ``columns`` that compares like rows sorted by them, nulls last."""
+    return F.struct(*[part for name in columns for part in (F.col(name).isNull().alias(f"{name}__null"), F.col(name))])
+
+
 def dedup_first(
     df: DataFrame,
     key: Column | str,

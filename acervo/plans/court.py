@@ -32,6 +32,7 @@ from acervo.operators.dedup import dedup_first
 from acervo.operators.lookup import lookup
 from acervo.operators.quality import unique
 from acervo.operators.rules import classify, conform, indicator, map_values, split_quarantine, tag_invalid
+from acervo.session import cut_lineage
 from acervo.sources.extract import EXTRACT_COLUMNS
 from acervo.sources.json_records import flatten_records, latest_document
 
@@ -115,6 +116,13 @@ def crosswalk_in_force(deliveries: DataFrame) -> DataFrame:
     return latest.select(F.inline(F.col("camaras"))).select(*CROSSWALK_FIELDS)
 
 
+def earlier_crosswalk(deliveries: DataFrame) -> DataFrame | None:
+    """The elements of the latest delivery received before the one in force, if there is any."""
+    received = F.unix_micros("recebido_em")
+    times = deliveries.where("recebido_em is not null").select(received.alias("t")).distinct().orderBy(F.desc("t")).limit(2).collect()
+    return crosswalk_in_force(deliveries.where(received == times[1].t)) if len(times) == 2 else None
+
+
 def clean_chambers(elements: DataFrame) -> DataFrame:
     """The chamber dimension: one row per crosswalk element, no dedup.
 
@@ -250,28 +258,32 @@ def resolve_chambers(cleaned: DataFrame, chambers: DataFrame) -> DataFrame:
     )
 
 
+def invalid_rules() -> list[tuple[Column, str]]:
+    """The rules that a resolved row can fail, in the order in which they are tried."""
+    return [
+        (F.col("data_movimento").isNull(), REASON_DATE),
+        (F.col("tipo_decisao").isNull(), REASON_TYPE),
+        (F.col("classe").isNull(), REASON_CLASS),
+        (F.col("camara_nova").isNotNull() & ~F.col("casou_atual"), REASON_CHAMBER),
+    ]
+
+
 def invalid_reason() -> Column:
     """First failing rule of a resolved row, or null when the row is valid."""
-    return tag_invalid(
-        [
-            (F.col("data_movimento").isNull(), REASON_DATE),
-            (F.col("tipo_decisao").isNull(), REASON_TYPE),
-            (F.col("classe").isNull(), REASON_CLASS),
-            (F.col("camara_nova").isNotNull() & ~F.col("casou_atual"), REASON_CHAMBER),
-        ]
-    )
+    return tag_invalid(invalid_rules())
 
 
 # --- models -------------------------------------------------------------------------
 
 
-def dedup_decisions(raw: DataFrame) -> DataFrame:
+def dedup_decisions(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One raw record per trimmed ``_id``: id_documento plus the 11 extract columns.
 
     The survivor is the first row ordered by the 11 columns (code point order,
     nulls last), so exact repeats and padded copies collapse deterministically.
+    ``carry`` columns come with it.
     """
-    keyed = raw.select(trim_spaces(F.col("_id")).alias("id_documento"), *EXTRACT_COLUMNS)
+    keyed = raw.select(*carry, trim_spaces(F.col("_id")).alias("id_documento"), *EXTRACT_COLUMNS)
     return dedup_first(keyed, "id_documento", EXTRACT_COLUMNS)
 
 
@@ -300,9 +312,11 @@ def quarantine_decisions(treated: DataFrame) -> tuple[DataFrame, DataFrame]:
     return split_quarantine(treated, "motivo_invalido")
 
 
-def build_gold(valid: DataFrame) -> DataFrame:
-    """Consumption table: month and single-judge flag; cod_doc and orgao_original dropped."""
+def build_gold(valid: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Consumption table: month and single-judge flag; cod_doc and orgao_original dropped.
+    ``carry`` columns pass through."""
     return valid.select(
+        *carry,
         "id_documento",
         "processo_cnj",
         "data_movimento",
@@ -323,6 +337,53 @@ def gold_from_raw(raw: DataFrame, chambers: DataFrame) -> DataFrame:
     return build_gold(valid)
 
 
+def faults(raw: DataFrame, chambers: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every failed rule of every decision: ``id_documento, motivo, coluna, valor`` and ``carry``.
+
+    ``coluna`` is the export column at fault and ``valor`` its text as delivered. A decision
+    has a row for each rule that it fails, not only for the one that gives the reason.
+    """
+    at_fault = {REASON_DATE: "DtHrMov", REASON_TYPE: "DescrTipDoc", REASON_CLASS: "Classe", REASON_CHAMBER: "NomeOrgJulg"}
+    texts = F.struct(*[F.col(name).alias(reason) for reason, name in at_fault.items()]).alias("__texts")
+    survivors = dedup_decisions(raw, carry).select(*carry, texts, *EXTRACT_COLUMNS)
+    # Only whether the current name is known matters here, so repeated names must not repeat decisions.
+    known = chambers.select("camara", "area", F.lit(None).cast("string").alias("nome_antigo")).dropDuplicates(["camara"])
+    resolved = resolve_chambers(clean_decisions(survivors, (*carry, "__texts")), known)
+    found = F.array(*[
+        F.when(failed, F.struct(F.lit(reason).alias("motivo"), F.lit(at_fault[reason]).alias("coluna"), F.col("__texts")[reason].alias("valor")))
+        for failed, reason in invalid_rules()
+    ])
+    return resolved.select("id_documento", F.explode(F.array_compact(found)).alias("__fault"), *carry).select("id_documento", "__fault.*", *carry)
+
+
+def crosswalk_impact(raw: DataFrame, earlier: DataFrame, current: DataFrame) -> DataFrame:
+    """Decisions that get another chamber, area or reason under ``current`` than under ``earlier`` chambers.
+
+    The outcome depends only on the body's name and on whether another rule fails first, so
+    decisions are counted by those before the lookups: one deduplicated scan serves both
+    crosswalks. If a name repeats in a crosswalk, earlier rows pair with all later ones.
+    """
+    rules = invalid_rules()[:-1]
+    counted = cut_lineage(
+        clean_decisions(dedup_decisions(raw).drop("id_documento"))
+        .groupBy("orgao_original", "camara_nova", tag_invalid(rules).alias("__reason"))
+        .agg(F.count(F.lit(1)).alias("decisoes"))
+    )
+    reason = F.coalesce("__reason", tag_invalid(invalid_rules()[-1:]))
+    outcome = F.struct(F.col("orgao_julgador").alias("orgao"), "area", reason.alias("motivo"))
+    keys = ("orgao_original", "__reason", "decisoes")
+    both = resolve_chambers(counted, earlier).select(*keys, outcome.alias("before"), F.lit(None).alias("after")).union(
+        resolve_chambers(counted, current).select(*keys, F.lit(None), outcome)
+    )
+    sides = both.groupBy(*keys).agg(*[F.array_sort(F.collect_set(side)).alias(side) for side in ("before", "after")])
+    pairs = sides.where("before <> after").withColumn("before", F.explode("before")).withColumn("after", F.explode("after"))
+    return pairs.select(
+        "orgao_original",
+        *[F.col(side)[name].alias(f"{name}_{suffix}") for side, suffix in (("before", "antes"), ("after", "depois")) for name in ("orgao", "area", "motivo")],
+        "decisoes",
+    )
+
+
 def rename_edges(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of chamber renames across every delivery: former name ->
     current name, both normalised like the chamber dimension; null ends skipped."""

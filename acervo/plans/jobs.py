@@ -2,8 +2,8 @@
 
 Each job takes ``(spark, tables_dir)``, where ``tables_dir`` holds
 ``fonte_decisoes.parquet`` (the decision export), ``fonte_decisoes_revisao.parquet``
-(its later re-export) and ``camaras_depara.parquet`` (the crosswalk deliveries),
-and returns a lazy DataFrame. Nothing is collected: the caller decides whether
+(its later re-export), ``fluxo_decisoes.parquet`` (the export as a feed of numbered lots)
+and ``camaras_depara.parquet`` (the crosswalk deliveries), and returns a lazy DataFrame. Nothing is collected: the caller decides whether
 to show, write or count the result.
 """
 
@@ -16,7 +16,7 @@ from acervo.functions import extract_epoch_ms, month_key, safe_int, trim_spaces
 from acervo.operators.changes import replace_by_key
 from acervo.operators.graph import follow_edges
 from acervo.operators.sampling import stratified_sample
-from acervo.plans import checks, court, pipeline, reports
+from acervo.plans import checks, court, history, pipeline, reports
 from acervo.plans import extract as extract_plan
 from acervo.plans import propensity
 from acervo.session import cut_lineage, fresh_dir, shared_root
@@ -27,6 +27,7 @@ from acervo.sources.text_files import read_text_csv, write_text_csv
 DECISIONS = "fonte_decisoes"
 REVISIONS = "fonte_decisoes_revisao"
 DELIVERIES = "camaras_depara"
+FEED = "fluxo_decisoes"
 
 
 # --- inputs -------------------------------------------------------------------------
@@ -102,6 +103,21 @@ def flatten_crosswalk_deliveries(spark: SparkSession, tables_dir: str) -> DataFr
     return court.flatten_deliveries(read_deliveries(spark, tables_dir))
 
 
+def crosswalk_delivery_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decisions that the newest crosswalk gives another chamber, area or quarantine verdict.
+
+    Without an earlier delivery to compare with there are no rows.
+    """
+    deliveries, raw = read_deliveries(spark, tables_dir), read_decisions(spark, tables_dir)
+    current = court.chambers_from_deliveries(deliveries)
+    earlier = court.earlier_crosswalk(deliveries)
+    if earlier is None:
+        raw, earlier = raw.limit(0), current
+    else:
+        earlier = court.clean_chambers(earlier)
+    return court.crosswalk_impact(raw, earlier, current)
+
+
 def clean_chambers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the chamber dimension from the crosswalk in force."""
     return layers.publish(chambers(spark, tables_dir), current_layers(spark), "silver", pipeline.SILVER_CHAMBERS)
@@ -405,6 +421,25 @@ def upsert_revisions_into_silver(spark: SparkSession, tables_dir: str) -> DataFr
     return merged
 
 
+def quarantine_correction_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the export team has to correct: every fault still there after the re-export, with its raw text.
+
+    ``reenviada`` marks decisions that the re-export sent again and that are still at fault.
+    """
+    sent_again = replace_by_key(
+        read_decisions(spark, tables_dir).withColumn("reenviada", F.lit(False)),
+        read_revisions(spark, tables_dir).withColumn("reenviada", F.lit(True)),
+        trim_spaces(F.col("_id")),
+    )
+    return court.faults(sent_again, chambers(spark, tables_dir), carry=("reenviada",))
+
+
+def decision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state in which each decision of the feed stood, with the lots that began and ended it."""
+    feed = spark.read.parquet(table_path(tables_dir, FEED))
+    return history.decision_history(feed, chambers(spark, tables_dir))
+
+
 def late_revision_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per area, counts and shares before and after applying the re-export.
 

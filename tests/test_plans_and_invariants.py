@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_treatment_plan_is_native_and_broadcast(spark, tables):
-    plan = _plan(jobs.treat_decisions(spark, tables))
+    plan = _plan(jobs.treated(spark, tables))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert plan.count("BroadcastHashJoin") == 2
     assert "WindowGroupLimit" in plan
