@@ -14,9 +14,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
-from acervo.sources.versioned import LOG_SCHEMA, VersionedTable
+from acervo.sources.versioned import LOG_SCHEMA, VersionedTable, read_if_written
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
@@ -48,10 +47,7 @@ def read_layer(spark: SparkSession, root: str, layer: str, name: str) -> DataFra
 
 def published(spark: SparkSession, root: str) -> DataFrame:
     """(camada, tabela, linhas, pasta) of the current version of every published table."""
-    try:
-        log = spark.read.schema(LOG_SCHEMA).json(f"{root.rstrip('/')}/*/*/_log/*")
-    except AnalysisException:
-        log = spark.createDataFrame([], LOG_SCHEMA)
+    log = read_if_written(spark, spark.read.schema(LOG_SCHEMA).json, f"{root.rstrip('/')}/*/*/_log/*", LOG_SCHEMA)
     latest = log.groupBy("tabela").agg(F.max_by(F.struct("linhas", "pasta"), "versao").alias("v"))
     return latest.select(
         F.split("tabela", r"\.")[0].alias("camada"),

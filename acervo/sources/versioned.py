@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,19 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+def read_if_written(spark: SparkSession, read: Callable[[str], DataFrame], path: str, schema: T.StructType | str) -> DataFrame:
+    """What ``read`` finds at ``path``, or no rows if nothing was ever written there.
+
+    Only a missing path counts as that; any other error, such as denied access, is raised.
+    """
+    try:
+        return read(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 @dataclass(frozen=True)
 class Staged:
     """Data written but not yet committed."""
@@ -67,10 +81,7 @@ class VersionedTable:
 
         Should two entries ever carry the same number, the first committed wins.
         """
-        try:
-            entries = self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log/*")
-        except AnalysisException:
-            entries = self.spark.createDataFrame([], LOG_SCHEMA)
+        entries = read_if_written(self.spark, self.spark.read.schema(LOG_SCHEMA).json, f"{self.root}/_log/*", LOG_SCHEMA)
         first = entries.groupBy("versao").agg(F.min_by(F.struct(*LOG_SCHEMA.names), "gravado_em_us").alias("e"))
         return first.select("e.*").orderBy("versao")
 

@@ -20,24 +20,26 @@ Pipeline:
 The current result of an id is its entry from the latest batch in either sink,
 so a later, smaller record that displaces an earlier survivor (or moves it
 between valid and quarantine) replaces it exactly: the final result equals
-the batch treatment whatever the batch boundaries. Reports aggregate the
-current rows.
+the batch treatment whatever the batch boundaries.
+
+Reports keep running counts: with each micro-batch the sink also logs what its rows add
+to each reason, month and area, and what the rows that they replace take away. A report
+sums these few changes and never reads decisions again.
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
-from acervo.functions import month_key, trim_spaces
-from acervo.plans import court, reports
+from acervo.functions import month_key, percent, trim_spaces
+from acervo.plans import court
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS
 from acervo.sources.versioned import VersionedTable
+from acervo.streaming import logs
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
 
@@ -67,23 +69,33 @@ def survivors(raw: DataFrame) -> DataFrame:
 
 @dataclass
 class SurvivorSink:
-    """Writes one micro-batch of survivors into the valid and quarantine logs."""
+    """Writes one micro-batch of survivors into the valid and quarantine logs, and what it changes."""
 
     root: str
     chambers: DataFrame
 
+    def changes(self, treated: DataFrame, batch_id: int) -> DataFrame:
+        """Decisions and single-judge decisions that this batch adds to each reason, month and area, or takes from it."""
+        met = treated.select("id_documento").distinct()
+        replaced = latest_rows(treated.sparkSession, self.root, before=batch_id, ids=met)
+        signed = treated.select(*court.TREATED_COLUMNS, F.lit(1).alias("sign")).union(replaced.select("*", F.lit(-1)))
+        single = F.col("sign") * (F.col("tipo_decisao") == "MONOCRATICA").cast("int")
+        return (
+            signed.groupBy("motivo_invalido", month_key(F.col("data_movimento")).alias("mes"), "area")
+            .agg(F.sum("sign").alias("decisoes"), F.coalesce(F.sum(single), F.lit(0)).alias("monocraticas"))
+            .where("decisoes <> 0 or monocraticas <> 0")
+        )
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         treated = court.resolved_decisions(batch, self.chambers, dedup=False)
         treated = treated.select(*court.TREATED_COLUMNS)
         treated = treated.withColumn("lote", F.lit(batch_id).cast("bigint")).persist()
         try:
-            folder = f"batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+            folder = logs.attempt_folder(batch_id)
             invalid = F.col("motivo_invalido").isNotNull()
             treated.where(~invalid).write.mode("errorifexists").parquet(f"{self.root}/valid/{folder}")
             treated.where(invalid).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{folder}")
-            # Months (per area) whose report this batch changes; late rows touch old months.
-            touched = treated.select(month_key(F.col("data_movimento")).alias("mes"), "area").distinct()
-            touched.write.mode("errorifexists").parquet(f"{self.root}/touched/{folder}")
+            logs.write_whole(self.changes(treated, batch_id), f"{self.root}/changes/{folder}")
         finally:
             treated.unpersist()
 
@@ -115,69 +127,65 @@ def run_stream(
 # --- current results -----------------------------------------------------------------
 
 
-_TREATED_DDL = (
+TREATED = (
     "id_documento string, cod_doc bigint, processo_cnj string, classe string, "
     "grupo_classe string, tipo_decisao string, data_movimento date, orgao_original string, "
     "orgao_julgador string, area string, veio_de_nome_antigo boolean, cod_relator int, "
     "motivo_invalido string, lote bigint"
 )
+CHANGES = "motivo_invalido string, mes string, area string, decisoes bigint, monocraticas bigint"
 
 
-def _log(spark: SparkSession, output: str, name: str, after: int | None = None) -> DataFrame:
-    """A sink's rows, optionally only from batches after ``after`` (folder pruning)."""
-    try:
-        log = spark.read.parquet(f"{output}/{name}")
-    except AnalysisException:
-        return spark.createDataFrame([], _TREATED_DDL)
-    if after is not None:
-        log = log.where(F.col("batch") > after)
-    return log.select(*court.TREATED_COLUMNS, "lote")
-
-
-def _base(spark: SparkSession, output: str) -> tuple[DataFrame | None, int | None]:
-    """The latest compacted base and the last batch it covers, if any."""
+def _base(spark: SparkSession, output: str) -> tuple[DataFrame | None, int]:
+    """The latest compacted base, if any, and the last batch it covers."""
     table = VersionedTable(spark, f"{output}/base", "stream.base")
     latest = table.latest()
     if latest is None:
-        return None, None
-    base = table.read()
-    covered = base.agg(F.max("lote")).first()[0]
-    return base.select(*court.TREATED_COLUMNS, "lote"), covered
+        return None, -1
+    return table.read().select(*court.TREATED_COLUMNS, "lote"), int(latest.fingerprint)
 
 
-def current_treated(spark: SparkSession, output: str) -> DataFrame:
+def latest_rows(spark: SparkSession, output: str, before: int | None = None, ids: DataFrame | None = None) -> DataFrame:
     """Each id's row from the latest batch that wrote it, in either sink.
 
-    A ``max_by`` per id (partial before the shuffle) over the compacted base,
-    if any, and the batches written after it.
+    They come from the compacted base, if any, and the batches after it; ``before`` leaves
+    out that batch and later ones, ``ids`` all other decisions.
     """
     base, covered = _base(spark, output)
-    log = _log(spark, output, "valid", covered).unionByName(_log(spark, output, "quarantine", covered))
+    if before is not None and covered >= before:
+        base, covered = None, -1
+    log = None
+    for name in ("valid", "quarantine"):
+        part = logs.read_log(spark, f"{output}/{name}", TREATED).where(F.col("batch") > covered)
+        part = part.select(*court.TREATED_COLUMNS, "lote")
+        log = part if log is None else log.union(part)
+    if before is not None:
+        log = log.where(F.col("lote") < before)
     if base is not None:
-        log = base.unionByName(log)
-    latest = log.groupBy("id_documento").agg(
-        F.max_by(F.struct(*court.TREATED_COLUMNS), "lote").alias("__row")
-    )
+        log = base.union(log)
+    if ids is not None:
+        log = log.join(ids, "id_documento", "left_semi")
+    row = F.struct(*court.TREATED_COLUMNS)
+    latest = log.groupBy("id_documento").agg(F.max_by(row, "lote").alias("__row"))
     return latest.select(*[F.col("__row")[c].alias(c) for c in court.TREATED_COLUMNS])
 
 
+def current_treated(spark: SparkSession, output: str) -> DataFrame:
+    """Each decision as it stands after all batches so far."""
+    return latest_rows(spark, output)
+
+
 def compact(spark: SparkSession, output: str) -> int | None:
     """Write the current rows as a new base (a versioned table under ``output``),
     so later reads skip every batch it covers. Returns the last covered batch.
 
     Old batch folders stay; they are pruned from reads, not deleted.
     """
-    try:
-        batches = spark.read.parquet(f"{output}/valid").select("batch").unionByName(
-            spark.read.parquet(f"{output}/quarantine").select("batch")
-        )
-    except AnalysisException:
-        return None
-    last = batches.agg(F.max("batch")).first()[0]
+    last = logs.read_log(spark, f"{output}/changes", CHANGES).agg(F.max("batch")).first()[0]
     if last is None:
         return None
     current = current_treated(spark, output).withColumn("lote", F.lit(last).cast("bigint"))
-    VersionedTable(spark, f"{output}/base", "stream.base").write(current, operation="COMPACT")
+    VersionedTable(spark, f"{output}/base", "stream.base").write(current, operation="COMPACT", fingerprint=str(last))
     return last
 
 
@@ -191,23 +199,41 @@ def current_quarantine(spark: SparkSession, output: str) -> DataFrame:
     return rejected
 
 
+# --- running counts ------------------------------------------------------------------
+
+
+def _totals(spark: SparkSession, output: str, keys: tuple[str, ...], condition: str, until: int | None = None) -> DataFrame:
+    """Running counts by ``keys`` after all batches, or after batch ``until``."""
+    changes = logs.once_per_batch(logs.read_log(spark, f"{output}/changes", CHANGES)).where(condition)
+    if until is not None:
+        changes = changes.where(F.col("batch") <= until)
+    counts = changes.groupBy(*keys).agg(
+        F.sum("decisoes").alias("decisoes"), F.sum("monocraticas").cast("int").alias("monocraticas"),
+        F.max("batch").alias("batch"),
+    )
+    return counts.withColumn("pct_monocratica", percent(F.col("monocraticas"), F.col("decisoes")))
+
+
 def rate_by_area(spark: SparkSession, output: str) -> DataFrame:
-    return reports.rate_by_area(court.build_gold(current_valid(spark, output)))
+    totals = _totals(spark, output, ("area",), "motivo_invalido is null").where("decisoes > 0")
+    return totals.select("area", "decisoes", "monocraticas", "pct_monocratica").orderBy(F.desc("pct_monocratica"), "area")
 
 
 def rate_by_month(spark: SparkSession, output: str) -> DataFrame:
-    return reports.rate_by_month(court.build_gold(current_valid(spark, output)))
+    totals = _totals(spark, output, ("mes", "area"), "motivo_invalido is null").where("decisoes > 0")
+    return totals.select("mes", "area", "decisoes", "pct_monocratica").orderBy("mes", F.desc("area"))
 
 
 def month_updates(spark: SparkSession, output: str, batch_id: int) -> DataFrame:
-    """The monthly shares (per area) that batch ``batch_id`` changed, with their
-    current values: what a dashboard re-emits after that batch."""
-    touched = spark.read.parquet(f"{output}/touched/batch={batch_id:012d}")
-    return rate_by_month(spark, output).join(touched.where(F.col("mes").isNotNull()), ["mes", "area"], "left_semi")
+    """The months and areas whose figures batch ``batch_id`` moved, as they stood after it.
+
+    This is what a dashboard re-emits: old months that late rows touched are among them,
+    and so is a month that lost a decision, with 0 and a null share if it was the last one.
+    """
+    totals = _totals(spark, output, ("mes", "area"), "motivo_invalido is null", until=batch_id)
+    return totals.where(F.col("batch") == batch_id).select("mes", "area", "decisoes", "pct_monocratica")
 
 
 def quarantine_counts(spark: SparkSession, output: str) -> DataFrame:
-    rejected = current_quarantine(spark, output)
-    return rejected.groupBy("motivo_invalido", month_key(F.col("data_movimento")).alias("mes")).agg(
-        F.count(F.lit(1)).alias("decisoes")
-    )
+    totals = _totals(spark, output, ("motivo_invalido", "mes"), "motivo_invalido is not null").where("decisoes > 0")
+    return totals.select("motivo_invalido", "mes", "decisoes")

@@ -15,30 +15,19 @@ moves are one file, and one file per batch counts.
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from acervo.functions import trim_spaces
 from acervo.plans import history
 from acervo.sources.extract import EXTRACT_COLUMNS
+from acervo.streaming import logs
 
 RECORDS = ", ".join(f"`{name}` string" for name in EXTRACT_COLUMNS)
 FEED_SCHEMA = f"{RECORDS}, lote bigint"
-MOVES_SCHEMA = "lote bigint, mes string, area string, decisoes bigint, monocraticas bigint, batch bigint, attempt string"
-
-
-def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A sink's log, empty while no batch has been written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
+MOVES = "lote bigint, mes string, area string, decisoes bigint, monocraticas bigint"
 
 
 @dataclass
@@ -50,7 +39,7 @@ class FeedSink:
 
     def earlier(self, records: DataFrame, batch_id: int) -> DataFrame:
         """What stood for the decisions of ``records`` before this batch, without a lot."""
-        log = read_log(records.sparkSession, f"{self.root}/leading", f"{RECORDS}, batch bigint")
+        log = logs.read_log(records.sparkSession, f"{self.root}/leading", RECORDS)
         key = trim_spaces(F.col("_id"))
         met = records.select(key.alias("__id")).distinct()
         known = log.where(F.col("batch") < batch_id).withColumn("__id", key).join(met, "__id", "left_semi")
@@ -58,14 +47,14 @@ class FeedSink:
         return last.select("__last.*", F.lit(None).cast("bigint").alias("lote"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"batch={batch_id:012d}/attempt={uuid.uuid4().hex}"
+        folder = logs.attempt_folder(batch_id)
         records = batch.select(*EXTRACT_COLUMNS, "lote")
         leading = history.leading_records(records.union(self.earlier(records, batch_id))).persist()
         try:
             now = leading.where(F.col(history.SINCE).isNotNull() & F.col(history.UNTIL).isNull())
             now.select(*EXTRACT_COLUMNS).write.parquet(f"{self.root}/leading/{folder}")
             moves = history.figure_moves(history.treated_states(leading, self.chambers))
-            moves.coalesce(1).write.parquet(f"{self.root}/moves/{folder}")  # one file, so all or nothing of it appears
+            logs.write_whole(moves, f"{self.root}/moves/{folder}")
         finally:
             leading.unpersist()
 
@@ -84,6 +73,4 @@ def run_feed(spark: SparkSession, folder: str, chambers: DataFrame, output: str,
 
 def month_updates(spark: SparkSession, output: str) -> DataFrame:
     """Each month and area after every lot that moved its figures, late records included."""
-    moves = read_log(spark, f"{output}/moves", MOVES_SCHEMA)
-    first = F.min("attempt").over(Window.partitionBy("batch"))
-    return history.figures_after_moves(moves.withColumn("__first", first).where("attempt = __first"))
+    return history.figures_after_moves(logs.once_per_batch(logs.read_log(spark, f"{output}/moves", MOVES)))

@@ -51,14 +51,17 @@ def test_stream_matches_batch_across_restart(spark, small_tables, workdir):
 
     assert _rows(decisions.rate_by_area(spark, output)) == _rows(reports.rate_by_area(court.build_gold(valid)))
     late_month = displaced.data_movimento.strftime("%Y-%m") if displaced.data_movimento else None
-    last_batch = max(
-        int(name.split("=")[1]) for name in os.listdir(os.path.join(output, "touched")) if "=" in name
-    )
-    updated = decisions.month_updates(spark, output, last_batch).collect()
-    current = {(r.mes, r.area): r for r in decisions.rate_by_month(spark, output).collect()}
-    assert all(current[(r.mes, r.area)] == r for r in updated)
-    touched = spark.read.parquet(os.path.join(output, "touched", f"batch={last_batch:012d}"))
-    assert late_month in {r.mes for r in touched.collect()}
+    assert _rows(decisions.rate_by_month(spark, output)) == _rows(reports.rate_by_month(court.build_gold(valid)))
+    counts = reports.quarantine_reason_counts(want).drop("share_pct")
+    assert _rows(decisions.quarantine_counts(spark, output)) == _rows(counts)
+    batches = sorted(int(name.split("=")[1]) for name in os.listdir(os.path.join(output, "changes")) if "=" in name)
+    shown = {}
+    for batch in batches:
+        shown |= {(r.mes, r.area): (r.decisoes, r.pct_monocratica) for r in decisions.month_updates(spark, output, batch).collect()}
+    # The displaced decision was valid before, so its month is emitted again with one less.
+    assert late_month in {r.mes for r in decisions.month_updates(spark, output, batches[-1]).collect()}
+    current = {(r.mes, r.area): (r.decisoes, r.pct_monocratica) for r in decisions.rate_by_month(spark, output).collect()}
+    assert {month: value for month, value in shown.items() if value[0]} == current
     decisions.run_stream(spark, landing, chambers, output)  # nothing new: no change
     assert _rows(decisions.current_treated(spark, output)) == _rows(want)
 
