@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from acervo.operators.quantiles import values_at_ranks
+from acervo.operators.quantiles import search_ranks
 from acervo.session import cut_lineage
 
 # Copies of one row are numbered in chunks of this many, so that a row repeated
@@ -32,30 +32,17 @@ def number_copies(df: DataFrame, cols: Sequence[str], copy_col: str = "__copy")
 
     Identical rows are counted with a partial aggregate (a group of copies
     holding a third of the table costs one row per task), then expanded back:
-    first into chunks, spread round-robin, then into copy numbers.
+    first into chunks, spread over the shuffle's partitions, then into copy numbers.
     """
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
     chunks = counted.select(
         *cols, "__n", F.explode(F.sequence(F.lit(0), F.floor((F.col("__n") - 1) / COPY_CHUNK))).alias("__chunk")
-    ).repartition(df.sparkSession.sparkContext.defaultParallelism)
+    ).repartition(F.xxhash64(*cols), "__chunk")
     start = F.col("__chunk") * COPY_CHUNK
     end = F.least(F.col("__n"), start + COPY_CHUNK) - 1
     return chunks.select(*cols, F.explode(F.sequence(start, end)).alias(copy_col))
 
 
-def lowest(df: DataFrame, score: str, k: int, n: int | None = None) -> Column:
-    """A predicate selecting the ``k`` rows with the lowest ``score`` (exact
-    unless two rows share the boundary hash, which 64-bit hashes make negligible).
-    ``n`` is the row count of ``df`` when already known."""
-    if k <= 0:
-        return F.lit(False)
-    n = df.count() if n is None else n
-    if k >= n:
-        return F.lit(True)
-    threshold = values_at_ranks(df, F.col(score), [k - 1])[k - 1]
-    return F.col(score) <= F.lit(threshold)
-
-
 @dataclass(frozen=True)
 class Defect:
     """A seeded sample of ``max(1, floor(n * share))`` rows and what to do to it."""
@@ -81,8 +68,11 @@ def inject_defects(df: DataFrame, defects: Sequence[Defect], seed: int = 42) ->
         "*", *[seeded_score(seed, d.salt, cols + ["__copy"]).alias(f"__s{i}") for i, d in enumerate(defects)]
     )
     scored = cut_lineage(scored)
-    n = scored.count()
-    picks = [lowest(scored, f"__s{i}", sample_size(n, d.share), n).alias(f"__p{i}") for i, d in enumerate(defects)]
+    # Each sample is the rows with the lowest scores. All thresholds are found in the same passes;
+    # they are exact unless two rows share the boundary hash, which 64 bits make negligible.
+    wanted = {f"__s{i}": lambda n, share=d.share: [sample_size(n, share) - 1] for i, d in enumerate(defects)}
+    thresholds = search_ranks(scored, wanted)
+    picks = [(F.col(name) <= next(iter(found.values()), 0)).alias(name.replace("s", "p")) for name, found in thresholds.items()]
     flagged = scored.select("*", *picks)
     out = flagged
     for i, d in enumerate(defects):

@@ -85,6 +85,31 @@ def current_layers(spark: SparkSession) -> str:
     return f"{shared_root(spark)}/acervo-current-layers"
 
 
+def source_state(spark: SparkSession, tables_dir: str, *names: str) -> str:
+    """A mark that changes when a source table's files do: their paths, sizes and times of change.
+
+    Only listings are read. After a change of the cleaning rules themselves, run the
+    publishing job again: it always writes anew.
+    """
+    files = spark.read.format("binaryFile").load([table_path(tables_dir, name) for name in names])
+    mark = F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+    return str(files.agg(mark).first()[0])
+
+
+def published_chambers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published chamber dimension, made anew only if the deliveries have changed since."""
+    state = source_state(spark, tables_dir, DELIVERIES)
+    found = layers.read_if_made_from(spark, current_layers(spark), "silver", pipeline.SILVER_CHAMBERS, state)
+    return clean_chambers(spark, tables_dir) if found is None else found
+
+
+def published_treated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The published treated table, made anew only if its sources have changed since."""
+    state = source_state(spark, tables_dir, DECISIONS, DELIVERIES)
+    found = layers.read_if_made_from(spark, current_layers(spark), "silver", pipeline.SILVER_TREATED, state)
+    return treat_decisions(spark, tables_dir) if found is None else found
+
+
 def publish_split(spark: SparkSession, treated_df: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Publish the valid and quarantined sides of a treated table; returns both."""
     valid, rejected = court.quarantine_decisions(treated_df)
@@ -120,7 +145,8 @@ def crosswalk_delivery_impact(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def clean_chambers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the chamber dimension from the crosswalk in force."""
-    return layers.publish(chambers(spark, tables_dir), current_layers(spark), "silver", pipeline.SILVER_CHAMBERS)
+    state = source_state(spark, tables_dir, DELIVERIES)
+    return layers.publish(chambers(spark, tables_dir), current_layers(spark), "silver", pipeline.SILVER_CHAMBERS, state)
 
 
 # --- per-row cleaning ---------------------------------------------------------------
@@ -195,7 +221,8 @@ def tag_invalid_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def treat_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the treated decision table, valid and invalid rows alike."""
-    return layers.publish(treated(spark, tables_dir), current_layers(spark), "silver", pipeline.SILVER_TREATED)
+    state = source_state(spark, tables_dir, DECISIONS, DELIVERIES)
+    return layers.publish(treated(spark, tables_dir), current_layers(spark), "silver", pipeline.SILVER_TREATED, state)
 
 
 def quarantine_decisions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -296,51 +323,44 @@ def reconcile_layer_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- data checks --------------------------------------------------------------------
 
 
-def court_tables(spark: SparkSession, tables_dir: str, *, materialize: bool = False) -> checks.CourtTables:
-    """Chamber dimension, valid, quarantined and gold tables of one build.
+def court_tables(spark: SparkSession, tables_dir: str) -> checks.CourtTables:
+    """The published chamber dimension and treated table, and what follows from them row by row.
 
-    With ``materialize`` the chamber dimension and the treated table are written
-    once, so the many checks that read them do not each repeat the crosswalk
-    selection and the deduplication shuffle.
+    Checks read what analysts read. Nothing is written unless the sources have changed
+    since the tables were published.
     """
-    chambers_df = chambers(spark, tables_dir)
-    if materialize:
-        chambers_df = cut_lineage(chambers_df)
-    treated_df = court.treat_decisions(read_decisions(spark, tables_dir), chambers_df)
-    if materialize:
-        treated_df = cut_lineage(treated_df)
-    valid, rejected = court.quarantine_decisions(treated_df)
-    return checks.CourtTables(chambers_df, valid, rejected, court.build_gold(valid))
+    valid, rejected = court.quarantine_decisions(published_treated(spark, tables_dir))
+    return checks.CourtTables(published_chambers(spark, tables_dir), valid, rejected, court.build_gold(valid))
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Not-null checks: null rows per checked column, zeros included."""
-    return checks.not_null_counts(court_tables(spark, tables_dir, materialize=True))
+    return checks.not_null_counts(court_tables(spark, tables_dir))
 
 
 def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uniqueness checks: values seen more than once."""
-    return checks.unique_violations(court_tables(spark, tables_dir, materialize=True))
+    return checks.unique_violations(court_tables(spark, tables_dir))
 
 
 def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed-list checks: values outside each list, with counts."""
-    return checks.accepted_violations(court_tables(spark, tables_dir, materialize=True))
+    return checks.accepted_violations(court_tables(spark, tables_dir))
 
 
 def check_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid decisions naming a law chamber missing from the dimension."""
-    return checks.relationship_violations(court_tables(spark, tables_dir, materialize=True))
+    return checks.relationship_violations(court_tables(spark, tables_dir))
 
 
 def check_no_former_chamber(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid decisions still carrying an untranslated former civil-chamber name."""
-    return checks.former_chamber_violations(court_tables(spark, tables_dir, materialize=True))
+    return checks.former_chamber_violations(court_tables(spark, tables_dir))
 
 
 def run_quality_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All 18 checks with failure counts and verdicts."""
-    return checks.quality_suite(court_tables(spark, tables_dir, materialize=True))
+    return checks.quality_suite(court_tables(spark, tables_dir))
 
 
 # --- extract, layers and revisions --------------------------------------------------
@@ -410,14 +430,21 @@ def upsert_revisions_into_silver(spark: SparkSession, tables_dir: str) -> DataFr
     new ones inserted, the rest as before (equal to a rebuild from the merge).
 
     Only the re-export is treated anew; the published treated table loses the ids
-    that it holds. The valid, quarantine and gold tables follow.
+    that it holds. The valid, quarantine and gold tables follow. Merging the same
+    re-export twice changes nothing, so a table that holds it already will do as well.
     """
-    before = treat_decisions(spark, tables_dir)
+    root, state = current_layers(spark), source_state(spark, tables_dir, DECISIONS, REVISIONS, DELIVERIES)
+    before = layers.read_if_made_from(spark, root, "silver", pipeline.SILVER_TREATED, state)
+    if before is None:
+        before = published_treated(spark, tables_dir)
     revised = court.treat_decisions(read_revisions(spark, tables_dir), chambers(spark, tables_dir))
     merged = replace_by_key(before, cut_lineage(revised), F.col("id_documento"))
-    merged = layers.publish(merged, current_layers(spark), "silver", pipeline.SILVER_TREATED)
-    valid, _ = publish_split(spark, merged)
-    layers.publish(court.build_gold(valid), current_layers(spark), "gold", pipeline.GOLD)
+    merged = layers.publish(merged, root, "silver", pipeline.SILVER_TREATED, state)
+    valid, rejected = court.quarantine_decisions(merged)
+    layers.publish_together([
+        (valid, root, "silver", pipeline.SILVER_VALID), (rejected, root, "silver", pipeline.SILVER_QUARANTINE),
+        (court.build_gold(valid), root, "gold", pipeline.GOLD),
+    ])
     return merged
 
 

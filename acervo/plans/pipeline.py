@@ -60,8 +60,8 @@ def build_layers(spark: SparkSession, root: str, raw_decisions: DataFrame, raw_c
     )
 
     chambers = publish(court.clean_chambers(bronze_c), root, "silver", SILVER_CHAMBERS)
-    for row in court.crosswalk_key_repeats(chambers).collect():
-        log.warning("crosswalk %s %r appears %s times; its decisions will repeat", row.coluna, row.valor, row.ocorrencias)
+    if repeats := court.crosswalk_key_repeats(chambers).count():
+        log.warning("%s crosswalk names appear more than once; their decisions will repeat", repeats)
     treated = publish(court.treat_decisions(bronze_d, chambers), root, "silver", SILVER_TREATED)
     valid, rejected = court.quarantine_decisions(treated)
     valid, rejected = publish_together(

@@ -24,14 +24,24 @@ def layer_table(spark: SparkSession, root: str, layer: str, name: str) -> Versio
     return VersionedTable(spark, f"{root.rstrip('/')}/{layer}/{name}", f"{layer}.{name}")
 
 
-def publish(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
-    """Replace ``layer.name`` with ``df``; returns the table as published."""
+def publish(df: DataFrame, root: str, layer: str, name: str, made_from: str | None = None) -> DataFrame:
+    """Replace ``layer.name`` with ``df``; returns the table as published.
+
+    ``made_from`` names the state of the sources, so that ``read_if_made_from`` can tell
+    whether the table still follows from them.
+    """
     table = layer_table(df.sparkSession, root, layer, name)
     staged = table.stage(df)
-    table.commit(staged, operation="PUBLISH")
+    table.commit(staged, operation="PUBLISH", fingerprint=made_from)
     return df.sparkSession.read.schema(df.schema).parquet(staged.folder)
 
 
+def read_if_made_from(spark: SparkSession, root: str, layer: str, name: str, made_from: str) -> DataFrame | None:
+    """The current table if it was published from this state of its sources."""
+    latest = layer_table(spark, root, layer, name).latest()
+    return spark.read.parquet(latest.folder) if latest and latest.fingerprint == made_from else None
+
+
 def publish_together(items: Sequence[tuple[DataFrame, str, str, str]]) -> list[DataFrame]:
     """Publish independent tables concurrently: each (df, root, layer, name) runs
     as its own Spark job from a driver thread, so the cluster works on all of

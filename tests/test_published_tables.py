@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from acervo.plans import court, jobs, pipeline, reports
-from acervo.sources.layers import read_layer
+from acervo.sources.layers import layer_table, read_layer
 
 
 def rows(df):
@@ -46,6 +46,22 @@ def test_merged_revisions_equal_a_rebuild(spark, small_tables):
         assert r.delta_decisoes == r.decisoes_depois - r.decisoes_antes
 
 
+def test_tables_are_made_anew_only_when_sources_change(spark, small_tables, workdir):
+    for name in (jobs.DECISIONS, jobs.REVISIONS, jobs.DELIVERIES):
+        spark.read.parquet(jobs.table_path(small_tables, name)).write.parquet(jobs.table_path(workdir, name))
+    table = layer_table(spark, jobs.current_layers(spark), "silver", pipeline.SILVER_TREATED)
+    first = jobs.run_quality_suite(spark, workdir).collect()
+    version = table.latest().number
+    assert jobs.run_quality_suite(spark, workdir).collect() == first
+    jobs.check_unique(spark, workdir).collect()
+    assert table.latest().number == version
+    merged = rows(jobs.upsert_revisions_into_silver(spark, workdir))
+    assert table.latest().number == version + 1  # the merge alone; the export isn't treated again
+    assert rows(jobs.upsert_revisions_into_silver(spark, workdir)) == merged
+    jobs.read_export(spark, workdir).limit(3).write.mode("append").parquet(jobs.table_path(workdir, jobs.DECISIONS))
+    assert rows(jobs.published_treated(spark, workdir)) == rows(jobs.treated(spark, workdir))
+
+
 # Made-up decisions: chamber, area, appeal type, month, day, judge, case, single judge or not.
 GOLD = [
     ("A", "PUBLICO", "APELACAO", "2025-01", "2025-01-10", 1, "x", 1),
