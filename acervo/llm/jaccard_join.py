@@ -6,10 +6,10 @@
    segment is the same in both. So each node offers a hash of every segment, and nodes
    that share one are in the same group. Empty segments don't count; sets that have
    some are dealt again, which leaves a chance below 10^-9 to miss a link.
-3. Each group has a token-group matrix: its sets lie in small blocks, and a matrix
-   says which n-grams occur in each block. One row sum bounds what a set can share
-   with any member of a block. Only blocks whose bound suffices are opened, and only
-   for members that aren't connected with the set yet.
+3. Each group has a token-group matrix: its sets lie in small blocks, and a sparse
+   matrix says which n-grams occur in each block. How many of a set's n-grams a block
+   holds bounds what the set can share with any member. Only blocks whose bound suffices
+   are opened, and only for members that aren't connected with the set yet.
 
 N-grams are compared by 64-bit hashes.
 """
@@ -28,7 +28,9 @@ from acervo.llm.words import Words, mix, split_blocks, split_words
 from acervo.session import cut_lineage
 
 #: N-grams that one task compares at once; larger groups are split into pairs of parts.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
+#: Bytes of text whose offers one task sorts at once.
+MEETING_BYTES = 1 << 23
 #: Linked sets that differ in each of so many filled segments have a chance below 10^-9.
 SURE_SEGMENTS = 50
 #: Sets in one block of the token-group matrix.
@@ -96,25 +98,42 @@ def _links_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) ->
     nodes, sets = nodes[order], [sets[i] for i in order]
     sizes = np.array([len(tokens) for tokens in sets])
     vocabulary, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    starts = np.append(0, np.cumsum(sizes))
+    starts, width = np.append(0, np.cumsum(sizes)), len(vocabulary)
     blocks = np.arange(len(sets)) // BLOCK_SETS
-    matrix = np.zeros((len(vocabulary), blocks[-1] + 1), bool)
-    matrix[tokens, np.repeat(blocks, sizes)] = True
-    component, links, marked = np.arange(len(sets)), [], np.zeros(len(vocabulary), bool)
-    for i in range(1, len(sets)):
-        own = tokens[starts[i] : starts[i + 1]]
-        least = -(-percent * sizes[i] // 100)  # a linked set shares at least this many
-        may_hold = matrix[own].sum(axis=0) >= least
-        others = np.flatnonzero(may_hold[blocks[:i]] & (component[:i] != component[i]))
-        others = others[(100 * sizes[others] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[others])]
-        marked[own] = True
-        for j in others:
+    cells = np.unique(np.repeat(blocks, sizes) * width + tokens)  # the matrix: which n-grams occur in each block
+    rows, columns = np.searchsorted(cells, np.arange(blocks[-1] + 2) * width), (cells % width).astype(np.int32)
+    marked = np.zeros(width, np.uint8)
+    component, links = np.arange(len(sets)), []
+    whole = np.full(blocks[-1] + 1, -1)  # the component of all sets so far in a block; -1: no set yet, -2: several
+
+    def compare(i: int, block: int) -> None:
+        """Link a set with earlier ones of a block that aren't connected with it yet."""
+        first, until = block * BLOCK_SETS, min(i, (block + 1) * BLOCK_SETS)
+        shared = np.add.reduceat(marked[tokens[starts[first] : starts[until]]], starts[first:until] - starts[first], dtype=np.int64)
+        alike = 100 * shared >= percent * (sizes[i] + sizes[first:until] - shared)
+        for j in (first + np.flatnonzero(alike))[::-1]:
             if component[j] != component[i]:
-                shared = int(marked[tokens[starts[j] : starts[j + 1]]].sum())
-                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
-                    links.append((int(nodes[i]), int(nodes[j])))
-                    component[component == component[i]] = component[j]
-        marked[own] = False
+                links.append((int(nodes[i]), int(nodes[j])))
+                old, new = component[i], component[j]
+                if old == i:  # still alone
+                    component[i] = new
+                else:
+                    component[component == old] = new
+                    whole[whole == old] = new
+
+    for i in range(len(sets)):
+        own, here = tokens[starts[i] : starts[i + 1]], blocks[i]
+        marked[own] = 1
+        if i:
+            compare(i, blocks[i - 1])  # mostly links a copy, which settles all blocks of its component
+            open_ = np.flatnonzero((whole[: here + 1] != component[i]) & (whole[: here + 1] != -1))
+            if len(open_):
+                held = np.add.reduceat(marked[columns[: rows[here + 1]]], rows[: here + 1], dtype=np.int64)
+                for block in open_[held[open_] >= -(-percent * sizes[i] // 100)][::-1]:  # a linked set shares at least this many
+                    if whole[block] != component[i]:
+                        compare(i, block)
+        marked[own] = 0
+        whole[here] = component[i] if whole[here] in (-1, component[i]) else -2
     return links
 
 
@@ -127,7 +146,8 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     null id is never the smallest. An empty table gives no rows.
     """
     spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size_of_all = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size_of_all // MEETING_BYTES)
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,8 +220,10 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     linked = connected_components(sets.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long"))
-    placed = members.join(linked, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("smallest"))
-    return placed.join(smallest, "root", "left").select(
+    # Copies count once until the last join, which alone meets every row.
+    placed = members.where("node is not null").groupBy("node").agg(F.min("id").alias("id")).join(linked, "node", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "node"))
+    smallest = placed.groupBy("root").agg(F.min("id").alias("smallest"))
+    return members.join(placed.join(smallest, "root").select("node", "smallest"), "node", "left").select(
         F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id")
     )

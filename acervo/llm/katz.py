@@ -21,6 +21,8 @@ from acervo.llm.words import split_blocks, split_words
 from acervo.session import cut_lineage
 
 DISCOUNTED = 5
+#: Counts up to which counts of counts are smoothed.
+SMOOTHED = 100
 #: Stand-ins for the hashes of a text's start and end.
 START, END = 1, 2
 
@@ -54,14 +56,22 @@ def count_pairs(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ())
 
 
 def good_turing(counts: DataFrame, name: str) -> list[float]:
-    """Factors for counts of 1 to ``DISCOUNTED``; where counts of counts are too few, half a count is taken off."""
-    rows = counts.where(F.col(name) <= DISCOUNTED + 1).groupBy(name).count().collect()  # at most DISCOUNTED + 1 rows
-    n = {row[name]: row["count"] for row in rows}
-    if all(n.get(r) for r in range(1, DISCOUNTED + 2)):
-        spill = (DISCOUNTED + 1) * n[DISCOUNTED + 1] / n[1]
-        factors = [((r + 1) * n[r + 1] / (r * n[r]) - spill) / (1 - spill) if spill < 1 else 0 for r in range(1, DISCOUNTED + 1)]
-        if all(0 < factor < 1 for factor in factors):
-            return factors
+    """Katz's Good-Turing factors for counts of 1 to ``DISCOUNTED``.
+
+    Counts of counts are smoothed by a straight line through their logarithms, weighted by
+    how many events stand behind each, as single ones fall too unevenly. Without two
+    different counts there is no line, and half a count is taken off.
+    """
+    rows = counts.where(F.col(name) <= SMOOTHED).groupBy(name).count().collect()  # at most SMOOTHED rows
+    seen, events = np.array([(row[name], row["count"]) for row in rows], np.float64).reshape(-1, 2).T
+    if len(seen) > 1:
+        slope, height = np.polyfit(np.log(seen), np.log(events), 1, w=np.sqrt(events))
+        r = np.arange(1, DISCOUNTED + 2)
+        n = np.exp(height + slope * np.log(r))
+        spill = r[-1] * n[-1] / n[0]
+        factors = (r[1:] * n[1:] / (r[:-1] * n[:-1]) - spill) / (1 - spill) if spill < 1 else np.zeros(1)
+        if ((0 < factors) & (factors < 1)).all():
+            return factors.tolist()
     return [(r - 0.5) / r for r in range(1, DISCOUNTED + 1)]
 
 

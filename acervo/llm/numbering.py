@@ -13,8 +13,7 @@ def number_within(df: DataFrame, group: str, row: str, name: str) -> DataFrame:
     many chunks as the session has shuffle partitions; rows are numbered inside
     their chunk and moved on by the sizes of the chunks before it. So no task
     holds a whole group, even if one group has most rows. The chunk sizes are
-    ``groups x chunks`` rows, so ``group`` must have few values (shards, lengths).
-    ``df`` is read twice and must give the same rows both times.
+    ``groups x chunks`` rows, dealt like the rows they are joined with. ``df`` is read twice and must give the same rows both times.
     """
     chunks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     dealt = df.withColumn("_chunk", F.pmod(F.xxhash64(row), F.lit(chunks)))
@@ -24,7 +23,7 @@ def number_within(df: DataFrame, group: str, row: str, name: str) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(row))
     return (
         dealt.withColumn("_place", place)
-        .join(F.broadcast(starts), [group, "_chunk"])
+        .join(starts, [group, "_chunk"])
         .withColumn(name, F.col("_start") + F.col("_place") - 1)
         .drop("_chunk", "_place", "_start")
     )

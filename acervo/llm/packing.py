@@ -9,6 +9,7 @@ fillings are then dealt out to the pieces by their rank within their length.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -36,17 +37,27 @@ class Filling:
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[Filling]:
-    """Largest lengths first, each into a sequence with the least room that takes it."""
-    left, fillings = dict(counts), []
-    while left:
-        room, chosen = capacity, {}
-        for length in sorted(left, reverse=True):
-            if taken := min(left[length], room // length):
-                chosen[length], room = taken, room - taken * length
-        times = min(left[length] // taken for length, taken in chosen.items())
-        fillings.append(Filling(tuple(chosen.items()), times))
-        left = _without(left, chosen, times)
-    return fillings
+    """Largest lengths first, each piece into the sequence with the least room that takes it.
+
+    Sequences with equal contents are kept as one entry, so the work depends on the number
+    of lengths, not of pieces.
+    """
+    open_: Counter[tuple[int, tuple[tuple[int, int], ...]]] = Counter()  # room left and contents
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            room, chosen = tightest = min((each for each in open_ if each[0] >= length), default=(capacity, ()))
+            most = room // length
+            # The sequence that a piece went into has the least room for the next one too, until it is full.
+            sequences, copies = min(open_.get(tightest, left), left // most), most
+            if not sequences:
+                sequences, copies = 1, left
+            if tightest in open_:
+                open_[tightest] -= sequences
+                open_ += Counter()  # drops entries that are used up
+            open_[room - copies * length, (*chosen, (length, copies))] += sequences
+            left -= sequences * copies
+    return [Filling(chosen, times) for (_, chosen), times in open_.items()]
 
 
 def _without(counts: dict[int, int], chosen: dict[int, int], times: int) -> dict[int, int]:
@@ -105,9 +116,8 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int =
 
     Starts from the best-fit packing. A branch ends when the tokens it has wasted
     rule out a packing with fewer sequences; the search ends when it meets the
-    lower bound or has tried ``steps`` fillings. A filling is used for as many
-    sequences as the counts allow, so a packing has at most as many kinds of
-    sequence as there are lengths.
+    lower bound or has tried ``steps`` fillings. A filling is first used for as many
+    sequences as the counts allow, and for fewer once all fillings have been tried so.
     """
     best = best_fit(counts, capacity)
     fewest, bound = sum(filling.times for filling in best), _least_sequences(counts, capacity)
@@ -117,10 +127,16 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY, steps: int =
         """Fillings around the largest length; None stands for one that needn't be tried."""
         largest = max(left)
         rest = _without(left, {largest: 1}, 1)
-        for chosen in _completions(rest, capacity - largest, (fewest - 1) * capacity - tokens - wasted):
-            dominated = _dominated(chosen, rest)
-            chosen[largest] = chosen.get(largest, 0) + 1
-            yield None if dominated else Filling(tuple(sorted(chosen.items())), min(left[length] // n for length, n in chosen.items()))
+        for used_often in (True, False):
+            for chosen in _completions(rest, capacity - largest, (fewest - 1) * capacity - tokens - wasted):
+                dominated = _dominated(chosen, rest)
+                chosen[largest] = chosen.get(largest, 0) + 1
+                most = min(left[length] // n for length, n in chosen.items())
+                if dominated:
+                    yield None
+                else:
+                    for times in (most,) if used_often else range(most - 1, 0, -1):
+                        yield Filling(tuple(sorted(chosen.items())), times)
 
     path: list[Filling] = []
     open_nodes = [(counts, 0, branches(counts, 0))] if counts and fewest > bound else []

@@ -29,8 +29,22 @@ def _encoding(path: str):
     )
 
 
+@lru_cache(maxsize=2)
+def _patient_encoding(path: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.splitext(path)[0] + ".json")
+
+
 def encode(text: str | None, path: str) -> np.ndarray:
-    """The token ids of a whole text; null counts as empty. The vocabulary is read once per process."""
+    """The token ids of a whole text; null counts as empty. The vocabulary is read once per process.
+
+    The faster encoder refuses very long white space. Such texts go to a slower one that
+    gives the same ids from the same vocabulary, kept beside the first as JSON.
+    """
     if not text:
         return np.zeros(0, np.uint32)
-    return _encoding(path).encode_to_numpy(text, allowed_special="all")
+    try:
+        return _encoding(path).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(_patient_encoding(path).encode(text, add_special_tokens=False).ids, np.uint32)

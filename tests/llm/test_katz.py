@@ -1,6 +1,8 @@
 import math
+import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from acervo.llm import katz
@@ -29,3 +31,49 @@ def test_every_context_sums_to_one_and_base_scores_are_exact(spark):
         want = sum(math.log10((counts[w] + 0.1) / (len(tokens) + 0.1 * (len(counts) + 1))) for w in own)
         assert r.base_score == pytest.approx(want) and r.n_tokens == len(own) and r.n_known == sum(w in counts for w in own)
     assert katz.score_texts(learned, katz.learn(learned.limit(0))).count() == len(LEARNED)
+
+
+def brute_force(learned, scored):
+    """Katz backoff worked out with dictionaries; ``None`` stands for a text's start and end."""
+    words_of = lambda text: [*(text or "").lower().split(), None]
+    pairs = Counter((before, word) for text in learned for before, word in zip(["<s>", *words_of(text)], words_of(text)))
+    words = Counter(word for text in learned for word in words_of(text))
+
+    def factors(counts):
+        seen = Counter(count for count in counts.values() if count <= 100)
+        x, y, w = np.log(list(seen)), np.log(list(seen.values())), np.array(list(seen.values()), float)
+        slope = (w @ (x * y) * w.sum() - (w @ x) * (w @ y)) / (w @ (x * x) * w.sum() - (w @ x) ** 2)
+        n = {r: math.exp((w @ y - slope * (w @ x)) / w.sum() + slope * math.log(r)) for r in range(1, 7)}
+        spill = 6 * n[6] / n[1]
+        found = {r: ((r + 1) * n[r + 1] / (r * n[r]) - spill) / (1 - spill) for r in range(1, 6)}
+        assert all(0 < factor < 1 for factor in found.values())
+        return found
+
+    of_pairs, of_words, total = factors(pairs), factors(words), words.total()
+    single = {word: n * of_words.get(n, 1) / total for word, n in words.items()}
+    unknown = 1 - sum(single.values())
+    contexts = {}
+    for (before, word), n in pairs.items():
+        contexts.setdefault(before, {})[word] = n
+
+    def chance(before, word):
+        own = contexts.get(before)
+        if own is None:
+            return single.get(word, unknown)
+        kept, size = sum(n * of_pairs.get(n, 1) for n in own.values()), sum(own.values())
+        size += kept == size
+        if word in own:
+            return own[word] * of_pairs.get(own[word], 1) / size
+        return (1 - kept / size) / (1 - sum(single[w] for w in own)) * single.get(word, unknown)
+
+    return {i: sum(math.log10(chance(before, word)) for before, word in zip(["<s>", *words_of(text)], words_of(text))) for i, text in scored}
+
+
+def test_scores_equal_brute_force_with_good_turing_discounts(spark):
+    # Made-up texts with few frequent and many rare words.
+    draw = random.Random(8)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.8))}" for _ in range(draw.randint(0, 40))) for _ in range(400)]
+    frame = lambda rows: spark.createDataFrame(rows, "doc_id long, text string")
+    got = katz.score_texts(frame(list(enumerate(texts))), katz.learn(frame(list(enumerate(texts[:300])))))
+    want = brute_force(texts[:300], enumerate(texts))
+    assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(want)

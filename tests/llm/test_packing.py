@@ -73,6 +73,35 @@ def test_search_tries_every_undominated_filling():
     assert sum(f.times for f in found) == 3
 
 
+def test_fillings_may_be_used_less_often_than_possible():
+    lengths = [29, 29, 27, 27, 14, 14, 14, 8, 8, 8, 8]
+    assert sum(f.times for f in packing.complete_bins({n: lengths.count(n) for n in lengths}, 50)) == 4
+
+
+def test_best_fit_takes_the_tightest_sequence():
+    draw = random.Random(9)
+    for _ in range(200):
+        items = sorted((draw.randint(1, 25) for _ in range(draw.randint(1, 40))), reverse=True)
+        rooms = []
+        for length in items:
+            fitting = [room for room in rooms if room >= length]
+            if fitting:
+                rooms.remove(min(fitting))
+            rooms.append(min(fitting, default=30) - length)
+        found = packing.best_fit({length: items.count(length) for length in items}, 30)
+        assert sorted(30 - sum(n * c for n, c in f.lengths) for f in found for _ in range(f.times)) == sorted(rooms)
+
+
+def test_very_long_white_space(spark):
+    text = "a" + " " * 2_000_000 + "b\n" + "\n" * 300_000
+    ids = np.array([*ids_of(text), 2], "<u4")
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    rows = packing.pack(packing.encode_pieces(docs, default_vocabulary())).collect()
+    assert sum(r.length for r in rows) == len(ids)
+    assert all(r.ids_crc32 == zlib.crc32(ids[r.start : r.start + r.length].tobytes()) for r in rows)
+    assert token_counts.length_histogram(docs, default_vocabulary()).first().n_tokens == len(ids) - 1
+
+
 def test_token_totals_for_every_limit(spark):
     docs = spark.createDataFrame([(i, text) for i, text in enumerate(ODD_TEXTS)], "doc_id long, text string")
     lengths = [len(ids_of(text)) for text in ODD_TEXTS]
