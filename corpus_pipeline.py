@@ -14,10 +14,25 @@ from acervo.llm.tokens import default_vocabulary
 from acervo.session import cut_lineage
 
 
+def set_aside(docs: DataFrame, *made: str) -> dict[str, str]:
+    """New names for columns of ``docs`` that a stage would overwrite."""
+    return {name: f"_own_{name}" for name in docs.columns if name.lower() in made}
+
+
+def restore(done: DataFrame, docs: DataFrame, aside: dict[str, str]) -> DataFrame:
+    """The columns of ``docs`` under their own names again."""
+    return done.select([F.col(aside.get(name, name)).alias(name) for name in docs.columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents with a toxicity score below 0.3."""
+    """Documents with a toxicity score below 0.3.
+
+    Null and empty texts get the score of texts without telling words and stay unless most
+    such examples are toxic. Repeated rows score alike.
+    """
     model = queries.learn_toxicity(docs, queries.table(spark, tables_dir, "labels"))
-    return toxicity.score_texts(docs, model).where("score < 0.3").select(docs.columns)
+    aside = set_aside(docs, "score", "evidence")
+    return restore(toxicity.score_texts(docs.withColumnsRenamed(aside), model).where("score < 0.3"), docs, aside)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -34,20 +49,34 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages of 20 words that occur earlier; those with nothing else go."""
-    cleaned = substring_dedup.remove_repeats(docs).where("n_words = 0 or n_removed < n_words")
+    """Documents without passages of 20 words that occur earlier; those with nothing else go.
+
+    Null texts become empty and stay, as do texts of fewer words.
+    """
+    aside = set_aside(docs, "n_words", "n_removed", "removed", "_id", "_mark", "_starts")
+    cleaned = substring_dedup.remove_repeats(docs.withColumnsRenamed(aside)).where("n_words = 0 or n_removed < n_words")
     size = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-    return cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, size).otherwise(F.col("n_chars"))).select(docs.columns)
+    sized = cleaned.withColumn("n_chars", F.when(F.col("n_removed") > 0, size).otherwise(F.col("n_chars")))
+    return restore(sized, docs, aside)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
-    leaks = decontamination.find_leaks(docs, queries.table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that hold no passage of a benchmark item.
+
+    Whether a document leaks depends on its text alone, so a leaked text goes under any id,
+    also a null one, and others with the same id stay. Null and empty texts stay.
+    """
+    content = F.sha2("text", 256).alias("_content")
+    leaks = decontamination.find_leaks(docs.select(content, "text"), queries.table(spark, tables_dir, "benchmark"), key="_content")
+    return docs.select("*", content).join(leaks.select("_content").distinct(), "_content", "left_anti").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each piece of the remaining texts with its place in a training sequence of 1024 tokens."""
+    """Each piece of the remaining texts with its place in a training sequence of 1024 tokens.
+
+    A null or empty text is one piece, its end mark; rows with null or repeated ids are
+    packed one by one.
+    """
     return packing.pack(packing.encode_pieces(docs, default_vocabulary()))
 
 
