@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,13 @@ from acervo.llm.words import Words, mix, split_blocks, split_words
 from acervo.session import cut_lineage
 
 #: N-grams that one task compares at once; larger groups are split into pairs of parts.
-GROUP_TOKENS = 2_000_000
+GROUP_TOKENS = 4_000_000
 #: Bytes of text whose offers one task sorts at once.
 MEETING_BYTES = 1 << 23
 #: Linked sets that differ in each of so many filled segments have a chance below 10^-9.
 SURE_SEGMENTS = 50
+#: Bytes of an offer's hash that are sent. Few others are dealt to the same part, and chance meetings do no harm.
+OFFER_BYTES = 5
 #: Sets in one block of the token-group matrix.
 BLOCK_SETS = 16
 
@@ -151,47 +154,64 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows of ``part, ids, sizes, nodes`` about texts, and of ``part, nodes, offers``."""
         segments = Segments(percent)
         for batch in batches:
-            sizes, nodes, offers, seen = [], [], [], set()
+            sizes, nodes, offers, seen = [], [], [(np.zeros(0, np.int64), np.zeros(0, np.uint64))], set()
             for tokens in _sets(batch["text"], size):
                 sizes.append(len(tokens))
-                nodes.append(_node(tokens) if len(tokens) else None)
+                nodes.append(_node(tokens) if len(tokens) else 0)
                 if len(tokens) and nodes[-1] not in seen:
                     seen.add(nodes[-1])
                     own = segments.offers(tokens)
                     offers.append((np.full(len(own), nodes[-1]), own))
-            none = pa.nulls(len(sizes), pa.binary())
+            found, hashes = map(np.concatenate, zip(*offers))
+            part = (hashes >> np.uint64(40)).astype(np.int64) % parts
+            order = np.lexsort((found, part))
+            cuts = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) != 0)), len(order)) if len(order) else [0]
+            rows = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+            low = hashes.view(np.uint8).reshape(-1, 8)[:, :OFFER_BYTES]
+            own = [np.array(values, np.int64).tobytes() for values in (sizes, nodes)]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(sizes), pa.int64()), none, none],
-                ["id", "n", "node", "part", "nodes", "offers"],
+                [
+                    pa.array([int(np.sum(nodes, dtype=np.int64)) % parts, *(int(part[r[0]]) for r in rows)], pa.int64()),
+                    pa.array([batch["id"].to_pylist(), *[None] * len(rows)], pa.list_(pa.int64())),
+                    pa.array([own[0], *[None] * len(rows)], pa.binary()),
+                    pa.array([own[1], *(found[r].tobytes() for r in rows)], pa.binary()),
+                    pa.array([None, *(low[r].tobytes() for r in rows)], pa.binary()),
+                ],
+                ["part", "ids", "sizes", "nodes", "offers"],
             )
-            if offers:
-                found, hashes = map(np.concatenate, zip(*offers))
-                part = (hashes >> np.uint64(40)).astype(np.int64) % parts
-                order = np.lexsort((found, part))
-                cuts = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) != 0)), len(order))
-                rows = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-                empty = pa.nulls(len(rows), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [empty, empty, empty, pa.array([int(part[r[0]]) for r in rows]), pa.array([found[r].tobytes() for r in rows]), pa.array([hashes[r].tobytes() for r in rows])],
-                    ["id", "n", "node", "part", "nodes", "offers"],
-                )
-
-    described = cut_lineage(texts.mapInArrow(describe, "id long, n long, node long, part long, nodes binary, offers binary"))
-    members = described.where("part is null").select("id", "n", "node")
 
     def meet(group: pa.Table) -> pa.Table:
-        nodes, offers = (np.frombuffer(b"".join(v.as_py() for v in group[name]), np.int64) for name in ("nodes", "offers"))
+        """The texts as rows of ``id, n, node``, and links ``a, b`` of nodes that made the same offer."""
+        about = pc.is_valid(group["sizes"])
+        texts, offered = group.filter(about), group.filter(pc.invert(about))
+        ids = pa.concat_arrays([pa.array([], pa.int64()), *(row.values for row in texts["ids"])])
+        sizes, owners, nodes = (
+            np.frombuffer(b"".join(value.as_py() for value in column), np.int64) for column in (texts["sizes"], texts["nodes"], offered["nodes"])
+        )
+        low = np.frombuffer(b"".join(value.as_py() for value in offered["offers"]), np.uint8).reshape(-1, OFFER_BYTES)
+        offers = np.zeros((len(low), 8), np.uint8)
+        offers[:, :OFFER_BYTES] = low
+        offers = offers.view(np.int64).ravel()
         order = np.lexsort((nodes, offers))
         nodes, offers = nodes[order], offers[order]
-        heads = np.append(True, offers[1:] != offers[:-1])
+        heads = np.append(True, offers[1:] != offers[:-1])[: len(offers)]
         hubs = nodes[np.maximum.accumulate(np.where(heads, np.arange(len(heads)), 0))]
         pairs = np.unique(np.stack([nodes, hubs], 1)[nodes != hubs], axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    meetings = described.where("part is not null").select("part", "nodes", "offers")
-    met = connected_components(meetings.repartition(parts, "part").groupBy("part").applyInArrow(meet, "a long, b long"))
+        blank, rest = pa.nulls(len(pairs), pa.int64()), pa.nulls(len(ids), pa.int64())
+        return pa.table({
+            "id": pa.concat_arrays([ids, blank]), "n": pa.concat_arrays([pa.array(sizes), blank]),
+            "node": pa.concat_arrays([pa.array(owners, mask=sizes == 0), blank]),
+            "a": pa.concat_arrays([rest, pa.array(pairs[:, 0])]), "b": pa.concat_arrays([rest, pa.array(pairs[:, 1])]),
+        })
+
+    described = texts.mapInArrow(describe, "part long, ids array<long>, sizes binary, nodes binary, offers binary")
+    # Offers are many, so they are only shuffled, never written; what comes of them is small.
+    found = cut_lineage(described.repartition(parts, "part").groupBy("part").applyInArrow(meet, "id long, n long, node long, a long, b long"))
+    members = found.where("n is not null").select("id", "n", "node")
+    met = connected_components(found.where("a is not null").select("a", "b"))
     groups = met.union(met.select("root", "root").distinct()).toDF("node", "hub")
     chosen = members.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n")).join(groups, "node")
     shares = chosen.groupBy("hub").agg(F.ceil(F.sum("n") / GROUP_TOKENS).alias("shares"))
