@@ -38,14 +38,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group that shares 80 % of its 5-word shingles.
 
-    Each row is a document of its own, also when its id is null or repeated.
+    A null id comes last. Rows that repeat both an id and a text are one document; different
+    texts under one id, or without any, are documents of their own. Null and empty texts stay.
     """
-    marked = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
-    linked = jaccard_join.link_texts(marked, size=5, percent=80, key="_row").select("_row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
-    kept = linked.join(marked.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first).select("first._row")
-    dropped = linked.join(kept, "_row", "left_anti").select("_row")
-    return marked.join(dropped, "_row", "left_anti").select(docs.columns)
+    marked = docs.withColumn("_document", F.xxhash64("doc_id", "text"))
+    linked = jaccard_join.link_texts(marked, size=5, percent=80, key="_document").select("_document", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_document")).alias("first")
+    kept = linked.join(marked.select("_document", "doc_id"), "_document").groupBy("component_id").agg(first)
+    return marked.join(kept.select("first._document"), "_document", "left_semi").dropDuplicates(["_document"]).select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
