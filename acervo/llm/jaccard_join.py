@@ -98,14 +98,16 @@ class Segments:
 def _links_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all linked sets of a group, found through its token-group matrix."""
     order = sorted(range(len(sets)), key=lambda i: (int(sets[i][0]), len(sets[i])))  # similar sets side by side
-    nodes, sets = nodes[order], [sets[i] for i in order]
-    sizes = np.array([len(tokens) for tokens in sets])
-    vocabulary, tokens = np.unique(np.concatenate(sets), return_inverse=True)
-    starts, width = np.append(0, np.cumsum(sizes)), len(vocabulary)
-    blocks = np.arange(len(sets)) // BLOCK_SETS
-    cells = np.unique(np.repeat(blocks, sizes) * width + tokens)  # the matrix: which n-grams occur in each block
-    rows, columns = np.searchsorted(cells, np.arange(blocks[-1] + 2) * width), (cells % width).astype(np.int32)
-    marked = np.zeros(width, np.uint8)
+    nodes, sizes = nodes[order], np.array([len(sets[i]) for i in order])
+    starts, blocks = np.append(0, np.cumsum(sizes)), np.arange(len(sets)) // BLOCK_SETS
+    # N-grams are numbered piece by piece, which needs far less memory than all at once.
+    vocabulary = np.unique(np.concatenate(sets))
+    tokens = np.concatenate([np.searchsorted(vocabulary, sets[i]).astype(np.int32) for i in order])
+    marked = np.zeros(len(vocabulary), np.uint8)
+    del vocabulary
+    cells = [np.unique(tokens[starts[a] : starts[min(a + BLOCK_SETS, len(sets))]]) for a in range(0, len(sets), BLOCK_SETS)]
+    rows, columns = np.append(0, np.cumsum(list(map(len, cells)))), np.concatenate(cells)  # the matrix: which n-grams occur in each block
+    del cells
     component, links = np.arange(len(sets)), []
     whole = np.full(blocks[-1] + 1, -1)  # the component of all sets so far in a block; -1: no set yet, -2: several
 
@@ -236,7 +238,7 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
 
     def compare(group: pa.Table) -> pa.Table:
         nodes, first = np.unique(group["node"].to_numpy(), return_index=True)
-        found = _links_in_group(nodes, [np.frombuffer(group["tokens"][int(i)].as_py(), np.uint64) for i in first], percent)
+        found = _links_in_group(nodes, [np.frombuffer(group["tokens"][int(i)].as_buffer(), np.uint64) for i in first], percent)
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
     linked = connected_components(sets.groupBy("hub", "i", "j").applyInArrow(compare, "a long, b long"))
