@@ -114,7 +114,7 @@ def _links_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) ->
     def compare(i: int, block: int) -> None:
         """Link a set with earlier ones of a block that aren't connected with it yet."""
         first, until = block * BLOCK_SETS, min(i, (block + 1) * BLOCK_SETS)
-        shared = np.add.reduceat(marked[tokens[starts[first] : starts[until]]], starts[first:until] - starts[first], dtype=np.int64)
+        shared = np.add.reduceat(marked.take(tokens[starts[first] : starts[until]]), starts[first:until] - starts[first], dtype=np.int64)
         alike = 100 * shared >= percent * (sizes[i] + sizes[first:until] - shared)
         for j in (first + np.flatnonzero(alike))[::-1]:
             if component[j] != component[i]:
@@ -133,7 +133,7 @@ def _links_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) ->
             compare(i, blocks[i - 1])  # mostly links a copy, which settles all blocks of its component
             open_ = np.flatnonzero((whole[: here + 1] != component[i]) & (whole[: here + 1] != -1))
             if len(open_):
-                held = np.add.reduceat(marked[columns[: rows[here + 1]]], rows[: here + 1], dtype=np.int64)
+                held = np.add.reduceat(marked.take(columns[: rows[here + 1]]), rows[: here + 1], dtype=np.int64)
                 for block in open_[held[open_] >= -(-percent * sizes[i] // 100)][::-1]:  # a linked set shares at least this many
                     if whole[block] != component[i]:
                         compare(i, block)
