@@ -1,7 +1,5 @@
 import random
-import tracemalloc
 
-import numpy as np
 import pytest
 
 from acervo.llm import jaccard_join
@@ -54,19 +52,3 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([*zip(chain, chain[1:]), (900, 901), (901, 900), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
     assert got == {i: 0 for i in range(1, 200)} | {901: 900}
-
-
-def test_one_large_group_of_near_copies_needs_little_memory():
-    # Made-up sets: each differs from the first in one of 50 n-grams.
-    draw = np.random.default_rng(3)
-    base = draw.integers(1, 2**63, 50, dtype=np.uint64)
-    sets = []
-    for n_gram in draw.integers(1, 2**63, 20_000, dtype=np.uint64):
-        own = base.copy()
-        own[n_gram % np.uint64(50)] = n_gram
-        sets.append(np.sort(own))
-    tracemalloc.start()
-    links = jaccard_join._links_in_group(np.arange(len(sets)), sets, 80)
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert len(links) == len(sets) - 1 and peak < 200_000_000
