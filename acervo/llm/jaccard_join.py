@@ -28,11 +28,15 @@ from acervo.llm.words import Words, mix, split_blocks, split_words
 from acervo.session import cut_lineage
 
 #: N-grams that one task compares at once; larger groups are split into pairs of parts.
-GROUP_TOKENS = 4_000_000
+GROUP_TOKENS = 2_000_000
+#: Offers that meet in one task at most, unless more sets make the same one.
+PART_OFFERS = 1_000_000
+#: Offers written in one row.
+ROW_OFFERS = 250_000
 #: Linked sets that differ in each of so many filled segments have a chance below 10^-9.
 SURE_SEGMENTS = 50
-#: Sets in one block of the token-group matrix.
-BLOCK_SETS = 16
+#: Sets in one block of the token-group matrix, and cells (one byte each) that it has at most.
+BLOCK_SETS, MATRIX_CELLS = 16, 64_000_000
 
 
 def ngram_set(words: Words, runs: dict[int, np.ndarray], i: int, size: int) -> np.ndarray:
@@ -97,7 +101,8 @@ def _links_in_group(nodes: np.ndarray, sets: list[np.ndarray], percent: int) ->
     sizes = np.array([len(tokens) for tokens in sets])
     vocabulary, tokens = np.unique(np.concatenate(sets), return_inverse=True)
     starts = np.append(0, np.cumsum(sizes))
-    blocks = np.arange(len(sets)) // BLOCK_SETS
+    columns = max(1, MATRIX_CELLS // len(vocabulary))  # larger groups have larger blocks, not a larger matrix
+    blocks = np.arange(len(sets)) // max(BLOCK_SETS, -(-len(sets) // columns))
     matrix = np.zeros((len(vocabulary), blocks[-1] + 1), bool)
     matrix[tokens, np.repeat(blocks, sizes)] = True
     component, links, marked = np.arange(len(sets)), [], np.zeros(len(vocabulary), bool)
@@ -126,40 +131,50 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     n-grams and link with nothing. Rows that repeat an id are texts of their own; a
     null id is never the smallest. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
+    def pack(nodes: list[int], offers: list[np.ndarray]) -> pa.RecordBatch:
+        counts = np.array([len(own) for own in offers], np.int64)
+        blobs = [pa.array([each.tobytes()]) for each in (np.array(nodes, np.int64), counts, np.concatenate(offers))]
+        return pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()),) * 3, pa.array([int(counts.sum())]), *blobs], names)
+
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = Segments(percent)
         for batch in batches:
-            sizes, nodes, offers, seen = [], [], [], set()
+            sizes, nodes, seen = [], [], set()
+            makers, offers, waiting = [], [], 0
             for tokens in _sets(batch["text"], size):
                 sizes.append(len(tokens))
                 nodes.append(_node(tokens) if len(tokens) else None)
                 if len(tokens) and nodes[-1] not in seen:
                     seen.add(nodes[-1])
-                    own = segments.offers(tokens)
-                    offers.append((np.full(len(own), nodes[-1]), own))
-            none = pa.nulls(len(sizes), pa.binary())
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(sizes), pa.int64()), none, none],
-                ["id", "n", "node", "part", "nodes", "offers"],
-            )
+                    makers.append(nodes[-1])
+                    offers.append(segments.offers(tokens))
+                    waiting += len(offers[-1])
+                    if waiting >= ROW_OFFERS:
+                        yield pack(makers, offers)
+                        makers, offers, waiting = [], [], 0
             if offers:
-                found, hashes = map(np.concatenate, zip(*offers))
-                part = (hashes >> np.uint64(40)).astype(np.int64) % parts
-                order = np.lexsort((found, part))
-                cuts = np.append(np.flatnonzero(np.append(True, np.diff(part[order]) != 0)), len(order))
-                rows = [order[a:b] for a, b in zip(cuts, cuts[1:])]
-                empty = pa.nulls(len(rows), pa.int64())
-                yield pa.RecordBatch.from_arrays(
-                    [empty, empty, empty, pa.array([int(part[r[0]]) for r in rows]), pa.array([found[r].tobytes() for r in rows]), pa.array([hashes[r].tobytes() for r in rows])],
-                    ["id", "n", "node", "part", "nodes", "offers"],
-                )
-
-    described = cut_lineage(texts.mapInArrow(describe, "id long, n long, node long, part long, nodes binary, offers binary"))
-    members = described.where("part is null").select("id", "n", "node")
+                yield pack(makers, offers)
+            none = pa.nulls(len(sizes), pa.binary())
+            described = [batch["id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(sizes), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*described, none, none, none], names)
+
+    names = ["id", "n", "node", "made", "nodes", "counts", "offers"]
+    described = cut_lineage(texts.mapInArrow(describe, "id long, n long, node long, made long, nodes binary, counts binary, offers binary"))
+    members = described.where("made is null").select("id", "n", "node")
+    made = described.agg(F.coalesce(F.sum("made"), F.lit(0))).first()[0]
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-made // PART_OFFERS))
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                nodes, counts, hashes = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in (("nodes", np.int64), ("counts", np.int64), ("offers", np.uint64)))
+                nodes, part = np.repeat(nodes, counts), (hashes >> np.uint64(24)).astype(np.int64) % parts
+                order = np.lexsort((nodes, part))
+                some = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
+                blobs = [pa.array([each[own].tobytes() for own in some], pa.binary()) for each in (nodes, hashes)]
+                yield pa.RecordBatch.from_arrays([pa.array([int(part[own[0]]) for own in some]), *blobs], ["part", "nodes", "offers"])
 
     def meet(group: pa.Table) -> pa.Table:
         nodes, offers = (np.frombuffer(b"".join(v.as_py() for v in group[name]), np.int64) for name in ("nodes", "offers"))
@@ -170,7 +185,7 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
         pairs = np.unique(np.stack([nodes, hubs], 1)[nodes != hubs], axis=0)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    meetings = described.where("part is not null").select("part", "nodes", "offers")
+    meetings = described.where("made is not null").select("nodes", "counts", "offers").mapInArrow(deal, "part long, nodes binary, offers binary")
     met = connected_components(meetings.repartition(parts, "part").groupBy("part").applyInArrow(meet, "a long, b long"))
     groups = met.union(met.select("root", "root").distinct()).toDF("node", "hub")
     chosen = members.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n")).join(groups, "node")

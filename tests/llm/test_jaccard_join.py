@@ -52,3 +52,13 @@ def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([*zip(chain, chain[1:]), (900, 901), (901, 900), (7, 7)], "a long, b long")
     got = {r.node: r.root for r in connected_components(edges).collect()}
     assert got == {i: 0 for i in range(1, 200)} | {901: 900}
+
+
+def test_matrix_of_a_large_group_stays_small(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MATRIX_CELLS", 400)
+    monkeypatch.setattr(jaccard_join, "PART_OFFERS", 50)
+    monkeypatch.setattr(jaccard_join, "ROW_OFFERS", 30)
+    words = [f"w{i}" for i in range(60)]
+    rows = [(i, " ".join([*words[:i], f"new{i}", *words[i + 1 :]])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(tuple(r) for r in jaccard_join.link_texts(docs).collect()) == brute_force(rows, 5, 80)
