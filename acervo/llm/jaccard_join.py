@@ -5,7 +5,11 @@
    ``d`` n-grams. If the n-grams are dealt to ``d + 1`` segments by hash, at least one
    segment is the same in both. So each node offers a hash of every segment, and nodes
    that share one are in the same group. Empty segments don't count; sets that have
-   some are dealt again, which leaves a chance below 10^-9 to miss a link.
+   some are dealt again, which leaves a chance below 10^-9 to miss a link. Texts that
+   share only a passage may also have a segment in common, which would chain most of a
+   corpus into one group. So each node also has a print of 128 bits, one from each of
+   128 minima of its hashed n-grams, and nodes whose prints agree too little stay
+   apart. Linked sets do so with a chance below 10^-9.
 3. Each group has a token-group matrix: its sets lie in small blocks, and a matrix
    says which n-grams occur in each block. One row sum bounds what a set can share
    with any member of a block. Only blocks whose bound suffices are opened, and only
@@ -16,6 +20,7 @@ N-grams are compared by 64-bit hashes.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,6 +36,10 @@ from acervo.session import cut_lineage
 GROUP_TOKENS = 2_000_000
 #: Offers that meet in one task at most, unless more sets make the same one.
 PART_OFFERS = 1_000_000
+#: Sets with the same segment whose prints are compared; more of them form a group without that.
+COMPARED = 128
+#: Multipliers that hash n-grams anew for each bit of a print.
+_PRINTS = np.random.default_rng(128).integers(1, 2**63, 128, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 #: Offers written in one row.
 ROW_OFFERS = 250_000
 #: Linked sets that differ in each of so many filled segments have a chance below 10^-9.
@@ -61,6 +70,50 @@ def _node(tokens: np.ndarray) -> int:
     return int(mix(mix(tokens).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(tokens))).view(np.int64)[0])
 
 
+def _print(tokens: np.ndarray) -> np.ndarray:
+    """128 bits, of which two sets share about half plus half their Jaccard similarity."""
+    least = np.full(len(_PRINTS), np.iinfo(np.uint64).max)
+    for at in range(0, len(tokens), 2048):
+        np.minimum(least, np.multiply.outer(tokens[at : at + 2048], _PRINTS).min(axis=0), out=least)
+    return np.packbits((mix(least) & np.uint64(1)).astype(bool)).view(np.uint64)
+
+
+def least_agreement(percent: int, chance: float = 1e-9) -> int:
+    """Bits that the prints of linked sets share, but for a smaller ``chance``."""
+    same, bits, below = (100 + percent) / 200, len(_PRINTS), 0.0
+    for agreeing in range(bits):
+        below += math.comb(bits, agreeing) * same**agreeing * (1 - same) ** (bits - agreeing)
+        if below > chance:
+            return agreeing
+    return bits
+
+
+def _meetings(offers: np.ndarray, nodes: np.ndarray, prints: np.ndarray, least: int) -> np.ndarray:
+    """Pairs of nodes that connect those with the same offer and similar prints."""
+    order = np.lexsort((nodes, offers))
+    offers, nodes, prints = offers[order], nodes[order], prints[order]
+    heads = np.flatnonzero(np.append(True, offers[1:] != offers[:-1])[: len(offers)])
+    sizes = np.diff(np.append(heads, len(offers)))
+    last, crowded = np.repeat(heads + sizes, sizes), np.repeat(sizes > COMPARED, sizes)
+    pairs = [np.stack([nodes, nodes[np.repeat(heads, sizes)]], 1)[crowded]]
+    group, open_ = np.arange(len(offers)), np.flatnonzero(~crowded)
+    for step in range(1, COMPARED):
+        open_ = open_[open_ + step < last[open_]]
+        if not len(open_):
+            break
+        some = open_[group[open_] != group[open_ + step]]
+        agreeing = len(_PRINTS) - np.bitwise_count(prints[some] ^ prints[some + step]).sum(axis=1, dtype=np.int64)
+        some = some[agreeing >= least]
+        pairs.append(np.stack([nodes[some], nodes[some + step]], 1))
+        while len(some := some[group[some] != group[some + step]]):
+            a, b = group[some], group[some + step]
+            np.minimum.at(group, np.maximum(a, b), np.minimum(a, b))
+            while (group[group] != group).any():
+                group = group[group]
+    pairs = np.concatenate(pairs)
+    return np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+
+
 class Segments:
     """Segment hashes of sets for links at ``percent`` or more."""
 
@@ -133,35 +186,36 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     """
     texts = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
-    def pack(nodes: list[int], offers: list[np.ndarray]) -> pa.RecordBatch:
+    def pack(nodes: list[int], prints: list[np.ndarray], offers: list[np.ndarray]) -> pa.RecordBatch:
         counts = np.array([len(own) for own in offers], np.int64)
-        blobs = [pa.array([each.tobytes()]) for each in (np.array(nodes, np.int64), counts, np.concatenate(offers))]
+        blobs = [pa.array([each.tobytes()]) for each in (np.array(nodes, np.int64), np.concatenate(prints), counts, np.concatenate(offers))]
         return pa.RecordBatch.from_arrays([*(pa.nulls(1, pa.int64()),) * 3, pa.array([int(counts.sum())]), *blobs], names)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = Segments(percent)
         for batch in batches:
             sizes, nodes, seen = [], [], set()
-            makers, offers, waiting = [], [], 0
+            makers, prints, offers, waiting = [], [], [], 0
             for tokens in _sets(batch["text"], size):
                 sizes.append(len(tokens))
                 nodes.append(_node(tokens) if len(tokens) else None)
                 if len(tokens) and nodes[-1] not in seen:
                     seen.add(nodes[-1])
                     makers.append(nodes[-1])
+                    prints.append(_print(tokens))
                     offers.append(segments.offers(tokens))
                     waiting += len(offers[-1])
                     if waiting >= ROW_OFFERS:
-                        yield pack(makers, offers)
-                        makers, offers, waiting = [], [], 0
+                        yield pack(makers, prints, offers)
+                        makers, prints, offers, waiting = [], [], [], 0
             if offers:
-                yield pack(makers, offers)
+                yield pack(makers, prints, offers)
             none = pa.nulls(len(sizes), pa.binary())
             described = [batch["id"], pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64()), pa.nulls(len(sizes), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*described, none, none, none], names)
+            yield pa.RecordBatch.from_arrays([*described, none, none, none, none], names)
 
-    names = ["id", "n", "node", "made", "nodes", "counts", "offers"]
-    described = cut_lineage(texts.mapInArrow(describe, "id long, n long, node long, made long, nodes binary, counts binary, offers binary"))
+    names = ["id", "n", "node", "made", "nodes", "prints", "counts", "offers"]
+    described = cut_lineage(texts.mapInArrow(describe, "id long, n long, node long, made long, nodes binary, prints binary, counts binary, offers binary"))
     members = described.where("made is null").select("id", "n", "node")
     made = described.agg(F.coalesce(F.sum("made"), F.lit(0))).first()[0]
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-made // PART_OFFERS))
@@ -169,23 +223,24 @@ def link_texts(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                nodes, counts, hashes = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in (("nodes", np.int64), ("counts", np.int64), ("offers", np.uint64)))
-                nodes, part = np.repeat(nodes, counts), (hashes >> np.uint64(24)).astype(np.int64) % parts
-                order = np.lexsort((nodes, part))
-                some = np.split(order, np.flatnonzero(np.diff(part[order])) + 1)
-                blobs = [pa.array([each[own].tobytes() for own in some], pa.binary()) for each in (nodes, hashes)]
-                yield pa.RecordBatch.from_arrays([pa.array([int(part[own[0]]) for own in some]), *blobs], ["part", "nodes", "offers"])
+                nodes, prints, counts, hashes = (np.frombuffer(batch[name][row].as_py(), kind) for name, kind in kinds.items())
+                owners, part = np.repeat(np.arange(len(nodes)), counts), (hashes >> np.uint64(32)).astype(np.int64) % parts
+                order = np.lexsort((owners, part))
+                for own in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                    makers, times = np.unique(owners[own], return_counts=True)
+                    # Inside a part, half of a hash tells offers apart well enough; prints decide.
+                    found = (nodes[makers], prints.reshape(-1, 2)[makers], times, hashes[own].astype(np.uint32))
+                    yield pa.RecordBatch.from_arrays([pa.array([int(part[own[0]])]), *(pa.array([each.tobytes()]) for each in found)], ["part", *kinds])
+
+    kinds = {"nodes": np.int64, "prints": np.uint64, "counts": np.int64, "offers": np.uint64}
+    least = least_agreement(percent)
 
     def meet(group: pa.Table) -> pa.Table:
-        nodes, offers = (np.frombuffer(b"".join(v.as_py() for v in group[name]), np.int64) for name in ("nodes", "offers"))
-        order = np.lexsort((nodes, offers))
-        nodes, offers = nodes[order], offers[order]
-        heads = np.append(True, offers[1:] != offers[:-1])
-        hubs = nodes[np.maximum.accumulate(np.where(heads, np.arange(len(heads)), 0))]
-        pairs = np.unique(np.stack([nodes, hubs], 1)[nodes != hubs], axis=0)
+        nodes, prints, counts, offers = (np.frombuffer(b"".join(v.as_py() for v in group[name]), kind) for name, kind in (kinds | {"offers": np.uint32}).items())
+        pairs = _meetings(offers, np.repeat(nodes, counts), np.repeat(prints.reshape(-1, 2), counts, axis=0), least)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
-    meetings = described.where("made is not null").select("nodes", "counts", "offers").mapInArrow(deal, "part long, nodes binary, offers binary")
+    meetings = described.where("made is not null").select(*kinds).mapInArrow(deal, "part long, nodes binary, prints binary, counts binary, offers binary")
     met = connected_components(meetings.repartition(parts, "part").groupBy("part").applyInArrow(meet, "a long, b long"))
     groups = met.union(met.select("root", "root").distinct()).toDF("node", "hub")
     chosen = members.groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n")).join(groups, "node")

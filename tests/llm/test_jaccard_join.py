@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from acervo.llm import jaccard_join
@@ -54,7 +55,23 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(1, 200)} | {901: 900}
 
 
+def test_only_similar_prints_meet():
+    draw = np.random.default_rng(1)
+    tokens = draw.integers(1, 2**63, 3000, dtype=np.uint64)
+    # Nodes 0 to 2 share 90 % with each other, 3 and 4 only a passage of a fifth.
+    sets = [np.append(tokens[:950], tokens[1000 + 50 * i : 1050 + 50 * i]) for i in range(3)]
+    sets += [np.append(tokens[:200], tokens[1200 + 800 * i : 2000 + 800 * i]) for i in range(2)]
+    prints = np.stack([jaccard_join._print(tokens) for tokens in sets])
+    offers = np.repeat(np.uint64([7, 9]), 5)
+    least = jaccard_join.least_agreement(80)
+    assert 80 < least < 100
+    found = jaccard_join._meetings(offers, np.tile(np.arange(5), 2), np.tile(prints, (2, 1)), least)
+    assert found.tolist() == [[0, 1], [1, 2]]
+    assert jaccard_join._meetings(offers[:0], np.arange(0), prints[:0], least).shape == (0, 2)
+
+
 def test_matrix_of_a_large_group_stays_small(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "COMPARED", 8)
     monkeypatch.setattr(jaccard_join, "MATRIX_CELLS", 400)
     monkeypatch.setattr(jaccard_join, "PART_OFFERS", 50)
     monkeypatch.setattr(jaccard_join, "ROW_OFFERS", 30)
