@@ -16,7 +16,7 @@ from acervo.functions import extract_epoch_ms, month_key, safe_int, trim_spaces
 from acervo.operators.changes import replace_by_key
 from acervo.operators.graph import follow_edges
 from acervo.operators.sampling import stratified_sample
-from acervo.plans import checks, court, history, pipeline, reports
+from acervo.plans import chamber_reports, checks, court, history, pipeline, reports
 from acervo.plans import extract as extract_plan
 from acervo.plans import propensity
 from acervo.session import cut_lineage, fresh_dir, shared_root
@@ -565,3 +565,33 @@ def chamber_rate_adjusted_for_appeals(spark: SparkSession, tables_dir: str) -> D
 def panel_judgment_after_single_judge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often and how soon a chamber's single-judge decisions are followed by a panel judgment."""
     return reports.panel_follow_ups(gold(spark, tables_dir))
+
+
+# --- chambers -----------------------------------------------------------------------
+
+
+def build_crosswalk_from_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The crosswalk that the export's body names state, and where the one in force lacks it."""
+    cleaned = court.clean_decisions(court.dedup_decisions(read_decisions(spark, tables_dir)).drop("id_documento"))
+    return chamber_reports.crosswalk_from_names(cleaned, chambers(spark, tables_dir))
+
+
+def case_age_by_decision_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How old cases are when a single judge decides them, and when a panel does."""
+    return chamber_reports.case_age_by_type(gold(spark, tables_dir))
+
+
+def cases_after_former_chambers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which current chambers the cases of former civil chambers went on."""
+    valid, _ = valid_and_quarantine(spark, tables_dir)
+    return chamber_reports.cases_after_former_chambers(valid, chambers(spark, tables_dir))
+
+
+def chamber_rate_apart_from_judges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The single-judge share that each chamber would have with average judges."""
+    return chamber_reports.rate_apart_from_judges(gold(spark, tables_dir))
+
+
+def chamber_workload_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each chamber's decisions over twelve months, per judge and within its area."""
+    return chamber_reports.workload_by_month(gold(spark, tables_dir))
