@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from acervo.session import cut_lineage
+
 #: Bits of the component values in one posting segment.
 SEGMENT_BITS = 6
 #: Queries that are sent to the tasks at once; more queries take more passes.
@@ -81,7 +83,7 @@ def search(
     Rows with a null id, a null vector, or null or non-finite components take no part;
     rows that share the query's id count as the query itself. Queries travel to the
     vectors, at most about ``at_once`` in one pass, so nothing else moves but each
-    task's best.
+    task's best. Each of several passes is written before the next one starts.
     """
     rows = vectors.select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), is_query.alias("asks"))
     rows = rows.where(F.col("id").isNotNull() & usable(F.col("vector")))
@@ -118,6 +120,8 @@ def search(
                 )
 
         answers = rows.select("id", "vector").mapInArrow(answer, "query_id long, vec_id long, score long")
+        if passes > 1:
+            answers = cut_lineage(answers)  # lets go of this pass's queries
         found = answers if found is None else found.unionAll(answers)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
