@@ -3,19 +3,17 @@
 Pipeline:
 
 1. ``decision_stream`` reads raw records with the declared all-text schema
-   (no inference), a bounded number of files per micro-batch.
-2. ``survivors`` keeps, per trimmed document id, the record that the batch
+   (no inference), a bounded number of bytes per micro-batch.
+2. ``SurvivorSink`` keeps, per trimmed document id, the record that the batch
    treatment keeps (the first by the 11 extract columns, code point order,
-   nulls last) as a streaming ``min`` aggregate in update mode: the state lives
-   in Spark's state store, partial aggregation runs before the shuffle (an id
-   holding a third of the rows costs one row per task), and each micro-batch
-   emits the current survivor of every id it touched.
-3. ``SurvivorSink`` treats each micro-batch of survivors with the static
-   crosswalk and routes the rows to a valid sink and a quarantine sink, each
-   a log folder per batch id. A batch re-run after a restart writes a new
-   attempt folder with the same rows (batches replay deterministically), which
-   the latest-wins reading absorbs: no row counts twice or is lost, and nothing
-   is ever overwritten.
+   nulls last). Each micro-batch is reduced to one record per id and compared with
+   those logged so far for the same ids, so what is known lies in files and not
+   in memory, however many ids there are.
+3. Records that take over are treated with the static crosswalk and go to a valid
+   sink and a quarantine sink, each a log folder per batch id. A batch re-run after
+   a restart writes a new attempt folder with the same rows (batches replay
+   deterministically), which the latest-wins reading absorbs: no row counts twice or
+   is lost, and nothing is ever overwritten.
 
 The current result of an id is its entry from the latest batch in either sink,
 so a later, smaller record that displaces an earlier survivor (or moves it
@@ -36,49 +34,52 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from acervo.functions import month_key, percent, trim_spaces
+from acervo.operators.dedup import dedup_first
 from acervo.plans import court
 from acervo.sources.extract import EXPORT_COLUMNS, EXTRACT_COLUMNS
 from acervo.sources.versioned import VersionedTable
 from acervo.streaming import logs
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
+#: Files of one micro-batch, long texts included, which are never read. A larger file comes alone.
+BATCH_BYTES = 1 << 30
 
 
 def decision_stream(
-    spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, folder: str, file_pattern: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Raw decision records from Parquet files landing in ``folder``.
 
-    Every file counts, whatever its name, unless ``file_pattern`` picks some.
+    Every file counts, whatever its name, unless ``file_pattern`` picks some. A micro-batch
+    takes the waiting files up to ``BATCH_BYTES``, as each costs seconds however little it
+    holds; ``files_per_batch`` bounds their number instead.
     """
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(RAW_SCHEMA).option(*limit)
     if file_pattern:
         reader = reader.option("pathGlobFilter", file_pattern)
     return reader.parquet(folder)
 
 
-def survivors(raw: DataFrame) -> DataFrame:
-    """Current survivor per trimmed id (streaming aggregate, update mode)."""
-    order = F.struct(
-        *[x for c in EXTRACT_COLUMNS for x in (F.col(c).isNull().alias(f"{c}__nulo"), F.col(c))]
-    )
-    keyed = raw.select(trim_spaces(F.col("_id")).alias("__id"), *EXTRACT_COLUMNS)
-    best = keyed.groupBy("__id").agg(F.min(order).alias("__best"))
-    return best.select(*[F.col("__best")[c].alias(c) for c in EXTRACT_COLUMNS])
-
-
 @dataclass
 class SurvivorSink:
-    """Writes one micro-batch of survivors into the valid and quarantine logs, and what it changes."""
+    """Finds the records of one micro-batch that take over, and logs them and what they change."""
 
     root: str
     chambers: DataFrame
 
-    def changes(self, treated: DataFrame, batch_id: int) -> DataFrame:
+    def taking_over(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+        """One record per id: those of new ids, and those that rank before the ``earlier`` one."""
+        known = earlier.select("registro.*", F.lit(True))
+        records = batch.select(*EXTRACT_COLUMNS, F.lit(False).alias("__known")).union(known)
+        # Between equal records the known one stays, so a repeat changes nothing.
+        best = dedup_first(records, trim_spaces(F.col("_id")), [*EXTRACT_COLUMNS, F.desc("__known")])
+        return best.where(~F.col("__known")).select(*EXTRACT_COLUMNS)
+
+    def changes(self, treated: DataFrame, earlier: DataFrame) -> DataFrame:
         """Decisions and single-judge decisions that this batch adds to each reason, month and area, or takes from it."""
-        met = treated.select("id_documento").distinct()
-        replaced = latest_rows(treated.sparkSession, self.root, before=batch_id, ids=met)
-        signed = treated.select(*court.TREATED_COLUMNS, F.lit(1).alias("sign")).union(replaced.select("*", F.lit(-1)))
+        replaced = _of_ids(earlier, treated.select("id_documento")).select(*court.TREATED_COLUMNS, F.lit(-1))
+        signed = treated.select(*court.TREATED_COLUMNS, F.lit(1).alias("sign")).union(replaced)
         single = F.col("sign") * (F.col("tipo_decisao") == "MONOCRATICA").cast("int")
         return (
             signed.groupBy("motivo_invalido", month_key(F.col("data_movimento")).alias("mes"), "area")
@@ -87,17 +88,20 @@ class SurvivorSink:
         )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        treated = court.resolved_decisions(batch, self.chambers, dedup=False)
-        treated = treated.select(*court.TREATED_COLUMNS)
-        treated = treated.withColumn("lote", F.lit(batch_id).cast("bigint")).persist()
+        ids = batch.select(trim_spaces(F.col("_id")).alias("id_documento"))
+        earlier = latest_rows(batch.sparkSession, self.root, before=batch_id, ids=ids).persist()
+        records = self.taking_over(batch, earlier).withColumn("registro", F.struct(*EXTRACT_COLUMNS))
+        treated = court.resolved_decisions(records, self.chambers, dedup=False, carry=("registro",))
+        treated = treated.select(*LOGGED_COLUMNS, F.lit(batch_id).cast("bigint").alias("lote")).persist()
         try:
             folder = logs.attempt_folder(batch_id)
             invalid = F.col("motivo_invalido").isNotNull()
             treated.where(~invalid).write.mode("errorifexists").parquet(f"{self.root}/valid/{folder}")
             treated.where(invalid).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{folder}")
-            logs.write_whole(self.changes(treated, batch_id), f"{self.root}/changes/{folder}")
+            logs.write_whole(self.changes(treated, earlier), f"{self.root}/changes/{folder}")
         finally:
             treated.unpersist()
+            earlier.unpersist()
 
 
 def run_stream(
@@ -106,17 +110,16 @@ def run_stream(
     chambers: DataFrame,
     output: str,
     file_pattern: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> None:
     """Process every file available in ``folder`` and stop (``availableNow``).
 
     Progress lives in ``output/_checkpoint``: calling again with the same
     ``output`` resumes where the previous run stopped.
     """
-    best = survivors(decision_stream(spark, folder, file_pattern, files_per_batch))
+    records = decision_stream(spark, folder, file_pattern, files_per_batch).select(*EXTRACT_COLUMNS)
     query = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(SurvivorSink(output, chambers))
+        records.writeStream.foreachBatch(SurvivorSink(output, chambers))
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -131,8 +134,11 @@ TREATED = (
     "id_documento string, cod_doc bigint, processo_cnj string, classe string, "
     "grupo_classe string, tipo_decisao string, data_movimento date, orgao_original string, "
     "orgao_julgador string, area string, veio_de_nome_antigo boolean, cod_relator int, "
-    "motivo_invalido string, lote bigint"
+    "motivo_invalido string, lote bigint, "
+    f"registro struct<{', '.join(f'`{name}`: string' for name in EXTRACT_COLUMNS)}>"
 )
+#: A treated decision and the raw record that it comes from.
+LOGGED_COLUMNS = (*court.TREATED_COLUMNS, "registro")
 CHANGES = "motivo_invalido string, mes string, area string, decisoes bigint, monocraticas bigint"
 
 
@@ -142,10 +148,22 @@ def _base(spark: SparkSession, output: str) -> tuple[DataFrame | None, int]:
     latest = table.latest()
     if latest is None:
         return None, -1
-    return table.read().select(*court.TREATED_COLUMNS, "lote"), int(latest.fingerprint)
+    return table.read().select(*LOGGED_COLUMNS, "lote"), int(latest.fingerprint)
+
 
+def _of_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose decision is among ``ids``."""
+    wanted = ids.select(F.col("id_documento").alias("__wanted")).distinct()
+    return rows.join(wanted, rows["id_documento"].eqNullSafe(wanted["__wanted"]), "left_semi")
 
-def latest_rows(spark: SparkSession, output: str, before: int | None = None, ids: DataFrame | None = None) -> DataFrame:
+
+def latest_rows(
+    spark: SparkSession,
+    output: str,
+    before: int | None = None,
+    ids: DataFrame | None = None,
+    columns: tuple[str, ...] = LOGGED_COLUMNS,
+) -> DataFrame:
     """Each id's row from the latest batch that wrote it, in either sink.
 
     They come from the compacted base, if any, and the batches after it; ``before`` leaves
@@ -157,22 +175,22 @@ def latest_rows(spark: SparkSession, output: str, before: int | None = None, ids
     log = None
     for name in ("valid", "quarantine"):
         part = logs.read_log(spark, f"{output}/{name}", TREATED).where(F.col("batch") > covered)
-        part = part.select(*court.TREATED_COLUMNS, "lote")
+        part = part.select(*columns, "lote")
         log = part if log is None else log.union(part)
     if before is not None:
         log = log.where(F.col("lote") < before)
     if base is not None:
-        log = base.union(log)
+        log = base.select(*columns, "lote").union(log)
     if ids is not None:
-        log = log.join(ids, "id_documento", "left_semi")
-    row = F.struct(*court.TREATED_COLUMNS)
+        log = _of_ids(log, ids)
+    row = F.struct(*columns)
     latest = log.groupBy("id_documento").agg(F.max_by(row, "lote").alias("__row"))
-    return latest.select(*[F.col("__row")[c].alias(c) for c in court.TREATED_COLUMNS])
+    return latest.select(*[F.col("__row")[c].alias(c) for c in columns])
 
 
 def current_treated(spark: SparkSession, output: str) -> DataFrame:
     """Each decision as it stands after all batches so far."""
-    return latest_rows(spark, output)
+    return latest_rows(spark, output, columns=tuple(court.TREATED_COLUMNS))
 
 
 def compact(spark: SparkSession, output: str) -> int | None:
@@ -184,7 +202,7 @@ def compact(spark: SparkSession, output: str) -> int | None:
     last = logs.read_log(spark, f"{output}/changes", CHANGES).agg(F.max("batch")).first()[0]
     if last is None:
         return None
-    current = current_treated(spark, output).withColumn("lote", F.lit(last).cast("bigint"))
+    current = latest_rows(spark, output).withColumn("lote", F.lit(last).cast("bigint"))
     VersionedTable(spark, f"{output}/base", "stream.base").write(current, operation="COMPACT", fingerprint=str(last))
     return last
 

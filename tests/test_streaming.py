@@ -81,3 +81,38 @@ def test_stream_job_reads_a_table_stored_as_parts(spark, small_tables, workdir):
     got = stream_jobs.stream_rate_by_area(spark, tables)
     want = reports.rate_by_area(jobs.gold(spark, small_tables))
     assert _rows(got) == _rows(want)
+
+
+def _parts(spark, small_tables, workdir, count):
+    """The decision table dealt to ``count`` small files; returns the tables folder."""
+    import shutil
+
+    tables = os.path.join(workdir, "tables")
+    os.makedirs(tables)
+    rows = spark.read.parquet(os.path.join(small_tables, "fonte_decisoes.parquet"))
+    rows.repartition(count).write.parquet(os.path.join(tables, "fonte_decisoes.parquet"))
+    shutil.copy(os.path.join(small_tables, "camaras_depara.parquet"), os.path.join(tables, "camaras_depara.parquet"))
+    return tables
+
+
+def _batches(output):
+    return sum(name.startswith("batch=") for name in os.listdir(os.path.join(output.removeprefix("file:"), "valid")))
+
+
+def test_small_files_share_a_batch_and_boundaries_change_nothing(spark, small_tables, workdir, monkeypatch):
+    from acervo.streaming import jobs as stream_jobs
+
+    tables = _parts(spark, small_tables, workdir, 3)
+    want = _rows(jobs.treated(spark, tables))
+    output = stream_jobs.stream_decisions(spark, tables)
+    assert _batches(output) == 1
+    assert _rows(decisions.current_treated(spark, output)) == want
+    one_by_one = os.path.join(workdir, "one-by-one")
+    landed = os.path.join(tables, "fonte_decisoes.parquet")
+    decisions.run_stream(spark, landed, jobs.chambers(spark, tables), one_by_one, files_per_batch=1)
+    assert _batches(one_by_one) == 3
+    assert _rows(decisions.current_treated(spark, one_by_one)) == want
+    monkeypatch.setattr(decisions, "BATCH_BYTES", 1)  # a larger file still comes, alone
+    tight = stream_jobs.stream_decisions(spark, tables)
+    assert _batches(tight) == 3
+    assert _rows(decisions.current_treated(spark, tight)) == want
