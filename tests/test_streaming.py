@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
-from acervo.plans import court, jobs
+from acervo.plans import court, jobs, reports
 from acervo.streaming import decisions
 
 
@@ -116,3 +118,19 @@ def test_small_files_share_a_batch_and_boundaries_change_nothing(spark, small_ta
     tight = stream_jobs.stream_decisions(spark, tables)
     assert _batches(tight) == 3
     assert _rows(decisions.current_treated(spark, tight)) == want
+
+
+@pytest.fixture(scope="module")
+def streamed(spark, small_tables):
+    """A stream over three small files, and the treated table that it must equal."""
+    from acervo.streaming import jobs as stream_jobs
+
+    tables = _parts(spark, small_tables, tempfile.mkdtemp(prefix="acervo-test-"), 3)
+    return stream_jobs.stream_decisions(spark, tables), jobs.treated(spark, tables)
+
+
+def test_quarantine_counts_take_one_batch_for_small_files(spark, streamed):
+    output, treated = streamed
+    assert _batches(output) == 1
+    want = reports.quarantine_reason_counts(treated).drop("share_pct")
+    assert _rows(decisions.quarantine_counts(spark, output)) == _rows(want)
