@@ -134,3 +134,10 @@ def test_quarantine_counts_take_one_batch_for_small_files(spark, streamed):
     assert _batches(output) == 1
     want = reports.quarantine_reason_counts(treated).drop("share_pct")
     assert _rows(decisions.quarantine_counts(spark, output)) == _rows(want)
+
+
+def test_rates_by_area_take_one_batch_for_small_files(spark, streamed):
+    output, treated = streamed
+    assert _batches(output) == 1
+    want = reports.rate_by_area(court.build_gold(court.quarantine_decisions(treated)[0]))
+    assert _rows(decisions.rate_by_area(spark, output)) == _rows(want)
