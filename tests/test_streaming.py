@@ -141,3 +141,10 @@ def test_rates_by_area_take_one_batch_for_small_files(spark, streamed):
     assert _batches(output) == 1
     want = reports.rate_by_area(court.build_gold(court.quarantine_decisions(treated)[0]))
     assert _rows(decisions.rate_by_area(spark, output)) == _rows(want)
+
+
+def test_rates_by_month_take_one_batch_for_small_files(spark, streamed):
+    output, treated = streamed
+    assert _batches(output) == 1
+    want = reports.rate_by_month(court.build_gold(court.quarantine_decisions(treated)[0]))
+    assert _rows(decisions.rate_by_month(spark, output)) == _rows(want)
