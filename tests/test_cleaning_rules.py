@@ -181,3 +181,17 @@ def test_scalar_helpers(spark):
     assert out[0].t == "ª º ° CAO ß" and out[0].code == 12 and out[0].pct == 0.5
     assert out[1].t == "e" and out[1].code is None and out[1].pct == 33.3
     assert out[2].t is None and out[2].code is None and out[2].pct is None
+
+
+def test_cleaned_classes_can_be_written_and_named(spark, workdir):
+    # Made-up rows; "Classe" and "classe" differ in case only.
+    from acervo.plans import jobs
+
+    rows = [dict(BASE, _id="a", Classe=" apelação"), dict(BASE, _id="b", Classe=None)]
+    schema = ", ".join(f"`{name}` string" for name in EXTRACT_COLUMNS)
+    spark.createDataFrame([[row[name] for name in EXTRACT_COLUMNS] for row in rows], schema).write.parquet(f"{workdir}/fonte_decisoes.parquet")
+    found = jobs.normalize_class(spark, workdir)
+    found.write.parquet(f"{workdir}/classes")
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+    written = found.sparkSession.read.parquet(f"{workdir}/classes").select("_id", "Classe", "classe", "grupo_classe")
+    assert sorted(map(tuple, written.collect())) == [("a", " apelação", "APELACAO", "APELACAO"), ("b", None, None, "OUTRAS CLASSES")]
