@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 21
+#: Words are hashed in pieces of about so many bytes, as each byte takes some 40 bytes of memory meanwhile.
+_HASHED_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 _PUNCTUATION = np.array([chr(i).isprintable() and not chr(i).isalnum() for i in range(128)] + [False] * 128)
@@ -112,9 +114,15 @@ def split_words(texts: pa.Array, lower: bool = False, punctuation: bool = True,
     first = np.searchsorted(starts, offsets)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, first, data)
-    # A word's sum also runs over the white space behind it, whose codes are 0.
-    reach = np.diff(np.append(starts, len(data)))
-    place = np.arange(starts[0], len(data)) - np.repeat(starts, reach)
-    codes = table[data[starts[0] :]]
-    codes *= _powers_to(int(reach.max()))[place]
-    return Words(mix(np.add.reduceat(codes, starts - starts[0])), starts, first, data)
+    hashes = np.empty(len(starts), np.uint64)
+    cuts = np.append(np.unique(np.searchsorted(starts, np.arange(starts[0], starts[-1] + 1, _HASHED_BYTES))), len(starts))
+    edges = np.append(starts, len(data))
+    for some in map(slice, cuts[:-1], cuts[1:]):
+        # A word's sum also runs over the white space behind it, whose codes are 0.
+        own, begin, end = starts[some], edges[some.start], edges[some.stop]
+        reach = np.diff(np.append(own, end))
+        place = np.arange(begin, end) - np.repeat(own, reach)
+        codes = table[data[begin:end]]
+        codes *= _powers_to(int(reach.max()))[place]
+        hashes[some] = np.add.reduceat(codes, own - begin)
+    return Words(mix(hashes), starts, first, data)
