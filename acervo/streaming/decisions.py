@@ -68,18 +68,22 @@ class SurvivorSink:
     root: str
     chambers: DataFrame
 
-    def taking_over(self, batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    def taking_over(self, batch: DataFrame, earlier: DataFrame | None) -> DataFrame:
         """One record per id: those of new ids, and those that rank before the ``earlier`` one."""
+        if earlier is None:
+            return dedup_first(batch.select(*EXTRACT_COLUMNS), trim_spaces(F.col("_id")), EXTRACT_COLUMNS)
         known = earlier.select("registro.*", F.lit(True))
         records = batch.select(*EXTRACT_COLUMNS, F.lit(False).alias("__known")).union(known)
         # Between equal records the known one stays, so a repeat changes nothing.
         best = dedup_first(records, trim_spaces(F.col("_id")), [*EXTRACT_COLUMNS, F.desc("__known")])
         return best.where(~F.col("__known")).select(*EXTRACT_COLUMNS)
 
-    def changes(self, treated: DataFrame, earlier: DataFrame) -> DataFrame:
+    def changes(self, treated: DataFrame, earlier: DataFrame | None) -> DataFrame:
         """Decisions and single-judge decisions that this batch adds to each reason, month and area, or takes from it."""
-        replaced = _of_ids(earlier, treated.select("id_documento")).select(*court.TREATED_COLUMNS, F.lit(-1))
-        signed = treated.select(*court.TREATED_COLUMNS, F.lit(1).alias("sign")).union(replaced)
+        signed = treated.select(*court.TREATED_COLUMNS, F.lit(1).alias("sign"))
+        if earlier is not None:
+            replaced = _of_ids(earlier, treated.select("id_documento"))
+            signed = signed.union(replaced.select(*court.TREATED_COLUMNS, F.lit(-1)))
         single = F.col("sign") * (F.col("tipo_decisao") == "MONOCRATICA").cast("int")
         return (
             signed.groupBy("motivo_invalido", month_key(F.col("data_movimento")).alias("mes"), "area")
@@ -90,7 +94,8 @@ class SurvivorSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         ids = batch.select(trim_spaces(F.col("_id")).alias("id_documento"))
         earlier = latest_rows(batch.sparkSession, self.root, before=batch_id, ids=ids).persist()
-        records = self.taking_over(batch, earlier).withColumn("registro", F.struct(*EXTRACT_COLUMNS))
+        met = None if earlier.isEmpty() else earlier  # a first batch, or new decisions only: nothing to compare with
+        records = self.taking_over(batch, met).withColumn("registro", F.struct(*EXTRACT_COLUMNS))
         treated = court.resolved_decisions(records, self.chambers, dedup=False, carry=("registro",))
         treated = treated.select(*LOGGED_COLUMNS, F.lit(batch_id).cast("bigint").alias("lote")).persist()
         try:
@@ -98,7 +103,7 @@ class SurvivorSink:
             invalid = F.col("motivo_invalido").isNotNull()
             treated.where(~invalid).write.mode("errorifexists").parquet(f"{self.root}/valid/{folder}")
             treated.where(invalid).write.mode("errorifexists").parquet(f"{self.root}/quarantine/{folder}")
-            logs.write_whole(self.changes(treated, earlier), f"{self.root}/changes/{folder}")
+            logs.write_whole(self.changes(treated, met), f"{self.root}/changes/{folder}")
         finally:
             treated.unpersist()
             earlier.unpersist()

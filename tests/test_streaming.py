@@ -148,3 +148,18 @@ def test_rates_by_month_take_one_batch_for_small_files(spark, streamed):
     assert _batches(output) == 1
     want = reports.rate_by_month(court.build_gold(court.quarantine_decisions(treated)[0]))
     assert _rows(decisions.rate_by_month(spark, output)) == _rows(want)
+
+
+def test_only_batches_that_meet_known_decisions_are_compared(spark, small_tables, workdir, monkeypatch):
+    landing, output = os.path.join(workdir, "landing"), os.path.join(workdir, "out")
+    os.makedirs(landing)
+    compared, changes = [], decisions.SurvivorSink.changes
+    monkeypatch.setattr(
+        decisions.SurvivorSink, "changes", lambda self, treated, earlier: compared.append(earlier is not None) or changes(self, treated, earlier)
+    )
+    rows = pq.read_table(os.path.join(small_tables, "fonte_decisoes.parquet"))
+    for name in ("first", "again"):
+        pq.write_table(rows, os.path.join(landing, f"{name}.parquet"))
+        decisions.run_stream(spark, landing, jobs.chambers(spark, small_tables), output)
+    assert compared == [False, True]
+    assert _rows(decisions.current_treated(spark, output)) == _rows(jobs.treated(spark, small_tables))
