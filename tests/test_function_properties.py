@@ -147,3 +147,15 @@ def test_percent_rounds_exact_halves_up(spark):
         exact = Fraction(1000 * m, d)
         want = (exact + Fraction(1, 2)).numerator // (exact + Fraction(1, 2)).denominator / 10
         assert p == want, (m, d, p, want)
+
+
+def test_only_runs_of_whitespace_are_replaced():
+    import itertools
+    import re
+
+    from acervo.functions import text
+
+    for length in range(1, 6):
+        for given in map("".join, itertools.product("a \t\n", repeat=length)):
+            assert re.sub(text._SPACE_RUN, " ", given) == re.sub("[ \t\n\f\r]+", " ", given)
+    assert not re.search(text._SPACE_RUN, "single spaces stay as they are")
