@@ -159,3 +159,11 @@ def test_only_runs_of_whitespace_are_replaced():
         for given in map("".join, itertools.product("a \t\n", repeat=length)):
             assert re.sub(text._SPACE_RUN, " ", given) == re.sub("[ \t\n\f\r]+", " ", given)
     assert not re.search(text._SPACE_RUN, "single spaces stay as they are")
+
+
+def test_upper_case_looks_for_the_sharp_s_without_going_through_all_letters(spark):
+    from acervo.functions.text import upper_text
+
+    assert "translate" not in str(upper_text(F.col("x")))
+    row = spark.createDataFrame([("Straße é",)], "x string").select(upper_text(F.col("x"))).first()
+    assert row[0] == "STRAẞE É"
