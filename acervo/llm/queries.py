@@ -75,7 +75,7 @@ def find_benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def score_language_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log10 probability of all documents under a model of those outside the held-out tenth."""
     documents = table(spark, tables_dir, "documents").select("doc_id", "text")
-    model = katz.learn(documents.where(~held_out(10, 0)))
+    model = katz.learn(documents, where=~held_out(10, 0), key="doc_id")
     return katz.score_texts(documents, model).select(
         "doc_id", held_out(10, 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )

@@ -77,3 +77,21 @@ def test_scores_equal_brute_force_with_good_turing_discounts(spark):
     got = katz.score_texts(frame(list(enumerate(texts))), katz.learn(frame(list(enumerate(texts[:300])))))
     want = brute_force(texts[:300], enumerate(texts))
     assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(want)
+
+
+def test_texts_given_to_learn_score_like_others(spark, monkeypatch):
+    # Made-up texts in small blocks and parts, with null, empty and repeated rows, and with contexts that only frequent words follow.
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 2000)
+    monkeypatch.setattr(katz, "PART_KEYS", 500)
+    draw = random.Random(9)
+    texts = [" ".join(f"w{int(draw.paretovariate(0.8))}" for _ in range(draw.randint(0, 40))) for _ in range(400)] + ["often seen"] * 9 + ["often w1", None, ""]
+    rows = [(i, text, i % 4 > 0) for i, text in enumerate(texts)] + [(None, "w1 w2", None), (5, texts[5], True)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, learned boolean").repartition(3).cache()
+    model = katz.learn(docs, where=docs.learned, key="doc_id")
+    got = katz.score_texts(docs, model)
+    assert got.count() == len(rows)
+    want = brute_force([text for _, text, learned in rows if learned], [(i, text) for i, text, _ in rows])
+    assert {r.doc_id: r.score for r in got.collect()} == pytest.approx(want)
+    plain = lambda scores: sorted(map(tuple, scores.collect()), key=lambda row: (row[0] is None, row))
+    for one, other in zip(plain(got), plain(katz.score_texts(docs.select("*"), model)), strict=True):
+        assert one == pytest.approx(other)
