@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from acervo.llm.words import Words, split_blocks, split_words, text_buffers
+from acervo.session import cut_lineage
 
 DEPTHS = (1, 2, 4, 8)
 #: Suffixes that one part of the tree should hold at most.
@@ -187,7 +188,8 @@ def remove_repeats(
     counts as empty; shorter texts stay whole. Rows that repeat an id and a text
     are one document and stay alike. White space before kept words stays as it was.
     """
-    repeats = find_repeats(docs, size, key, text, part_suffixes).withColumnRenamed("starts", "_starts")
+    # Written first, so that the suffixes' shuffle files are gone before texts are shuffled.
+    repeats = cut_lineage(find_repeats(docs, size, key, text, part_suffixes), release=True).withColumnRenamed("starts", "_starts")
     names = [name for name in docs.columns if name not in ("n_words", "n_removed", "removed")]
     joined = _with_ids(docs.select(names), key, text).join(repeats, ["_id", "_mark"], "left").select(*names, "_starts")
     spans = pa.list_(pa.struct([("first", pa.int64()), ("until", pa.int64())]))

@@ -1,5 +1,7 @@
 import random
 import re
+import time
+from pathlib import Path
 
 import pytest
 
@@ -41,3 +43,19 @@ def test_equals_brute_force(spark, part):
     assert sorted(((r.doc_id, " ".join(WORD.findall(r.text)), r.n_words) for r in got), key=key) == want
     assert all(r.n_removed == sum(span.until - span.first for span in r.removed) for r in got)
     assert substring_dedup.remove_repeats(docs.limit(0), 6).count() == 0
+
+
+def test_suffixes_leave_no_shuffle_files(spark):
+    # Made-up texts of one-letter words, which take far less disk than a hash for each word.
+    draw, count = random.Random(6), 400_000
+    docs = spark.createDataFrame([(i, " ".join(draw.choices("abcdefghij", k=count // 40))) for i in range(40)], "doc_id long, text string").repartition(3)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    files = lambda: {path: path.stat().st_size for folder in folders for path in Path(folder).rglob("shuffle_*.data")}
+    earlier = files()
+    assert substring_dedup.remove_repeats(docs).agg({"n_words": "sum"}).first()[0] == count
+    for _ in range(20):  # files are removed in the background
+        left = sum(size for path, size in files().items() if path not in earlier)
+        if left < 4 * count:
+            break
+        time.sleep(0.5)
+    assert 0 < left < 4 * count
