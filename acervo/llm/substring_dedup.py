@@ -34,6 +34,8 @@ PART_SUFFIXES = 4_000_000
 #: Counters for each prefix length.
 BINS = 1 << 12
 BLOCK_BYTES = 1 << 23
+#: Suffixes are hashed and looked up in pieces of so many, which keeps what a task holds near its input's size.
+PIECE = 1 << 17
 FIRST_ID = -(2**63)
 
 
@@ -74,27 +76,48 @@ def _restore(raw: bytes, count: int) -> np.ndarray:
     return np.frombuffer(raw, f"u{len(raw) // count}").astype(np.uint64).view(np.int64)
 
 
+def _pieces(count: int) -> Iterator[slice]:
+    return (slice(begin, min(begin + PIECE, count)) for begin in range(0, count, PIECE))
+
+
+def _runs(words: Words, size: int, at: np.ndarray) -> np.ndarray:
+    """Hashes of the runs of ``size`` words that start ``at`` ascending places."""
+    return words.runs(size, at[0], at[-1] + 1)[at - at[0]]
+
+
 def _parts(words: Words, size: int, at: np.ndarray, paths: np.ndarray, totals: np.ndarray, parts: int, limit: int) -> np.ndarray:
     """The part of the tree that each suffix belongs to."""
     chosen, open_ = paths.copy(), np.ones(len(at), bool)
     for row, depth in enumerate(DEPTHS):
-        prefixes = words.runs(min(depth, size))[at]
-        bins = prefixes % np.uint64(BINS)
+        bins = _runs(words, min(depth, size), at) % np.uint64(BINS)
         fits = open_ & (totals[row][bins.astype(np.int64)] <= limit)
         chosen[fits] = bins[fits] + np.uint64(row * BINS)
         open_ &= ~fits
     return ((chosen * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
 
 
+def _repeated(paths: np.ndarray) -> np.ndarray:
+    """The values that occur more than once, ascending; ``paths`` is sorted in place."""
+    paths.sort()
+    again = paths[1:][paths[1:] == paths[:-1]]
+    return again[np.append(True, again[1:] != again[:-1])] if len(again) else again
+
+
+def _among(paths: np.ndarray, repeated: np.ndarray) -> np.ndarray:
+    """Where the ascending values ``repeated`` lie in ``paths``."""
+    found = [np.zeros(0, np.int64)]
+    for some in _pieces(len(paths) if len(repeated) else 0):
+        nearest = np.minimum(np.searchsorted(repeated, paths[some]), len(repeated) - 1)
+        found.append(some.start + np.flatnonzero(repeated[nearest] == paths[some]))
+    return np.concatenate(found)
+
+
 def _later(paths: np.ndarray, *order: np.ndarray) -> np.ndarray:
     """Where suffixes lie that agree with an earlier one (``order``: least significant first)."""
-    ranked = np.argsort(paths, kind="stable")
-    same = np.append(False, paths[ranked[1:]] == paths[ranked[:-1]])
-    shared = ranked[same | np.append(same[1:], False)]
-    shared = shared[np.lexsort((*(each[shared] for each in order), paths[shared]))]
-    head = np.append(True, paths[shared[1:]] != paths[shared[:-1]])
-    first = shared[np.maximum.accumulate(np.where(head, np.arange(len(shared)), 0))] if len(shared) else shared
-    return shared[np.any([each[shared] != each[first] for each in order], axis=0)] if len(shared) else shared
+    ranked = np.lexsort((*order, paths))
+    head = np.append(True, paths[ranked[1:]] != paths[ranked[:-1]])[: len(ranked)]
+    first = ranked[np.maximum.accumulate(np.where(head, np.arange(len(ranked)), 0))]
+    return ranked[np.any([each[ranked] != each[first] for each in order], axis=0)]
 
 
 def find_repeats(
@@ -106,50 +129,65 @@ def find_repeats(
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-int(totals[0].sum()) // part_suffixes))
     limit = part_suffixes // 8  # several prefixes share a part
 
+    def pack(words: Words, ids: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+        at = words.inside(size)
+        if not len(at):
+            return
+        owners = np.repeat(np.arange(len(ids), dtype=np.int32), np.maximum(np.diff(words.first) - size + 1, 0))
+        paths, starts, part = np.empty(len(at), np.uint64), np.empty(len(at), np.int32), np.empty(len(at), np.int32)
+        for some in _pieces(len(at)):
+            paths[some] = _runs(words, size, at[some])
+            starts[some] = at[some] - words.first[owners[some]]
+            part[some] = _parts(words, size, at[some], paths[some], totals, parts, limit)
+        del words, at
+        shared = _among(paths, _repeated(paths.copy()))
+        part[shared[_later(paths[shared], starts[shared], ids[owners[shared]])]] = -1
+        order = np.argsort(part, kind="stable")
+        for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+            heads = np.flatnonzero(np.append(True, np.diff(owners[some]) != 0))
+            found, counts = owners[some[heads]], np.diff(np.append(heads, len(some)))
+            gaps = np.diff(starts[some], prepend=0)  # small numbers, which shuffles store in few bytes
+            gaps[heads] = starts[some[heads]]
+            known = part[some[0]] < 0  # repeats already, so they only pass through
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array([int(part[some[0]]) if not known else int(paths[some].sum()) % parts]), pa.array([known]),
+                    *(pa.array([each.tobytes()], pa.binary()) for each in (
+                        marks[found].astype(np.uint32), paths[some] if not known else paths[:0],
+                    )),
+                    *(pa.array([_shrink(each)], pa.binary()) for each in (np.diff(ids[found], prepend=0), counts, gaps)),
+                ],
+                ["part", "known", "marks", "paths", "ids", "counts", "gaps"],
+            )
+
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, end in split_blocks(batch.column(0), BLOCK_BYTES):
-                words = split_words(batch.column(0)[begin:end])
-                at = words.inside(size)
-                if not len(at):
-                    continue
                 ids, marks = batch["_id"].to_numpy()[begin:end], batch["_mark"].to_numpy()[begin:end]
-                owners = words.owners()[at]
-                starts, paths = at - words.first[owners], words.runs(size)[at]
-                later = _later(paths, starts, ids[owners])
-                kept = np.ones(len(at), bool)
-                kept[later] = False
-                part = np.where(kept, _parts(words, size, at, paths, totals, parts, limit), -1)
-                order = np.argsort(part, kind="stable")
-                for some in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
-                    heads = np.flatnonzero(np.append(True, np.diff(owners[some]) != 0))
-                    found, counts = owners[some[heads]], np.diff(np.append(heads, len(some)))
-                    gaps = np.diff(starts[some], prepend=0)  # small numbers, which shuffles store in few bytes
-                    gaps[heads] = starts[some[heads]]
-                    known = part[some[0]] < 0  # repeats already, so they only pass through
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([int(part[some[0]]) if not known else begin % parts]), pa.array([known]),
-                            *(pa.array([each.tobytes()], pa.binary()) for each in (
-                                marks[found].astype(np.uint32), paths[some] if not known else paths[:0],
-                            )),
-                            *(pa.array([_shrink(each)], pa.binary()) for each in (np.diff(ids[found], prepend=0), counts, gaps)),
-                        ],
-                        ["part", "known", "marks", "paths", "ids", "counts", "gaps"],
-                    )
+                yield from pack(split_words(batch.column(0)[begin:end]), ids, marks)
 
     def resolve(group: pa.Table) -> pa.Table:
-        found = []
-        for rows in group.to_pylist():
-            marks = np.frombuffer(rows["marks"], np.uint32)
-            ids, counts = np.cumsum(_restore(rows["ids"], len(marks))), _restore(rows["counts"], len(marks))
-            gaps = _restore(rows["gaps"], counts.sum())
-            heads = np.cumsum(counts) - counts
-            starts = np.cumsum(gaps)
-            starts -= np.repeat(starts[heads] - gaps[heads], counts)
-            found.append((np.repeat(ids, counts), np.repeat(marks, counts), starts.astype(np.int32), np.frombuffer(rows["paths"], np.uint64)))
-        known = [row for row in found if not len(row[3])]
-        ids, marks, starts, paths = map(np.concatenate, zip(*(row for row in found if len(row[3])), (np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.uint64))))
+        """Only suffixes whose hash occurs again are unpacked, as most occur once."""
+        rows = [[value.as_buffer() for value in row] for row in zip(*(group[name] for name in ("paths", "ids", "marks", "counts", "gaps")))]
+        hashes = [np.frombuffer(row[0], np.uint64) for row in rows]
+        repeated = _repeated(np.concatenate(hashes))
+        new, known = [], []
+        for paths, (_, ids, marks, counts, gaps) in zip(hashes, rows):
+            at = _among(paths, repeated)
+            if len(paths) and not len(at):
+                continue
+            marks = np.frombuffer(marks, np.uint32)
+            ids, counts = np.cumsum(_restore(ids, len(marks))), _restore(counts, len(marks))
+            ends = np.cumsum(counts)
+            starts = np.cumsum(_restore(gaps, ends[-1]))
+            before = np.append(0, starts[ends[:-1] - 1])  # gaps are summed over all documents
+            if not len(paths):  # repeats already
+                at = np.arange(ends[-1])
+            owners = np.searchsorted(ends, at, "right")
+            found = ids[owners], marks[owners], (starts[at] - before[owners]).astype(np.int32)
+            (new if len(paths) else known).append((*found, paths[at] if len(paths) else paths))
+        none = np.zeros(0, np.int64), np.zeros(0, np.uint32), np.zeros(0, np.int32), np.zeros(0, np.uint64)
+        ids, marks, starts, paths = map(np.concatenate, zip(none, *new))
         later = _later(paths, starts, ids)
         ids, marks, starts = (np.concatenate([each[later], *(row[i] for row in known)]) for i, each in enumerate((ids, marks, starts)))
         home = ids % parts
@@ -195,18 +233,18 @@ def remove_repeats(
     spans = pa.list_(pa.struct([("first", pa.int64()), ("until", pa.int64())]))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, removed, counts, gone = [], [], np.zeros(len(batch), np.int64), np.zeros(len(batch), np.int64)
-            for begin, end in split_blocks(batch[text]):
-                words = split_words(batch[text][begin:end])
-                buffer, offsets = text_buffers(batch[text][begin:end])
+        for whole in batches:
+            for begin, end in split_blocks(whole[text]):
+                batch = whole.slice(begin, end - begin)
+                words = split_words(batch[text])
+                buffer, offsets = text_buffers(batch[text])
                 raw, offsets = buffer[offsets[0] : offsets[-1]].tobytes(), offsets - offsets[0]
-                counts[begin:end] = np.diff(words.first)
-                for i in range(end - begin):
-                    starts = batch["_starts"][begin + i].values
+                texts, removed, counts, gone = [], [], np.diff(words.first), np.zeros(len(batch), np.int64)
+                for i in range(len(batch)):
+                    starts = batch["_starts"][i].values
                     content, spans_here = raw[offsets[i] : offsets[i + 1]], []
                     if starts is not None:
-                        edges = np.zeros(counts[begin + i] + 1, np.int64)
+                        edges = np.zeros(counts[i] + 1, np.int64)
                         np.add.at(edges, starts.to_numpy(), 1)
                         np.add.at(edges, starts.to_numpy() + size, -1)
                         turns = np.flatnonzero(np.diff(np.concatenate([[0], np.cumsum(edges) > 0, [0]]).astype(np.int64)))
@@ -216,13 +254,13 @@ def remove_repeats(
                             pieces.append(content[at : places[first]])
                             at = places[until]
                             spans_here.append({"first": first, "until": until})
-                            gone[begin + i] += until - first
+                            gone[i] += until - first
                         content = b"".join([*pieces, content[at:]])
                     texts.append(content.decode())
                     removed.append(spans_here)
-            columns = {name: batch[name] for name in names} | {text: pa.array(texts, pa.string())}
-            columns |= {"n_words": pa.array(counts), "n_removed": pa.array(gone), "removed": pa.array(removed, spans)}
-            yield pa.RecordBatch.from_pydict(columns)
+                columns = {name: batch[name] for name in names} | {text: pa.array(texts, pa.string())}
+                columns |= {"n_words": pa.array(counts), "n_removed": pa.array(gone), "removed": pa.array(removed, spans)}
+                yield pa.RecordBatch.from_pydict(columns)
 
     extra = {"n_words": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "removed": F.lit(None).cast("array<struct<first:long,until:long>>")}
     return joined.mapInArrow(cut, docs.select(names).withColumns(extra).schema)

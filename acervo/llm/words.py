@@ -53,20 +53,21 @@ class Words:
         """The text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
-    def runs(self, size: int) -> np.ndarray:
-        """Hashes of all runs of ``size`` words, also of those that reach into the next text."""
-        count = max(0, len(self.hashes) - size + 1)
+    def runs(self, size: int, begin: int = 0, end: int | None = None) -> np.ndarray:
+        """Hashes of the runs of ``size`` words that start from ``begin`` to ``end``, also of those that reach into the next text."""
+        last = max(0, len(self.hashes) - size + 1)
+        count = max(0, (last if end is None else min(end, last)) - begin)
         total = np.zeros(count, np.uint64)
-        for i in range(size):
+        for i in range(begin, begin + size):
             total *= _STEP
             total += self.hashes[i : i + count]
         return mix(total)
 
     def inside(self, size: int) -> np.ndarray:
         """Where runs of ``size`` words inside one text start."""
-        count = max(0, len(self.hashes) - size + 1)
-        ends = np.repeat(self.first[1:], np.diff(self.first))[:count]
-        return np.flatnonzero(np.arange(count) + size <= ends)
+        counts = np.diff(self.first)
+        runs = np.maximum(counts - size + 1, 0)
+        return np.flatnonzero(np.repeat(np.tile([True, False], len(counts)), np.column_stack([runs, counts - runs]).ravel()))
 
 
 def text_buffers(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,9 +1,13 @@
 import random
 import re
 import time
+import tracemalloc
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import GroupedData
 
 from acervo.llm import substring_dedup
 
@@ -59,3 +63,34 @@ def test_suffixes_leave_no_shuffle_files(spark):
             break
         time.sleep(0.5)
     assert 0 < left < 4 * count
+
+
+def test_tasks_hold_little_more_than_their_input(spark, monkeypatch):
+    # Made-up texts of numbers, few of which repeat a passage.
+    draw = np.random.default_rng(7)
+    texts = [" ".join(map(str, draw.integers(10_000, 99_999, 1000))) for _ in range(1200)]
+    texts[-1] = texts[0]
+    docs = spark.createDataFrame([(1, texts[0])], "doc_id long, text string")
+    tasks = {}
+
+    def remember(owner, name):
+        own = getattr(owner, name)
+        monkeypatch.setattr(owner, name, lambda self, task, schema: tasks.update({task.__name__: task}) or own(self, task, schema))
+
+    remember(type(docs), "mapInArrow")
+    remember(GroupedData, "applyInArrow")
+    substring_dedup.find_repeats(docs, part_suffixes=8)
+
+    def run(task, given):
+        tracemalloc.start()
+        done = task(given)
+        done = done if isinstance(done, pa.Table) else list(done)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return done, peak / 1_200_000
+
+    batch = pa.RecordBatch.from_pydict({"text": texts, "_id": np.arange(1200), "_mark": np.arange(1200)})
+    blocks, packing = run(tasks["suffixes"], [batch])
+    repeats, resolving = run(tasks["resolve"], pa.Table.from_batches(blocks))
+    assert sum(len(value.as_py()) for value in repeats["starts"]) == 4 * 981
+    assert packing < 80 and resolving < 30
